@@ -26,11 +26,14 @@ cell key and adaptive execution splits cells that hold very many points.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.coords import is_complete
 from tessera.functions.geometry import covers, polygon_bbox, polygon_edges
+from tessera.operators.staging import checkpoint
 
 MIN_LEVEL = -24          # cells of 2^-24 degrees (about 7 mm)
 MAX_LEVEL = 9            # cells of 512 degrees (the whole globe)
@@ -81,28 +84,47 @@ def measure_polygon_cells(cells: DataFrame) -> tuple[list[int], int]:
     return levels, n_rows * (96 + attr_bytes) + n_edges * 48
 
 
-def spatial_join(points: DataFrame, polygons: DataFrame, *,
+@dataclass
+class PolygonIndex:
+    """A polygon layer prepared for joining: cells materialised and measured."""
+    cells: DataFrame
+    levels: list[int]
+    broadcast: bool
+    attrs: list[str]
+    geometry: str
+
+
+def index_polygons(polygons: DataFrame, geometry: str = "geometry", keep_geometry: bool = False,
+                   broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> PolygonIndex:
+    """Build, checkpoint and measure the polygon cells once.
+
+    The checkpoint keeps a costly layer (buffers, dateline cuts) from being
+    rebuilt by the measurement and again by each join that uses it.
+    """
+    attrs = [c for c in polygons.columns if c != geometry]
+    keep = attrs + ([geometry] if keep_geometry else [])
+    cells = checkpoint(polygon_cells(polygons, geometry).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep))
+    levels, size = measure_polygon_cells(cells)
+    return PolygonIndex(cells, levels or [0], size <= broadcast_limit_bytes, keep, geometry)
+
+
+def spatial_join(points: DataFrame, polygons: DataFrame | PolygonIndex, *,
                  x: str = "decimallongitude", y: str = "decimallatitude",
                  geometry: str = "geometry", keep_geometry: bool = False,
-                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT,
-                 levels: list[int] | None = None) -> DataFrame:
+                 broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> DataFrame:
     """All (point, polygon) pairs where the polygon covers the point.
 
     ``points`` needs columns ``x`` and ``y``; rows with a null or NaN
     coordinate never match, and out-of-range or infinite values never raise.
-    ``polygons`` needs the polygon column ``geometry``; its other columns are
-    carried to the output. The result has every column of ``points``
-    followed by the polygon attributes (and the geometry if
-    ``keep_geometry``). ``points`` may be a streaming DataFrame.
+    ``polygons`` is a layer with the polygon column ``geometry`` (its other
+    columns are carried to the output) or an index built by
+    ``index_polygons``. The result has every column of ``points`` followed
+    by the polygon attributes (and the geometry if ``keep_geometry``).
+    ``points`` may be a streaming DataFrame.
     """
-    cells = polygon_cells(polygons, geometry)
-    if levels is None:
-        levels, size = measure_polygon_cells(cells)
-        use_broadcast = size <= broadcast_limit_bytes
-    else:
-        use_broadcast = True
-    if not levels:
-        levels = [0]
+    index = polygons if isinstance(polygons, PolygonIndex) else index_polygons(
+        polygons, geometry, keep_geometry, broadcast_limit_bytes)
+    levels = index.levels
 
     px, py = F.col(x), F.col(y)
     pts = points.where(is_complete(y, x))
@@ -119,18 +141,13 @@ def spatial_join(points: DataFrame, polygons: DataFrame, *,
                .withColumn(_CY, F.col("_sj_key")["cy"])
                .drop("_sj_key"))
 
-    attrs = [c for c in polygons.columns if c != geometry]
-    keep = attrs + ([geometry] if keep_geometry else [])
-    right = cells.select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
-    if use_broadcast:
-        right = F.broadcast(right)
-
+    right = F.broadcast(index.cells) if index.broadcast else index.cells
     bbox = F.col(_BBOX)
     joined = (pts.join(right, on=[_LEVEL, _CX, _CY], how="inner")
               .where((bbox["minx"] <= px) & (px <= bbox["maxx"])
                      & (bbox["miny"] <= py) & (py <= bbox["maxy"]))
               .where(covers(_EDGES, px, py)))
-    return joined.select(*points.columns, *keep)
+    return joined.select(*points.columns, *index.attrs)
 
 
 def covering_polygons_exist(points: DataFrame, polygons: DataFrame, **kwargs) -> DataFrame:

@@ -184,3 +184,39 @@ def dataset_spatial_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return occ.groupBy("datasetkey").agg(
         F.count(F.lit(1)).alias("n_rows"), F.min(LON).alias("min_lon"), F.max(LON).alias("max_lon"),
         F.min(LAT).alias("min_lat"), F.max(LAT).alias("max_lat"))
+
+
+# --- reference SQL (DuckDB) for the queries whose result SQL states exactly ---
+
+_COMPLETE = ("decimallatitude IS NOT NULL AND decimallongitude IS NOT NULL "
+             "AND NOT isnan(decimallatitude) AND NOT isnan(decimallongitude)")
+
+DISTINCT_COORDINATES_SQL = f"""
+SELECT DISTINCT decimallatitude, decimallongitude
+FROM occurrence WHERE {_COMPLETE}
+"""
+
+HOT_COORDINATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_occurrences DESC, decimallatitude, decimallongitude) AS INTEGER) AS rank,
+       decimallatitude, decimallongitude, n_occurrences
+FROM (SELECT decimallatitude, decimallongitude, count(*) AS n_occurrences
+      FROM occurrence WHERE {_COMPLETE} GROUP BY decimallatitude, decimallongitude) AS c
+ORDER BY n_occurrences DESC, decimallatitude, decimallongitude
+LIMIT 100
+"""
+
+SPATIAL_EXTENT_POINTS_SQL = f"""
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS n_rows, count(*) AS n_points,
+       min(decimallongitude) AS min_lon, max(decimallongitude) AS max_lon,
+       min(decimallatitude) AS min_lat, max(decimallatitude) AS max_lat
+FROM (SELECT decimallatitude, decimallongitude, count(*) AS n
+      FROM occurrence WHERE {_COMPLETE} GROUP BY decimallatitude, decimallongitude) AS p
+"""
+
+DATASET_SPATIAL_EXTENT_SQL = f"""
+SELECT datasetkey, count(*) AS n_rows,
+       min(decimallongitude) AS min_lon, max(decimallongitude) AS max_lon,
+       min(decimallatitude) AS min_lat, max(decimallatitude) AS max_lat
+FROM occurrence WHERE {_COMPLETE}
+GROUP BY datasetkey
+"""
