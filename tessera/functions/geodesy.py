@@ -160,3 +160,50 @@ def buffer_ring(lon: Column, lat: Column, radius_m: float = 2000.0, sides: int =
             c["lon"], c["lat"], F.lit(start_azimuth) + k.cast("double") * step, F.lit(radius_m)))
         return let(pts, lambda p: F.concat(p, F.array(F.get(p, 0))))
     return let_struct(ring, lon=lon.cast("double"), lat=lat.cast("double"))
+
+
+def with_destination(df, lon: str, lat: str, azimuth_deg: str, distance_m: float | str,
+                     x: str = "x", y: str = "y", iterations: int = 5):
+    """Add columns ``x``, ``y``: the direct geodesic problem for every row.
+
+    The same formula as ``destination``, written as a chain of projections
+    whose columns refer to earlier ones. Spark keeps a projection separate
+    when merging it would copy a costly expression, so the chain stays
+    linear in size, and all of it runs in generated code. Five iterations
+    bring the series below 1e-14 radians for any line shorter than a
+    quarter of the globe.
+    """
+    from pyspark.sql import functions as F
+    f = WGS84_F
+    dist = F.col(distance_m) if isinstance(distance_m, str) else F.lit(float(distance_m))
+    c = (df.withColumn("_g_a1", F.radians(F.col(azimuth_deg)))
+         .withColumn("_g_sina1", F.sin("_g_a1")).withColumn("_g_cosa1", F.cos("_g_a1"))
+         .withColumn("_g_tanu1", (1 - f) * F.tan(F.radians(F.col(lat)))))
+    c = (c.withColumn("_g_cosu1", 1 / F.sqrt(1 + F.col("_g_tanu1") * F.col("_g_tanu1")))
+         .withColumn("_g_sinu1", F.col("_g_tanu1") * F.col("_g_cosu1"))
+         .withColumn("_g_sigma1", F.atan2(F.col("_g_tanu1"), F.col("_g_cosa1"))))
+    c = (c.withColumn("_g_sina", F.col("_g_cosu1") * F.col("_g_sina1"))
+         .withColumn("_g_cos2a", 1 - F.col("_g_sina") * F.col("_g_sina")))
+    c = (c.withColumn("_g_u2", F.col("_g_cos2a") * _E2)
+         .withColumn("_g_bb", _series_b(F.col("_g_u2")))
+         .withColumn("_g_s0", dist / (WGS84_B * _series_a(F.col("_g_u2"))))
+         .withColumn("_g_sigma", F.col("_g_s0")))
+    for _ in range(iterations):
+        c = (c.withColumn("_g_c2", F.cos(2 * F.col("_g_sigma1") + F.col("_g_sigma")))
+             .withColumn("_g_sigma", F.col("_g_s0") + _delta_sigma(
+                 F.col("_g_bb"), F.sin("_g_sigma"), F.cos("_g_sigma"), F.col("_g_c2"))))
+    c = (c.withColumn("_g_c2", F.cos(2 * F.col("_g_sigma1") + F.col("_g_sigma")))
+         .withColumn("_g_sins", F.sin("_g_sigma")).withColumn("_g_coss", F.cos("_g_sigma")))
+    sin_s, cos_s, c2 = F.col("_g_sins"), F.col("_g_coss"), F.col("_g_c2")
+    sinu1, cosu1, cosa1, sina1, sina = (F.col("_g_sinu1"), F.col("_g_cosu1"), F.col("_g_cosa1"),
+                                        F.col("_g_sina1"), F.col("_g_sina"))
+    c = c.withColumn("_g_tmp", sinu1 * sin_s - cosu1 * cos_s * cosa1)
+    c = c.withColumn("_g_cc", f / 16 * F.col("_g_cos2a") * (4 + f * (4 - 3 * F.col("_g_cos2a"))))
+    lat2 = F.atan2(sinu1 * cos_s + cosu1 * sin_s * cosa1,
+                   (1 - f) * F.sqrt(sina * sina + F.col("_g_tmp") * F.col("_g_tmp")))
+    lam = F.atan2(sin_s * sina1, cosu1 * cos_s - sinu1 * sin_s * cosa1)
+    cc = F.col("_g_cc")
+    big_l = lam - (1 - cc) * f * sina * (
+        F.col("_g_sigma") + cc * sin_s * (c2 + cc * cos_s * (-1 + 2 * c2 * c2)))
+    c = c.withColumn(x, normalize_longitude(F.col(lon) + F.degrees(big_l))).withColumn(y, F.degrees(lat2))
+    return c.drop(*[n for n in c.columns if n.startswith("_g_")])

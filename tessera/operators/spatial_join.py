@@ -28,12 +28,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.coords import is_complete
 from tessera.functions.geometry import covers, polygon_bbox, polygon_edges
-from tessera.operators.staging import checkpoint
 
 MIN_LEVEL = -24          # cells of 2^-24 degrees (about 7 mm)
 MAX_LEVEL = 9            # cells of 512 degrees (the whole globe)
@@ -96,14 +96,16 @@ class PolygonIndex:
 
 def index_polygons(polygons: DataFrame, geometry: str = "geometry", keep_geometry: bool = False,
                    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT) -> PolygonIndex:
-    """Build, checkpoint and measure the polygon cells once.
+    """Build and measure the polygon cells once, keeping them for the join.
 
-    The checkpoint keeps a costly layer (buffers, dateline cuts) from being
-    rebuilt by the measurement and again by each join that uses it.
+    The cells are persisted by the measuring job itself, so a costly layer
+    (buffers, dateline cuts) is not rebuilt by each join that uses it; a
+    lost executor's share is recomputed from the layer's lineage.
     """
     attrs = [c for c in polygons.columns if c != geometry]
     keep = attrs + ([geometry] if keep_geometry else [])
-    cells = checkpoint(polygon_cells(polygons, geometry).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep))
+    cells = (polygon_cells(polygons, geometry).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
+             .persist(StorageLevel.MEMORY_AND_DISK))
     levels, size = measure_polygon_cells(cells)
     return PolygonIndex(cells, levels or [0], size <= broadcast_limit_bytes, keep, geometry)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tessera.session import ensure_checkpoint_dir, work_dir
+from tessera.session import fresh_dir, work_dir
 
 
 def stage_table(df: DataFrame, path: str | None = None, name: str = "staged") -> DataFrame:
@@ -20,7 +20,14 @@ def stage_table(df: DataFrame, path: str | None = None, name: str = "staged") ->
     return spark.read.parquet(target)
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared checkpoint folder (eager)."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
+    """Cut the lineage: write ``df`` once to a new table in the shared folder.
+
+    One job computes and writes the rows (``Dataset.checkpoint`` would
+    compute them a second time to save them); the returned DataFrame reads
+    the table, and its row count comes from the Parquet footers.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

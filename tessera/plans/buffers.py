@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.coords import is_complete
 from tessera.functions.dateline import wrap_dateline
-from tessera.functions.geodesy import buffer_ring
+from tessera.functions.geodesy import with_destination
 from tessera.functions.geometry import set_crs
 from tessera.functions.names import clean_column_names
 from tessera.operators.row_ids import assign_row_ids
@@ -28,9 +28,25 @@ MIN_LAND_AREA_KM2 = 10_000.0
 
 def buffer_polygons(df: DataFrame, lon: str, lat: str, attrs: list[str],
                     radius_m: float = BUFFER_RADIUS_M, sides: int = BUFFER_SIDES) -> DataFrame:
-    """One row per buffer polygon (cut at ±180): the attributes and ``geometry``."""
-    ring = buffer_ring(F.col(lon), F.col(lat), radius_m, sides)
-    parts = df.select(*attrs, F.explode(wrap_dateline(F.array(ring))).alias("geometry"))
+    """One row per buffer polygon (cut at ±180): the attributes and ``geometry``.
+
+    Vertices are computed one row each in generated code, then gathered back
+    into rings by a per-buffer key (a bounded group of ``sides`` rows).
+    """
+    step = 360.0 / sides
+    centres = df.select(*attrs, F.col(lon).cast("double").alias("_lon"),
+                        F.col(lat).cast("double").alias("_lat")).withColumn(
+        "_bid", F.monotonically_increasing_id())
+    vertices = centres.select("_bid", *attrs, "_lon", "_lat", F.explode(
+        F.sequence(F.lit(0), F.lit(sides - 1))).alias("_k"))
+    vertices = vertices.withColumn("_az", F.lit(90.0) + F.col("_k").cast("double") * step)
+    vertices = with_destination(vertices, "_lon", "_lat", "_az", radius_m, "_x", "_y")
+    rings = vertices.groupBy("_bid").agg(
+        *[F.first(a, ignorenulls=False).alias(a) for a in attrs],
+        F.array_sort(F.collect_list(F.struct("_k", "_x", "_y"))).alias("_v"))
+    ring = F.transform("_v", lambda p: F.struct(p["_x"].alias("x"), p["_y"].alias("y")))
+    closed = rings.select(*attrs, F.concat(ring, F.array(F.get(ring, 0))).alias("_ring"))
+    parts = closed.select(*attrs, F.explode(wrap_dateline(F.array("_ring"))).alias("geometry"))
     return set_crs(parts)
 
 
@@ -45,7 +61,8 @@ def centroid_buffer_layer_from(catalog: DataFrame, min_area_km2: float = MIN_LAN
 
 
 def centroid_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return centroid_buffer_layer_from(centroid_catalog(spark, tables_dir))
+    """Buffers around the catalog centroids; the numbering step materialises the catalog."""
+    return centroid_buffer_layer_from(centroid_catalog(spark, tables_dir, stage=False))
 
 
 def institution_buffer_layer_from(institutions: DataFrame, radius_m: float = BUFFER_RADIUS_M) -> DataFrame:
