@@ -77,10 +77,61 @@ def polygon_edges(geom: str | Column) -> Column:
     return F.flatten(F.transform(_col(geom), ring_edges))
 
 
-def _orient(e: Column, px: Column, py: Column) -> Column:
-    # Twice the signed area of (edge start, edge end, point); zero when the
-    # point lies on the edge's line.
-    return (e["x1"] - e["x0"]) * (py - e["y0"]) - (px - e["x0"]) * (e["y1"] - e["y0"])
+# Relative error bound of the floating-point orientation determinant
+# (Shewchuk 1997, ccwerrboundA = (3 + 16 eps) eps with eps = 2^-53).
+_EPS = 2.0 ** -53
+ORIENT_ERRBOUND = (3.0 + 16.0 * _EPS) * _EPS
+_SCALE_BITS = 61
+
+
+def _scaled_integers(values: list[Column]):
+    """Scale doubles by one power of two so all become integers below 2^61.
+
+    Returns (longs, ok): ``ok`` is false when some value has bits finer
+    than the scale allows; scaling by a power of two is itself exact.
+    """
+    biggest = F.greatest(*[F.abs(v) for v in values], F.lit(1e-300))
+    k = F.lit(_SCALE_BITS) - F.ceil(F.log2(biggest))
+    factor = F.pow(F.lit(2.0), k)
+    scaled = [v * factor for v in values]
+    ok = F.lit(True)
+    for sv in scaled:
+        # NaN and infinity fail the size test (NaN sorts above every number).
+        ok = ok & (F.abs(sv) <= F.lit(2.0 ** _SCALE_BITS)) & (F.floor(sv).cast("double") == sv)
+    return [F.when(ok, sv).otherwise(F.lit(0.0)).cast("long") for sv in scaled], ok
+
+
+def _exact_orient_sign(x0, y0, x1, y1, px, py, fallback: Column) -> Column:
+    """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0), or ``fallback`` if not representable.
+
+    Each axis is scaled to integers below 2^61, so differences fit a long
+    and products (below 2^124) fit DECIMAL(38, 0) exactly.
+    """
+    (ix0, ix1, ipx), okx = _scaled_integers([x0, x1, px])
+    (iy0, iy1, ipy), oky = _scaled_integers([y0, y1, py])
+    dec = "decimal(20,0)"
+    left = (ix1 - ix0).cast(dec) * (ipy - iy0).cast(dec)
+    right = (ipx - ix0).cast(dec) * (iy1 - iy0).cast(dec)
+    return F.when(okx & oky, F.signum(left - right).cast("int")).otherwise(fallback)
+
+
+def orient_sign(e: Column, px: Column, py: Column) -> Column:
+    """Sign of the orientation of (edge start, edge end, point): 1, 0 or -1.
+
+    Zero when the point lies on the edge's line. The floating-point value
+    decides whenever it exceeds its rounding-error bound; otherwise the
+    sign is recomputed exactly.
+    """
+    x0, y0, x1, y1 = e["x0"], e["y0"], e["x1"], e["y1"]
+    left = (x1 - x0) * (py - y0)
+    right = (y1 - y0) * (px - x0)
+    det = left - right
+    bound = F.lit(ORIENT_ERRBOUND) * (F.abs(left) + F.abs(right))
+    fallback = F.signum(det).cast("int")
+    return (F.when(det > bound, F.lit(1))
+            .when(-det > bound, F.lit(-1))
+            .when(bound == 0, fallback)
+            .otherwise(_exact_orient_sign(x0, y0, x1, y1, px, py, fallback)))
 
 
 def on_boundary(edges: str | Column, px: Column, py: Column) -> Column:
@@ -88,7 +139,7 @@ def on_boundary(edges: str | Column, px: Column, py: Column) -> Column:
     return F.exists(_col(edges), lambda e: (
         (F.least(e["x0"], e["x1"]) <= px) & (px <= F.greatest(e["x0"], e["x1"]))
         & (F.least(e["y0"], e["y1"]) <= py) & (py <= F.greatest(e["y0"], e["y1"]))
-        & (_orient(e, px, py) == 0)))
+        & (orient_sign(e, px, py) == 0)))
 
 
 def crossing_count(edges: str | Column, px: Column, py: Column) -> Column:
@@ -101,7 +152,7 @@ def crossing_count(edges: str | Column, px: Column, py: Column) -> Column:
     """
     return F.size(F.filter(_col(edges), lambda e: (
         ((e["y0"] > py) != (e["y1"] > py))
-        & ((_orient(e, px, py) > 0) == (e["y1"] > e["y0"])))))
+        & ((orient_sign(e, px, py) > 0) == (e["y1"] > e["y0"])))))
 
 
 def covers(edges: str | Column, px: str | Column, py: str | Column) -> Column:

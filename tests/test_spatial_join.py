@@ -103,3 +103,23 @@ def test_matches_brute_force(spark, pts, boxes):
     expected = sorted((pid, float(px), float(py)) for pid, rings in polys for px, py in pts
                       if _covers_exact(rings, px, py))
     assert matched(spark, polys, pts) == expected
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(1, 999)), min_size=1, max_size=25))
+def test_points_near_slanted_edges_match_exact_arithmetic(spark, picks):
+    # Slanted edges with decimal vertices; the test points are interpolated
+    # along them in floating point, so most lie a rounding error off the line.
+    tri = [(0.1, 0.3), (7.7, 2.9), (3.3, 9.1), (0.1, 0.3)]
+    quad = [(37.5, 15.625), (41.25, 14.375), (41.25, 11.875), (37.5, 10.625), (33.75, 11.875),
+            (33.75, 14.375), (37.5, 15.625)]
+    polys = [(1, [tri]), (2, [quad])]
+    edges = list(zip(tri, tri[1:])) + list(zip(quad, quad[1:]))
+    pts = []
+    for which, t in picks:
+        (ax, ay), (bx, by) = edges[which * 2 % len(edges)]
+        f = t / 1000
+        pts.append((ax + f * (bx - ax), ay + f * (by - ay)))
+    expected = sorted((pid, float(px), float(py)) for pid, rings in polys for px, py in pts
+                      if _covers_exact(rings, px, py))
+    assert matched(spark, polys, pts) == expected
