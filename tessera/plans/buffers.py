@@ -17,6 +17,7 @@ from tessera.functions.dateline import wrap_dateline
 from tessera.functions.geodesy import with_destination
 from tessera.functions.geometry import set_crs
 from tessera.functions.names import clean_column_names
+from tessera.operators.relational import explode_polygons, filter_min, union_all
 from tessera.operators.row_ids import assign_row_ids
 from tessera.plans.centroids import centroid_catalog
 from tessera.sources.tables import INSTITUTIONS, read_table
@@ -46,14 +47,15 @@ def buffer_polygons(df: DataFrame, lon: str, lat: str, attrs: list[str],
         F.array_sort(F.collect_list(F.struct("_k", "_x", "_y"))).alias("_v"))
     ring = F.transform("_v", lambda p: F.struct(p["_x"].alias("x"), p["_y"].alias("y")))
     closed = rings.select(*attrs, F.concat(ring, F.array(F.get(ring, 0))).alias("_ring"))
-    parts = closed.select(*attrs, F.explode(wrap_dateline(F.array("_ring"))).alias("geometry"))
+    parts = explode_polygons(closed.withColumn("_parts", wrap_dateline(F.array("_ring"))).drop("_ring"),
+                             "_parts")
     return set_crs(parts)
 
 
 def centroid_buffer_layer_from(catalog: DataFrame, min_area_km2: float = MIN_LAND_AREA_KM2,
                                radius_m: float = BUFFER_RADIUS_M) -> DataFrame:
     """Buffers around catalog centroids of countries with enough land area."""
-    large = catalog.where(F.col("area_km2") >= min_area_km2)
+    large = filter_min(catalog, "area_km2", min_area_km2)
     numbered = assign_row_ids(large, ["iso2", "centroid_source", "lon", "lat"], "ID")
     layer = buffer_polygons(numbered.withColumnRenamed("centroid_source", "source"),
                             "lon", "lat", ["ID", "iso2", "iso3", "source"], radius_m)
@@ -85,7 +87,7 @@ def combined_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
                  .withColumn("layer", F.lit("centroid")).withColumn("type", F.lit(None).cast("string")))
     institutions = (institution_buffer_layer(spark, tables_dir)
                     .withColumn("layer", F.lit("institution")).withColumn("iso2", F.lit(None).cast("string")))
-    return centroids.select(*cols).unionByName(institutions.select(*cols))
+    return union_all(centroids.select(*cols), institutions.select(*cols))
 
 
 def clean_institution_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

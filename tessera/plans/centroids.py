@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from tessera.functions.gazetteer import (COUNTRY_RADIUS, GEOLOCATE_SOURCE, feature_fields,
                                          features, usable)
 from tessera.functions.geodesy import distance
+from tessera.operators.relational import (cast_coordinates, distinct_rows, drop_missing,
+                                          exclude_pattern, filter_equals, keep_with_key_in,
+                                          lookup_complete, lookup_left, project_columns, tag_source,
+                                          union_all, unpivot_names)
 from tessera.operators.staging import stage_table
 from tessera.sources.tables import (COUNTRIES, COUNTRY_CODES, COUNTRY_REFERENCE,
                                     GAZETTEER_RESPONSES, LAND_AREA, read_table)
@@ -28,10 +32,9 @@ REFERENCE_SOURCE = "CoordinateCleaner"   # source label of reference centroids
 
 def country_name_variants_from(codes: DataFrame) -> DataFrame:
     """Distinct (iso2c, iso3c, value) spellings without '&' and without nulls."""
-    long = codes.unpivot(["iso2c", "iso3c"], NAME_COLUMNS, "name", "value")
-    return (long.where(F.col("value").isNotNull() & F.col("iso2c").isNotNull()
-                       & F.col("iso3c").isNotNull() & ~F.col("value").contains("&"))
-            .select("iso2c", "iso3c", "value").distinct())
+    long = unpivot_names(codes, ["iso2c", "iso3c"], NAME_COLUMNS)
+    kept = exclude_pattern(project_columns(long, ["iso2c", "iso3c", "value"]), "value", "&")
+    return distinct_rows(drop_missing(kept))
 
 
 def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,10 +69,9 @@ def gazetteer_centroids_from(responses: DataFrame, variants: DataFrame) -> DataF
     feats = country_level_features(responses)
     matched = feats.join(variants, feats["parse_pattern"] == variants["value"], "inner")
     parsed = matched.select("iso2c", "iso3c", "value",
-                            F.col("lon_text").try_cast("double").alias("lon"),
-                            F.col("lat_text").try_cast("double").alias("lat"))
-    return (parsed.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-            .withColumn("source", F.lit(GEOLOCATE_SOURCE)))
+                            cast_coordinates("lon_text").alias("lon"),
+                            cast_coordinates("lat_text").alias("lat"))
+    return tag_source(parsed.where(F.col("lon").isNotNull() & F.col("lat").isNotNull()), GEOLOCATE_SOURCE)
 
 
 def gazetteer_centroids(spark: SparkSession, tables_dir: str, stage: bool = True) -> DataFrame:
@@ -114,15 +116,15 @@ def names_without_gazetteer_point(spark: SparkSession, tables_dir: str) -> DataF
 def centroid_catalog_from(gaz: DataFrame, reference: DataFrame, countries: DataFrame,
                           land_area: DataFrame) -> DataFrame:
     """Stack both centroid sources, keep listed countries, add title and land area."""
-    g = gaz.select(F.col("iso2c").alias("iso2"), F.col("iso3c").alias("iso3"), "lon", "lat", "source")
-    r = (reference.where(F.col("type") == "country")
-         .select("iso2", "iso3", F.col("centroid_lon").alias("lon"), F.col("centroid_lat").alias("lat"),
-                 F.lit(REFERENCE_SOURCE).alias("source")))
-    stacked = g.unionByName(r)
-    listed = stacked.join(countries.select("iso2", "iso3", "title"), on=["iso2", "iso3"], how="inner")
-    complete = listed.na.drop()
-    area = land_area.select(F.col("iso2c").alias("iso2"), F.col("value").alias("area_km2"))
-    with_area = complete.join(area, on="iso2", how="left")
+    g = project_columns(gaz, {"iso2": "iso2c", "iso3": "iso3c", "lon": "lon", "lat": "lat",
+                              "source": "source"})
+    r = tag_source(project_columns(filter_equals(reference, "type", "country"),
+                                   {"iso2": "iso2", "iso3": "iso3", "lon": "centroid_lon",
+                                    "lat": "centroid_lat"}), REFERENCE_SOURCE)
+    stacked = union_all(g, r)
+    complete = lookup_complete(stacked, project_columns(countries, ["iso2", "iso3", "title"]))
+    area = project_columns(land_area, {"iso2": "iso2c", "area_km2": "value"})
+    with_area = lookup_left(complete, area)
     return with_area.select("iso2", "iso3", "lon", "lat", F.col("source").alias("centroid_source"),
                             F.col("title").alias("country_name"), "area_km2")
 
@@ -143,7 +145,7 @@ def centroids_with_outline(spark: SparkSession, tables_dir: str,
     outlines = read_table(spark, tables_dir, COUNTRIES).select("iso3")
     if excluded:
         outlines = outlines.where(~F.col("iso3").isin(list(excluded)))
-    return catalog.join(outlines.distinct(), on="iso3", how="left_semi").select(*catalog.columns)
+    return keep_with_key_in(catalog, outlines, "iso3").select(*catalog.columns)
 
 
 def centroid_source_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
