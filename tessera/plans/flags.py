@@ -159,3 +159,19 @@ def geocode_all_layers(spark: SparkSession, tables_dir: str, output: str | None
     m.select("layer", "polygon_id", LAT, LON).write.mode("overwrite").partitionBy("layer").parquet(target)
     back = spark.read.parquet(target)
     return back.select("layer", F.col("polygon_id").cast("long"), LAT, LON)
+
+
+def country_mismatch_near_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records within 2 km of a country centroid of a country other than the one they state.
+
+    A record whose coordinates sit on another country's centroid usually
+    had its coordinates filled in from a country name; a record stating no
+    country is not compared. Columns: gbifid, countrycode and the sorted
+    iso2 codes of the centroid buffers it lies in.
+    """
+    m, small = _measured(spatial_join_centroid_buffers(spark, tables_dir))
+    occ = complete_records(_occ(spark, tables_dir)).select("gbifid", "countrycode", LAT, LON)
+    rows = occ.join(F.broadcast(m) if small else m, on=[LAT, LON], how="inner")
+    per = rows.groupBy("gbifid", "countrycode").agg(F.array_sort(F.collect_set("iso2")).alias("centroid_iso2s"))
+    return per.where(F.col("countrycode").isNotNull()
+                     & ~F.array_contains(F.col("centroid_iso2s"), F.col("countrycode")))

@@ -85,3 +85,29 @@ SELECT c.gbifid, g.cluster_id, g.n_records, g.n_datasets
 FROM c JOIN g ON c.specieskey = g.specieskey AND c.eventdate = g.eventdate
              AND c.lat = g.lat AND c.lon = g.lon
 """
+
+
+def decimal_places(c: str) -> "F.Column":
+    """Decimal places of a double's shortest round-tripping decimal text.
+
+    Trailing zeros do not count (``180.0`` has none) and an exponent shifts
+    the count (``1.5E-4`` has five).
+    """
+    text = F.col(c).cast("string")
+    fraction = F.regexp_replace(F.regexp_extract(text, r"^-?[0-9]+\.?([0-9]*)", 1), "0+$", "")
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([-+]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    return F.greatest(F.length(fraction) - exponent, F.lit(0)).cast("int")
+
+
+def coordinate_precision_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with both coordinates present per number of decimal places.
+
+    The precision of a record is the larger of its latitude's and
+    longitude's decimal places; many records at 0-2 places point to coarse,
+    often country- or grid-level, georeferencing. Non-finite values are
+    excluded.
+    """
+    occ = read_table(spark, tables_dir, OCCURRENCE).where(
+        is_complete() & (F.abs(F.col(LAT)) < float("inf")) & (F.abs(F.col(LON)) < float("inf")))
+    places = F.greatest(decimal_places(LAT), decimal_places(LON)).alias("decimals")
+    return occ.groupBy(places).agg(F.count(F.lit(1)).alias("n_rows"))

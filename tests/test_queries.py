@@ -129,3 +129,18 @@ def test_buffer_layers_shape(spark, tables):
 def test_centroid_ids_are_gap_free(spark, tables):
     ids = sorted({r.ID for r in buffers.centroid_buffer_layer(spark, tables).select("ID").collect()})
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_country_mismatch_near_centroids(spark, tables):
+    from tessera.plans import flags
+    rows = flags.centroid_join_back_rows(spark, tables).where("gbifid is not null").collect()
+    stated = {r.gbifid: r.countrycode for r in spark.read.parquet(f"{tables}/occurrence.parquet")
+              .select("gbifid", "countrycode").collect()}
+    per = {}
+    for r in rows:
+        per.setdefault(r.gbifid, set()).add(r.iso2)
+    exp = sorted((g, stated[g], sorted(s)) for g, s in per.items()
+                 if stated[g] is not None and stated[g] not in s)
+    got = sorted((r.gbifid, r.countrycode, list(r.centroid_iso2s))
+                 for r in flags.country_mismatch_near_centroids(spark, tables).collect())
+    assert got == exp

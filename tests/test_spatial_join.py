@@ -123,3 +123,17 @@ def test_points_near_slanted_edges_match_exact_arithmetic(spark, picks):
     expected = sorted((pid, float(px), float(py)) for pid, rings in polys for px, py in pts
                       if _covers_exact(rings, px, py))
     assert matched(spark, polys, pts) == expected
+
+
+def test_shuffled_path_equals_broadcast_path(spark, data_dir):
+    # A polygon side over the size limit is shuffled on the cell key instead of broadcast.
+    from tessera.plans.geocoding import distinct_coordinates
+    from tessera.plans.grid import hex_grid_layer
+    tables = f"{data_dir}/sf0.001"
+    pts = distinct_coordinates(spark, tables)
+    layer = hex_grid_layer(spark, tables, 5)
+    small = spatial_join(pts, layer)
+    big = spatial_join(pts, layer, broadcast_limit_bytes=0)
+    plan = big._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))

@@ -74,3 +74,12 @@ def test_merge_feed_against_brute_force(spark):
     assert (got[4].decimallatitude, got[4].occurrenceid) == (4.5, None)
     stale = stale_rows(occ, feed).collect()
     assert [(r.gbifid, r.newer_lastinterpreted) for r in stale] == [(3, _ts(5))]
+
+
+def test_decimal_places(spark):
+    from tessera.plans.quality import decimal_places
+    vals = [(180.0, 0), (64.691, 3), (-0.5, 1), (1e-7, 7), (1.5e-4, 5), (0.30000000000000004, 17),
+            (-12.25, 2), (0.0, 0)]
+    df = spark.createDataFrame([(v,) for v, _ in vals], "v double")
+    got = [r[0] for r in df.select(decimal_places("v")).collect()]
+    assert got == [n for _, n in vals]
