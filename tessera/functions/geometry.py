@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions.lambdas import let_struct
+
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RING = T.ArrayType(POINT)
 POLYGON = T.ArrayType(RING)
@@ -84,35 +86,50 @@ ORIENT_ERRBOUND = (3.0 + 16.0 * _EPS) * _EPS
 _SCALE_BITS = 61
 
 
-def _scaled_integers(values: list[Column]):
-    """Scale doubles by one power of two so all become integers below 2^61.
-
-    Returns (longs, ok): ``ok`` is false when some value has bits finer
-    than the scale allows; scaling by a power of two is itself exact.
-    """
+def _scale_factor(values: list[Column]) -> Column:
+    """A power of two that brings the largest magnitude just below 2^61."""
     biggest = F.greatest(*[F.abs(v) for v in values], F.lit(1e-300))
-    k = F.lit(_SCALE_BITS) - F.ceil(F.log2(biggest))
-    factor = F.pow(F.lit(2.0), k)
-    scaled = [v * factor for v in values]
-    ok = F.lit(True)
-    for sv in scaled:
-        # NaN and infinity fail the size test (NaN sorts above every number).
-        ok = ok & (F.abs(sv) <= F.lit(2.0 ** _SCALE_BITS)) & (F.floor(sv).cast("double") == sv)
-    return [F.when(ok, sv).otherwise(F.lit(0.0)).cast("long") for sv in scaled], ok
+    return F.pow(F.lit(2.0), F.lit(_SCALE_BITS) - F.ceil(F.log2(biggest)))
+
+
+def _is_small_integer(v: Column) -> Column:
+    # NaN and infinity fail the size test (NaN sorts above every number).
+    return (F.abs(v) <= F.lit(2.0 ** _SCALE_BITS)) & (F.floor(v).cast("double") == v)
 
 
 def _exact_orient_sign(x0, y0, x1, y1, px, py, fallback: Column) -> Column:
     """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0), or ``fallback`` if not representable.
 
-    Each axis is scaled to integers below 2^61, so differences fit a long
-    and products (below 2^124) fit DECIMAL(38, 0) exactly.
+    Each axis is scaled by one power of two (an exact operation) so that its
+    three values become integers below 2^61; differences then fit a long
+    and products (below 2^124) fit DECIMAL(38, 0) exactly. Values with bits
+    finer than the scale allows keep the floating-point sign. Intermediate
+    values are bound once, as this branch runs only near an edge's line.
     """
-    (ix0, ix1, ipx), okx = _scaled_integers([x0, x1, px])
-    (iy0, iy1, ipy), oky = _scaled_integers([y0, y1, py])
     dec = "decimal(20,0)"
-    left = (ix1 - ix0).cast(dec) * (ipy - iy0).cast(dec)
-    right = (ipx - ix0).cast(dec) * (iy1 - iy0).cast(dec)
-    return F.when(okx & oky, F.signum(left - right).cast("int")).otherwise(fallback)
+
+    def with_scaled(v):
+        names = ["x0", "x1", "px", "y0", "y1", "py"]
+        ok = F.lit(True)
+        for n in names:
+            ok = ok & _is_small_integer(v[n])
+        ints = {n: F.when(ok, v[n]).otherwise(F.lit(0.0)).cast("long") for n in names}
+        left = (ints["x1"] - ints["x0"]).cast(dec) * (ints["py"] - ints["y0"]).cast(dec)
+        right = (ints["px"] - ints["x0"]).cast(dec) * (ints["y1"] - ints["y0"]).cast(dec)
+        return F.when(ok, F.signum(left - right).cast("int")).otherwise(fallback)
+
+    def with_factors(f):
+        return let_struct(with_scaled, x0=x0 * f["fx"], x1=x1 * f["fx"], px=px * f["fx"],
+                          y0=y0 * f["fy"], y1=y1 * f["fy"], py=py * f["fy"])
+
+    return let_struct(with_factors, fx=_scale_factor([x0, x1, px]), fy=_scale_factor([y0, y1, py]))
+
+
+def _orient_parts(e: Column, px: Column, py: Column) -> tuple[Column, Column]:
+    x0, y0, x1, y1 = e["x0"], e["y0"], e["x1"], e["y1"]
+    left = (x1 - x0) * (py - y0)
+    right = (y1 - y0) * (px - x0)
+    return left - right, F.lit(ORIENT_ERRBOUND) * (F.abs(left) + F.abs(right))
 
 
 def orient_sign(e: Column, px: Column, py: Column) -> Column:
@@ -122,16 +139,23 @@ def orient_sign(e: Column, px: Column, py: Column) -> Column:
     decides whenever it exceeds its rounding-error bound; otherwise the
     sign is recomputed exactly.
     """
-    x0, y0, x1, y1 = e["x0"], e["y0"], e["x1"], e["y1"]
-    left = (x1 - x0) * (py - y0)
-    right = (y1 - y0) * (px - x0)
-    det = left - right
-    bound = F.lit(ORIENT_ERRBOUND) * (F.abs(left) + F.abs(right))
+    det, bound = _orient_parts(e, px, py)
     fallback = F.signum(det).cast("int")
-    return (F.when(det > bound, F.lit(1))
-            .when(-det > bound, F.lit(-1))
+    return (F.when(F.abs(det) > bound, fallback)
             .when(bound == 0, fallback)
-            .otherwise(_exact_orient_sign(x0, y0, x1, y1, px, py, fallback)))
+            .otherwise(_exact_orient_sign(e["x0"], e["y0"], e["x1"], e["y1"], px, py, fallback)))
+
+
+def _on_line(e: Column, px: Column, py: Column) -> Column:
+    # Exactly on the edge's line: only possible when |det| is within its bound.
+    det, bound = _orient_parts(e, px, py)
+    return (F.abs(det) <= bound) & ((bound == 0) | (orient_sign(e, px, py) == 0))
+
+
+def _left_of_upward(e: Column, px: Column, py: Column) -> Column:
+    # Orientation positive; the float sign decides outside the error bound.
+    det, bound = _orient_parts(e, px, py)
+    return F.when(F.abs(det) > bound, det > 0).otherwise(orient_sign(e, px, py) > 0)
 
 
 def on_boundary(edges: str | Column, px: Column, py: Column) -> Column:
@@ -139,7 +163,7 @@ def on_boundary(edges: str | Column, px: Column, py: Column) -> Column:
     return F.exists(_col(edges), lambda e: (
         (F.least(e["x0"], e["x1"]) <= px) & (px <= F.greatest(e["x0"], e["x1"]))
         & (F.least(e["y0"], e["y1"]) <= py) & (py <= F.greatest(e["y0"], e["y1"]))
-        & (orient_sign(e, px, py) == 0)))
+        & _on_line(e, px, py)))
 
 
 def crossing_count(edges: str | Column, px: Column, py: Column) -> Column:
@@ -152,7 +176,7 @@ def crossing_count(edges: str | Column, px: Column, py: Column) -> Column:
     """
     return F.size(F.filter(_col(edges), lambda e: (
         ((e["y0"] > py) != (e["y1"] > py))
-        & ((orient_sign(e, px, py) > 0) == (e["y1"] > e["y0"])))))
+        & (_left_of_upward(e, px, py) == (e["y1"] > e["y0"])))))
 
 
 def covers(edges: str | Column, px: str | Column, py: str | Column) -> Column:
