@@ -53,18 +53,68 @@ def cell_of(c: Column, level: Column) -> Column:
     return F.floor(_clamp(c) / F.pow(F.lit(2.0), level)).cast("long")
 
 
-def polygon_cells(polygons: DataFrame, geometry: str = "geometry") -> DataFrame:
-    """Polygons with bounding box and edges, one row per grid cell they touch."""
+MAX_LEVELS = 3           # cell sizes probed per point at most
+MIN_LEVEL_SHARE = 0.02   # sizes holding fewer polygons than this share merge upward
+MIN_LEVEL_POLYGONS = 64
+
+_NATURAL = "_sj_natural"
+
+
+def _prepare(polygons: DataFrame, geometry: str) -> DataFrame:
+    """Polygons with bounding box, edges and their natural cell size."""
     bbox = F.col(_BBOX)
     span = F.greatest(bbox["maxx"] - bbox["minx"], bbox["maxy"] - bbox["miny"], F.lit(2.0 ** -40))
     level = F.least(F.greatest(F.ceil(F.log2(span / 2)), F.lit(MIN_LEVEL)), F.lit(MAX_LEVEL))
-    prepared = (polygons
-                .withColumn(_BBOX, polygon_bbox(geometry))
-                .withColumn(_EDGES, polygon_edges(geometry))
-                .where(bbox["minx"].isNotNull() & bbox["miny"].isNotNull())
-                .withColumn(_LEVEL, level.cast("int")))
+    return (polygons
+            .withColumn(_BBOX, polygon_bbox(geometry))
+            .withColumn(_EDGES, polygon_edges(geometry))
+            .where(bbox["minx"].isNotNull() & bbox["miny"].isNotNull())
+            .withColumn(_NATURAL, level.cast("int")))
+
+
+def choose_levels(counts: dict[int, int], max_levels: int = MAX_LEVELS) -> dict[int, int]:
+    """Map each natural cell size to the size used; sizes only ever grow.
+
+    Sizes with few polygons join the next coarser size in use (a polygon
+    may always sit in cells larger than it needs), then the least populated
+    sizes merge upward until at most ``max_levels`` remain. Each point is
+    probed once per size, so fewer sizes mean fewer probes.
+    """
+    if not counts:
+        return {}
+    levels = sorted(counts)
+    total = sum(counts.values())
+    threshold = max(MIN_LEVEL_POLYGONS, MIN_LEVEL_SHARE * total)
+    kept: list[int] = []
+    pending = 0
+    for i, lv in enumerate(levels):
+        pending += counts[lv]
+        if pending >= threshold or i == len(levels) - 1:
+            kept.append(lv)
+            pending = 0
+    weight = {lv: 0 for lv in kept}
+    for lv in levels:
+        weight[min(k for k in kept if k >= lv)] += counts[lv]
+    while len(kept) > max_levels:
+        smallest = min(kept[:-1], key=lambda k: weight[k])
+        nxt = kept[kept.index(smallest) + 1]
+        weight[nxt] += weight.pop(smallest)
+        kept.remove(smallest)
+    return {lv: min(k for k in kept if k >= lv) for lv in levels}
+
+
+def polygon_cells(polygons: DataFrame, geometry: str = "geometry",
+                  mapping: dict[int, int] | None = None) -> DataFrame:
+    """Polygons with bounding box and edges, one row per grid cell they touch."""
+    prepared = polygons if _NATURAL in polygons.columns else _prepare(polygons, geometry)
+    natural = F.col(_NATURAL)
+    level = natural
+    for src, dst in sorted((mapping or {}).items()):
+        if src != dst:
+            level = F.when(natural == src, F.lit(dst)).otherwise(level)
+    bbox = F.col(_BBOX)
     lvl = F.col(_LEVEL)
-    return (prepared
+    return (prepared.withColumn(_LEVEL, level.cast("int")).drop(_NATURAL)
             .withColumn(_CX, F.explode(F.sequence(cell_of(bbox["minx"], lvl), cell_of(bbox["maxx"], lvl))))
             .withColumn(_CY, F.explode(F.sequence(cell_of(bbox["miny"], lvl), cell_of(bbox["maxy"], lvl)))))
 
@@ -104,9 +154,14 @@ def index_polygons(polygons: DataFrame, geometry: str = "geometry", keep_geometr
     """
     attrs = [c for c in polygons.columns if c != geometry]
     keep = attrs + ([geometry] if keep_geometry else [])
-    cells = (polygon_cells(polygons, geometry).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
+    prepared = _prepare(polygons, geometry).persist(StorageLevel.MEMORY_AND_DISK)
+    natural = {int(r[_NATURAL]): int(r["n"]) for r in
+               prepared.groupBy(_NATURAL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    cells = (polygon_cells(prepared, geometry, choose_levels(natural))
+             .select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
              .persist(StorageLevel.MEMORY_AND_DISK))
     levels, size = measure_polygon_cells(cells)
+    prepared.unpersist()
     return PolygonIndex(cells, levels or [0], size <= broadcast_limit_bytes, keep, geometry)
 
 

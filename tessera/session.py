@@ -34,6 +34,9 @@ def build_session(master: str | None = None, app_name: str = "tessera",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Point-in-polygon stages are CPU-heavy per byte: keep small inputs
+        # spread over several tasks instead of coalescing them into one.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
