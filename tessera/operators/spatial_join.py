@@ -119,19 +119,23 @@ def polygon_cells(polygons: DataFrame, geometry: str = "geometry",
             .withColumn(_CY, F.explode(F.sequence(cell_of(bbox["miny"], lvl), cell_of(bbox["maxy"], lvl)))))
 
 
-def measure_polygon_cells(cells: DataFrame) -> tuple[list[int], int]:
-    """Cell sizes in use and an estimate of the cell table's size in bytes.
+def measure_polygon_cells(cells: DataFrame) -> tuple[dict[int, int], int]:
+    """Polygons per cell size in use and an estimate of the cell table's bytes.
 
     One small aggregate: at most one row per cell size reaches the driver.
+    A polygon is counted at its first cell (lowest x and y).
     """
+    bbox, lvl = F.col(_BBOX), F.col(_LEVEL)
+    first = (F.col(_CX) == cell_of(bbox["minx"], lvl)) & (F.col(_CY) == cell_of(bbox["miny"], lvl))
     rows = (cells.groupBy(_LEVEL)
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.size(_EDGES)).alias("edges"))
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(first).alias("polygons"),
+                 F.sum(F.size(_EDGES)).alias("edges"))
             .collect())
-    levels = sorted(int(r[_LEVEL]) for r in rows)
+    per_level = {int(r[_LEVEL]): int(r["polygons"]) for r in rows}
     n_rows = sum(int(r["n"]) for r in rows)
     n_edges = sum(int(r["edges"] or 0) for r in rows)
     attr_bytes = 24 * max(len(cells.columns), 1)
-    return levels, n_rows * (96 + attr_bytes) + n_edges * 48
+    return per_level, n_rows * (96 + attr_bytes) + n_edges * 48
 
 
 @dataclass
@@ -155,13 +159,19 @@ def index_polygons(polygons: DataFrame, geometry: str = "geometry", keep_geometr
     attrs = [c for c in polygons.columns if c != geometry]
     keep = attrs + ([geometry] if keep_geometry else [])
     prepared = _prepare(polygons, geometry).persist(StorageLevel.MEMORY_AND_DISK)
-    natural = {int(r[_NATURAL]): int(r["n"]) for r in
-               prepared.groupBy(_NATURAL).agg(F.count(F.lit(1)).alias("n")).collect()}
-    cells = (polygon_cells(prepared, geometry, choose_levels(natural))
-             .select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
+    cells = (polygon_cells(prepared, geometry).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
              .persist(StorageLevel.MEMORY_AND_DISK))
-    levels, size = measure_polygon_cells(cells)
+    per_level, size = measure_polygon_cells(cells)
+    mapping = choose_levels(per_level)
+    if any(src != dst for src, dst in mapping.items()):
+        # Too many or sparsely used cell sizes: rebuild once with merged sizes.
+        merged = (polygon_cells(prepared, geometry, mapping).select(_LEVEL, _CX, _CY, _BBOX, _EDGES, *keep)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        per_level, size = measure_polygon_cells(merged)
+        cells.unpersist()
+        cells = merged
     prepared.unpersist()
+    levels = sorted(per_level)
     return PolygonIndex(cells, levels or [0], size <= broadcast_limit_bytes, keep, geometry)
 
 
