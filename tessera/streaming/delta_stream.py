@@ -17,6 +17,14 @@ Each batch reads the previous batch's tables, applies the batch's changes
 leaves, stale and repeated changes do nothing) and writes the next version.
 A batch replayed after a restart has the same id and rewrites the same
 tables, so the final counts do not depend on restarts.
+
+The snapshot and the version tables are stored partitioned by a hash bucket
+of the record id. Each batch lists the buckets its ids fall in (at most the
+bucket count, a few hundred kilobytes at the largest) and filters both tables
+on that list, so partition pruning limits the scan to those buckets instead
+of the whole snapshot; the lookup itself joins on (bucket, id). Whether to
+broadcast the batch's ids is left to the planner's size estimates and
+adaptive execution.
 """
 
 from __future__ import annotations
@@ -39,6 +47,14 @@ FEED_SCHEMA = T.StructType([
 ])
 
 VERSION_COLUMNS = ["gbifid", "_li", "_arr", "_rank", LAT, LON]
+BUCKET = "_bucket"
+ROWS_PER_BUCKET = 4_000_000   # snapshot rows per id bucket when the bucket count is not given
+MAX_BUCKETS = 65_536
+
+
+def id_bucket(n_buckets: int):
+    """Hash bucket of the record id, the partition column of the state tables."""
+    return F.pmod(F.xxhash64("gbifid"), F.lit(n_buckets)).cast("int").alias(BUCKET)
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -67,6 +83,16 @@ def geocode_new_coordinates(feed: DataFrame, snapshot_points: DataFrame,
 
 # --- per-cell counts ------------------------------------------------------------------
 
+def touched_buckets(ids: DataFrame) -> list[int]:
+    """Distinct buckets of a batch's ids: no more values than there are buckets."""
+    return sorted(r[BUCKET] for r in ids.select(BUCKET).distinct().collect())
+
+
+def lookup(table: DataFrame, ids: DataFrame, buckets: list[int]) -> DataFrame:
+    """Rows of a bucket-partitioned ``table`` whose id is in ``ids``, reading only ``buckets``."""
+    return table.where(F.col(BUCKET).isin(buckets)).join(ids, [BUCKET, "gbifid"], "left_semi")
+
+
 def _versions(df: DataFrame, arrival, rank) -> DataFrame:
     return df.select("gbifid", F.col("lastinterpreted").alias("_li"), arrival.alias("_arr"),
                      rank.alias("_rank"), LAT, LON)
@@ -87,17 +113,25 @@ class CellCountState:
     """Paths of the versioned state tables and the batch function that advances them."""
 
     def __init__(self, spark: SparkSession, state_dir: str, snapshot: DataFrame,
-                 index: PolygonIndex, initial_counts: DataFrame, id_col: str = "id"):
+                 index: PolygonIndex, initial_counts: DataFrame, id_col: str = "id",
+                 n_buckets: int | None = None):
         self.spark, self.state_dir, self.index, self.id_col = spark, state_dir.rstrip("/"), index, id_col
-        self.snapshot = snapshot.select("gbifid", "lastinterpreted", LAT, LON)
+        if n_buckets is None:
+            # One count (answered from Parquet footers) sizes the buckets to the snapshot.
+            n_buckets = min(MAX_BUCKETS, max(1, -(-snapshot.count() // ROWS_PER_BUCKET)))
+        self.n_buckets = n_buckets
+        snapshot_path = f"{self.state_dir}/snapshot"
+        (snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON)
+         .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(snapshot_path))
+        self.snapshot = spark.read.parquet(snapshot_path)
         base = self._path("counts", -1)
         initial_counts.select(id_col, F.col("n_occurrences").cast("long")).write.mode("overwrite").parquet(base)
         self.version_schema = T.StructType([
-            T.StructField("gbifid", T.LongType()), T.StructField("_li", T.TimestampType()),
-            T.StructField("_arr", T.LongType()), T.StructField("_rank", T.IntegerType()),
+            T.StructField(BUCKET, T.IntegerType()), T.StructField("gbifid", T.LongType()),
+            T.StructField("_li", T.TimestampType()), T.StructField("_arr", T.LongType()), T.StructField("_rank", T.IntegerType()),
             T.StructField(LAT, T.DoubleType()), T.StructField(LON, T.DoubleType())])
-        spark.createDataFrame([], self.version_schema).write.mode("overwrite").parquet(
-            self._path("versions", -1))
+        (spark.createDataFrame([], self.version_schema).write.mode("overwrite")
+         .partitionBy(BUCKET).parquet(self._path("versions", -1)))
 
     def _path(self, table: str, batch_id: int) -> str:
         return f"{self.state_dir}/{table}/batch={batch_id}"
@@ -105,11 +139,12 @@ class CellCountState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         feed = batch.distinct()
-        prev_versions = spark.read.parquet(self._path("versions", batch_id - 1))
+        prev_versions = spark.read.schema(self.version_schema).parquet(self._path("versions", batch_id - 1))
         prev_counts = spark.read.parquet(self._path("counts", batch_id - 1))
-        ids = feed.select("gbifid").distinct()
-        known = prev_versions.join(ids, "gbifid", "left_semi")
-        from_snapshot = (self.snapshot.join(F.broadcast(ids), "gbifid", "left_semi")
+        ids = feed.select(id_bucket(self.n_buckets), "gbifid").distinct()
+        buckets = touched_buckets(ids)
+        known = lookup(prev_versions, ids, buckets).drop(BUCKET)
+        from_snapshot = (lookup(self.snapshot, ids, buckets).drop(BUCKET)
                          .join(known.select("gbifid"), "gbifid", "left_anti"))
         old = known.unionByName(_versions(from_snapshot, F.lit(SNAPSHOT_ARRIVAL), F.lit(0)))
         changes = _versions(feed, F.unix_micros("ingested_at"),
@@ -122,10 +157,11 @@ class CellCountState:
                   .select(self.id_col, (F.coalesce("n_occurrences", F.lit(0))
                                         + F.coalesce("d", F.lit(0))).alias("n_occurrences"))
                   .where(F.col("n_occurrences") != 0))
-        versions = prev_versions.join(ids, "gbifid", "left_anti").unionByName(
-            new.select(*VERSION_COLUMNS))
+        versions = prev_versions.join(ids, [BUCKET, "gbifid"], "left_anti").unionByName(
+            new.select(id_bucket(self.n_buckets), *VERSION_COLUMNS))
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        versions.write.mode("overwrite").parquet(self._path("versions", batch_id))
+        versions.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
+            self._path("versions", batch_id))
 
     def latest_counts(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._path("counts", batch_id))
