@@ -3,11 +3,14 @@
 Feed files land in a folder in arrival order and are read as a file stream.
 
 ``geocode_new_coordinates`` geocodes only coordinates that upserts bring and
-the snapshot's point set lacks: the stream is de-duplicated on the
-coordinate (state keyed by coordinate), anti-joined with the static
-snapshot point set, spatially joined with the static layer, and appended to
-a Parquet match table. The file sink and the checkpoint make the output
-exactly-once across restarts.
+neither the snapshot's point set nor an earlier micro-batch holds. Each
+batch anti-joins its distinct coordinates with the snapshot point set and
+with the coordinates earlier batches wrote, joins the rest with the static
+layer and writes them as its own folder of the match table. A coordinate
+that matched nothing writes nothing, so seeing it again changes nothing:
+the output equals de-duplicating the stream on the coordinate without
+keeping every coordinate ever seen as streaming state. A batch replayed
+after a restart overwrites its own folder, so the output is exactly-once.
 
 ``maintain_cell_counts`` keeps per-cell record counts current. Its state is
 two tables versioned by micro-batch id in the shared folder: the winning
@@ -18,12 +21,13 @@ leaves, stale and repeated changes do nothing) and writes the next version.
 A batch replayed after a restart has the same id and rewrites the same
 tables, so the final counts do not depend on restarts.
 
-The snapshot and the version tables are stored partitioned by a hash bucket
-of the record id. Each batch lists the buckets its ids fall in (at most the
-bucket count, a few hundred kilobytes at the largest) and filters both tables
+Both jobs store what they look up (snapshot point set and match table, or
+snapshot and version tables) partitioned by a hash bucket of the key, the
+coordinate or the record id. Each batch lists the buckets its keys fall in (at most the
+bucket count, a few hundred kilobytes at the largest) and filters the tables
 on that list, so partition pruning limits the scan to those buckets instead
-of the whole snapshot; the lookup itself joins on (bucket, id). Whether to
-broadcast the batch's ids is left to the planner's size estimates and
+of the whole snapshot; the lookup itself joins on (bucket, key). Whether to
+broadcast the batch's keys is left to the planner's size estimates and
 adaptive execution.
 """
 
@@ -37,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.coords import LAT, LON, is_complete, positive_zero
 from tessera.operators.spatial_join import PolygonIndex, index_polygons, spatial_join
 from tessera.plans.delta import SNAPSHOT_ARRIVAL
+from tessera.session import fresh_dir
 
 FEED_SCHEMA = T.StructType([
     T.StructField("gbifid", T.LongType()), T.StructField("op", T.StringType()),
@@ -66,19 +71,76 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_trigger: i
 
 # --- new coordinates --------------------------------------------------------------
 
+def coordinate_bucket(n_buckets: int):
+    """Hash bucket of a coordinate (after -0.0 becomes 0.0), the partition column of point tables."""
+    return F.pmod(F.xxhash64(LAT, LON), F.lit(n_buckets)).cast("int").alias(BUCKET)
+
+
+def sized_buckets(df: DataFrame, n_buckets: int | None) -> int:
+    """``n_buckets``, or one bucket per ``ROWS_PER_BUCKET`` rows of ``df`` (one footer-only count)."""
+    if n_buckets is not None:
+        return n_buckets
+    return min(MAX_BUCKETS, max(1, -(-df.count() // ROWS_PER_BUCKET)))
+
+
+def write_bucketed(df: DataFrame, path: str) -> None:
+    """Write ``df`` partitioned by its bucket column, one file per bucket."""
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+class NewCoordinateGeocoder:
+    """The batch function of ``geocode_new_coordinates`` and the tables it reads."""
+
+    def __init__(self, spark: SparkSession, snapshot_points: DataFrame, index: PolygonIndex,
+                 output_path: str, id_col: str = "id", n_buckets: int | None = None):
+        self.spark, self.index, self.id_col = spark, index, id_col
+        self.output_path = output_path.rstrip("/")
+        known = snapshot_points.select(positive_zero(LAT).alias(LAT), positive_zero(LON).alias(LON))
+        self.n_buckets = sized_buckets(known, n_buckets)
+        known_path = fresh_dir(spark, "snapshot_points")
+        write_bucketed(known.select(coordinate_bucket(self.n_buckets), LAT, LON), known_path)
+        self.known = spark.read.parquet(known_path)
+        self.output_schema = T.StructType([
+            T.StructField(id_col, index.cells.schema[id_col].dataType), T.StructField(LAT, T.DoubleType()),
+            T.StructField(LON, T.DoubleType()), T.StructField("batch", T.LongType()),
+            T.StructField(BUCKET, T.IntegerType())])
+        # Creates the table's folder on the first start and leaves earlier batches alone on a restart.
+        (spark.createDataFrame([], self.output_schema).write.mode("ignore")
+         .partitionBy("batch", BUCKET).parquet(self.output_path))
+
+    def written_before(self, batch_id: int) -> DataFrame:
+        """Matches written by the batches before ``batch_id``."""
+        return (self.spark.read.schema(self.output_schema).option("basePath", self.output_path)
+                .parquet(self.output_path).where(F.col("batch") < batch_id))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        keys = [BUCKET, LAT, LON]
+        cand = (batch.where((F.col("op") == "upsert") & is_complete())
+                .select(positive_zero(LAT).alias(LAT), positive_zero(LON).alias(LON)).distinct()
+                .select(coordinate_bucket(self.n_buckets), LAT, LON))
+        buckets = touched_buckets(cand)
+        known = self.known.where(F.col(BUCKET).isin(buckets))
+        earlier = self.written_before(batch_id).where(F.col(BUCKET).isin(buckets)).select(*keys)
+        new = cand.join(known, keys, "left_anti").join(earlier, keys, "left_anti")
+        matches = spatial_join(new, self.index).select(self.id_col, LAT, LON, BUCKET)
+        write_bucketed(matches, f"{self.output_path}/batch={batch_id}")
+
+
 def geocode_new_coordinates(feed: DataFrame, snapshot_points: DataFrame,
                             layer: DataFrame | PolygonIndex, output_path: str,
-                            checkpoint_path: str, id_col: str = "id") -> StreamingQuery:
-    """Start the stream that appends (id, latitude, longitude) for new coordinates."""
+                            checkpoint_path: str, id_col: str = "id",
+                            n_buckets: int | None = None) -> StreamingQuery:
+    """Start the stream that writes (id, latitude, longitude) for new coordinates.
+
+    The match table at ``output_path`` has one folder per micro-batch
+    (``batch=N``) partitioned by coordinate bucket; read it with a schema
+    holding ``id_col``, latitude and longitude.
+    """
+    spark = feed.sparkSession
     index = layer if isinstance(layer, PolygonIndex) else index_polygons(layer.select(id_col, "geometry"))
-    cand = (feed.where((F.col("op") == "upsert") & is_complete())
-            .select(positive_zero(LAT).alias(LAT), positive_zero(LON).alias(LON))
-            .dropDuplicates([LAT, LON]))
-    known = snapshot_points.select(positive_zero(LAT).alias(LAT), positive_zero(LON).alias(LON))
-    new = cand.join(known, on=[LAT, LON], how="left_anti")
-    matches = spatial_join(new, index).select(id_col, LAT, LON)
-    return (matches.writeStream.format("parquet").outputMode("append")
-            .option("checkpointLocation", checkpoint_path).start(output_path))
+    geocoder = NewCoordinateGeocoder(spark, snapshot_points, index, output_path, id_col, n_buckets)
+    return (feed.writeStream.foreachBatch(geocoder.apply)
+            .option("checkpointLocation", checkpoint_path).start())
 
 
 # --- per-cell counts ------------------------------------------------------------------
@@ -116,13 +178,10 @@ class CellCountState:
                  index: PolygonIndex, initial_counts: DataFrame, id_col: str = "id",
                  n_buckets: int | None = None):
         self.spark, self.state_dir, self.index, self.id_col = spark, state_dir.rstrip("/"), index, id_col
-        if n_buckets is None:
-            # One count (answered from Parquet footers) sizes the buckets to the snapshot.
-            n_buckets = min(MAX_BUCKETS, max(1, -(-snapshot.count() // ROWS_PER_BUCKET)))
-        self.n_buckets = n_buckets
+        self.n_buckets = n_buckets = sized_buckets(snapshot, n_buckets)
         snapshot_path = f"{self.state_dir}/snapshot"
-        (snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON)
-         .repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(snapshot_path))
+        write_bucketed(snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON),
+                       snapshot_path)
         self.snapshot = spark.read.parquet(snapshot_path)
         base = self._path("counts", -1)
         initial_counts.select(id_col, F.col("n_occurrences").cast("long")).write.mode("overwrite").parquet(base)
@@ -160,8 +219,7 @@ class CellCountState:
         versions = prev_versions.join(ids, [BUCKET, "gbifid"], "left_anti").unionByName(
             new.select(id_bucket(self.n_buckets), *VERSION_COLUMNS))
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
-        versions.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(
-            self._path("versions", batch_id))
+        write_bucketed(versions, self._path("versions", batch_id))
 
     def latest_counts(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._path("counts", batch_id))
