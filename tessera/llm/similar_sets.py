@@ -104,6 +104,21 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(data, offsets, words)
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as they travel to their groups: most of a shuffle's bytes are theirs."""
+    codec = pa.Codec("zstd")
+    for batch in batches:
+        raw = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+        yield pa.record_batch({"doc_id": batch["doc_id"], "size": pa.array(map(len, raw), pa.int64()),
+                               "packed": pa.array([codec.compress(text, asbytes=True) for text in raw], pa.binary())})
+
+
+def _texts(table: pa.Table) -> pa.Array:
+    codec = pa.Codec("zstd")
+    return pa.array([codec.decompress(packed, size, asbytes=True) for packed, size in
+                     zip(table["packed"].to_pylist(), table["size"].to_pylist())], pa.large_binary())
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [(len(s), _digest(s, 1), _digest(s, 2)) for s in _sets(batch["text"], words)]
@@ -205,7 +220,7 @@ def _links(words: int, percent: int, table: pa.Table) -> pa.Table:
     doc, group = table["doc_id"].to_numpy(), table["group_id"].to_numpy()
     part, low, high = (table[c].to_numpy() for c in ("part", "low", "high"))
     copies = table["copies"].to_numpy()
-    sets = [s for chunk in table["text"].chunks for s in _sets(chunk, words)]
+    sets = list(_sets(_texts(table), words))
     parent = list(range(len(sets)))
     count = np.zeros(len(sets), dtype=np.int64)
 
@@ -261,7 +276,8 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
               .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
               .select("group_id", "copies", "part", F.least("part", "other").alias("low"),
                       F.greatest("part", "other").alias("high"), F.col("rep").alias("doc_id")))
-    texts = docs.join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = (docs.mapInArrow(_compressed, "doc_id long, size long, packed binary")
+             .join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     tasks = placed.join(texts, "doc_id").withColumn(
         "task", F.pmod(F.xxhash64("group_id", "low", "high"), F.lit(4 * blocks)))
 
