@@ -17,7 +17,11 @@ from tessera.sources.tables import read_table
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Without space set aside in advance, many small state stores stay small.
+ALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
 FILES_PER_BATCH = 2000
+#: Rows of one digest are spread over so many keys while they look for their group, and compared in parts of this size.
+SALTS, ROWS_AT_ONCE = 16, 10_000
 
 
 def normalised(text: Column) -> Column:
@@ -37,8 +41,9 @@ def _first_seen(spark: SparkSession, arrivals: str, files_per_batch: int) -> Dat
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    earlier = spark.conf.get(STATE_STORE)
+    earlier = {name: spark.conf.get(name, None) for name in (STATE_STORE, ALLOCATE)}
     spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(ALLOCATE, "false")
     try:
         seen = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
                 .select("digest", F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"),
@@ -49,7 +54,8 @@ def _first_seen(spark: SparkSession, arrivals: str, files_per_batch: int) -> Dat
                  .option("checkpointLocation", progress).start())
         query.awaitTermination()
     finally:
-        spark.conf.set(STATE_STORE, earlier)
+        for name, value in earlier.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     latest = spark.read.schema("digest string, first struct<unnamed: boolean, id: long, file: string, at: long>, "
                                "n long, batch long").parquet(updates)
     # Counts only grow, so the largest belongs to the last update.
@@ -71,7 +77,7 @@ def find_exact_copies(docs: DataFrame, digest=sha256_of, files_per_batch: int =
                           for c in docs.columns])
     arrivals = fresh_dir(spark, "arrivals")
     typed.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                 digest(normalised(F.col("text"))).alias("digest")).write.parquet(arrivals)
+                 digest(normalised(F.col("text"))).alias("digest")).write.option("compression", "zstd").parquet(arrivals)
     stored = spark.read.parquet(arrivals).select(
         "row", "digest", F.struct(F.col("_metadata.file_path").alias("file"),
                                   F.col("_metadata.row_index").alias("at")).alias("place"))
@@ -79,14 +85,20 @@ def find_exact_copies(docs: DataFrame, digest=sha256_of, files_per_batch: int =
         return stored.select("row", F.col("row.doc_id").alias("keep_id"), F.lit(0).cast("long").alias("group_size"),
                              F.lit(True).alias("kept"), "digest")
     seen = checkpoint(_first_seen(spark, arrivals, files_per_batch), "digests")
-    repeated = seen.where("n > 1").select("digest", F.struct("first.file", "first.at").alias("first_place"))
+    repeated = seen.where("n > 1").select("digest", "n", F.struct("first.file", "first.at").alias("first_place"))
 
     # Full texts decide: a row that differs from the first of its digest belongs to a group of its own text.
-    texts = stored.select("place", "digest", "row.doc_id", normalised(F.col("row.text")).alias("text"))
-    firsts = (texts.join(repeated, (texts.place == repeated.first_place) & (texts.digest == repeated.digest), "left_semi")
-              .select(F.col("digest").alias("of"), F.col("text").alias("first_text")))
+    salt = F.pmod(F.xxhash64("place"), F.lit(SALTS))
+    found = (stored.select("place", "digest", "row.doc_id", "row.text", salt.alias("salt"))
+             .join(repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long")), ["digest", "salt"])
+             .select("place", "digest", "doc_id", normalised(F.col("text")).alias("text"), "first_place",
+                     (1 + F.floor(F.col("n") / ROWS_AT_ONCE)).alias("parts")))
+    firsts = found.where(F.col("place") == F.col("first_place")).select(
+        F.col("digest").alias("of"), F.col("text").alias("first_text"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("of_part"))
     hits = checkpoint(
-        texts.join(repeated.select("digest"), "digest", "left_semi").join(firsts, F.col("digest") == F.col("of"))
+        found.join(firsts, (F.col("digest") == F.col("of"))
+                   & (F.pmod(F.xxhash64("place", "doc_id"), F.col("parts")) == F.col("of_part")))
         .select("place", "digest", "doc_id", F.when(F.col("text") == F.col("first_text"), F.lit(""))
                 .otherwise(F.concat(F.lit("="), "text")).alias("own")), "hits")
     groups = hits.groupBy("digest", "own").agg(
