@@ -90,7 +90,7 @@ def find_exact_copies(docs: DataFrame, digest=sha256_of, files_per_batch: int =
     # Full texts decide: a row that differs from the first of its digest belongs to a group of its own text.
     salt = F.pmod(F.xxhash64("place"), F.lit(SALTS))
     found = (stored.select("place", "digest", "row.doc_id", "row.text", salt.alias("salt"))
-             .join(repeated.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).cast("long")), ["digest", "salt"])
+             .join(repeated.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))), ["digest", "salt"])
              .select("place", "digest", "doc_id", normalised(F.col("text")).alias("text"), "first_place",
                      (1 + F.floor(F.col("n") / ROWS_AT_ONCE)).alias("parts")))
     firsts = found.where(F.col("place") == F.col("first_place")).select(

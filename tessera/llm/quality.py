@@ -134,7 +134,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = checkpoint(texts.mapInArrow(_statistics, "doc_id long, statistics array<double>"), "statistics")
     known = training_sample(rows, labels, "quality", FOLDS, HELD_OUT, sample).toPandas()
-    model = grow_trees(np.array(known["statistics"].tolist(), dtype=np.float64), known["label"].to_numpy(np.float64))
+    model = grow_trees(np.stack(known["statistics"]) if len(known) else np.empty((0, 1)), known["label"].to_numpy(np.float64))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -10,7 +10,6 @@ these values into features (Nyström's method) for a linear support vector machi
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -212,31 +211,6 @@ def fit_machine(close: np.ndarray, labels: np.ndarray, kernel: np.ndarray, cost:
     return Machine(whiten @ w[:-1], float(w[-1]), float(slope), float(shift))
 
 
-def choose_landmarks(texts: list[tuple[int, list[bytes]]], most: int = LANDMARKS) -> list[bytes]:
-    """Words that occur in more toxic texts than chance explains, by the likelihood ratio.
-
-    Where all are rare, the best few stand in, so that small samples have landmarks too.
-    """
-    texts = list({(label, tuple(words)): (label, words) for label, words in texts}.values())  # copies count once
-    toxic, all_texts = Counter(), Counter()
-    for label, words in texts:
-        all_texts.update(words)
-        if label == 1:
-            toxic.update(words)
-    n, n_toxic = len(texts), sum(label == 1 for label, _ in texts)
-    if not 0 < n_toxic < n:
-        return []
-    ranked = []
-    for word, a in toxic.items():
-        b = all_texts[word]
-        expected = b * n_toxic / n
-        if a >= 3 and a > 2 * expected:
-            ratio = a * np.log(a / expected) + ((b - a) * np.log((b - a) / (b - expected)) if b > a else 0)
-            ranked.append((-ratio, word))
-    ranked = sorted(ranked)[:most]
-    return [word for k, (ratio, word) in enumerate(ranked) if -ratio > LEAST_RATIO or k < FEW]
-
-
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = []
@@ -248,6 +222,25 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([batch["label"], pa.array(found, pa.list_(pa.binary()))], names=["label", "words"])
 
 
+def choose_landmarks(texts: DataFrame, most: int = LANDMARKS) -> list[bytes]:
+    """Words that occur in more toxic texts (label, text) than chance explains, by the likelihood ratio.
+
+    Texts with the same words count once. Where all such words are rare, the
+    best few stand in, so that small samples have landmarks too.
+    """
+    texts = texts.select("label", "text").mapInArrow(_distinct_words, "label int, words array<binary>").dropDuplicates()
+    texts = checkpoint(texts, "labelled_words")
+    n, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if not 0 < toxic < n:
+        return []
+    counts = texts.select("label", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("label").alias("a"), F.count("*").alias("b")).withColumn("expected", F.col("b") * toxic / n)
+    ratio = F.expr("a * ln(a / expected) + if(b > a, (b - a) * ln((b - a) / (b - expected)), 0)")
+    ranked = (counts.where("a >= 3 and a > 2 * expected").select("word", ratio.alias("ratio"))
+              .orderBy(F.desc("ratio"), "word").limit(most).collect())
+    return [bytes(r["word"]) for k, r in enumerate(ranked) if r["ratio"] > LEAST_RATIO or k < FEW]
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
     """Score each whole text of ``docs`` (doc_id, text) by what ``labels`` (doc_id, toxic) calls toxic.
 
@@ -258,9 +251,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     score is the labels' smoothed mean.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = training_sample(texts, labels, "toxic", FOLDS, HELD_OUT, sample).select("label", "text").mapInArrow(
-        _distinct_words, "label int, words array<binary>").collect()
-    landmarks = Landmarks(choose_landmarks([(r["label"], [bytes(w) for w in r["words"]]) for r in known]))
+    known = training_sample(texts.select("doc_id"), labels, "toxic", FOLDS, HELD_OUT, sample)
+    landmarks = Landmarks(choose_landmarks(texts.join(F.broadcast(known), "doc_id")))  # at most ``sample`` ids
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -274,7 +266,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     n = len(landmarks.words)
     kernel = landmarks.closeness(np.where(landmarks.rows == -2, -1, landmarks.rows), np.repeat(np.arange(n), n),
                                  np.tile(np.arange(n), n)).reshape(n, n)
-    close = np.array(fitted["close"].tolist(), dtype=np.float64).reshape(len(fitted), n)
+    close = np.stack(fitted["close"]).astype(np.float64) if len(fitted) else np.empty((0, n))
     machine = fit_machine(close, fitted["label"].to_numpy(), kernel)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
