@@ -75,7 +75,7 @@ class LanguageModel:
 
     def __init__(self, counts: dict[str, np.ndarray]):
         self.langs = sorted(counts)
-        table = np.array([counts[x] for x in self.langs], dtype=np.float64).reshape(len(self.langs), -1)
+        table = np.array([counts[x] for x in self.langs], dtype=np.float64).reshape(len(self.langs), TRIPLES + 16)
         triples = table[:, :TRIPLES] + 0.5
         self.scores = np.log(triples / triples.sum(axis=1, keepdims=True)).astype(np.float32)
         self.scores -= self.scores.mean(axis=0)

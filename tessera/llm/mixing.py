@@ -14,7 +14,7 @@ import heapq
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.running_totals import with_running_total
@@ -89,8 +89,8 @@ def _slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES,
-                     size_power: float = SIZE_POWER, period: int = PERIOD) -> DataFrame:
-    """Add to each row of ``docs`` (doc_id, text, source) its ``slot`` and its ``place`` in the slot.
+                     size_power: float = SIZE_POWER, period: int = PERIOD, size: Column | None = None) -> DataFrame:
+    """Add to each row of ``docs`` (doc_id, source and text or ``size``) its ``slot`` and its ``place`` in the slot.
 
     Read by slot and place, any stretch has each source's target share of bytes,
     within one block, for as long as the source lasts. Every row stays, once.
@@ -103,7 +103,7 @@ def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, b
     spark = docs.sparkSession
     if not {"slot", "place"}.isdisjoint(docs.columns):
         raise ValueError("docs has a column named slot or place already")
-    size = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long") + 1
+    size = F.coalesce(F.octet_length(F.col("text").cast("string")) if size is None else size, F.lit(0)).cast("long") + 1
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
                         F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("key"),
                         F.col("doc_id").alias("id"), size.alias("size"))
@@ -131,8 +131,9 @@ def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, b
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document comes in a corpus that mixes the sources by the square root of their sizes."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return schedule_sources(docs).select("doc_id", "source", F.octet_length("text").cast("long").alias("n_bytes"), "slot", "place")
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "source", F.octet_length("text").cast("long").alias("n_bytes"))
+    return schedule_sources(docs, size=F.col("n_bytes"))
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
