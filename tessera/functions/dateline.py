@@ -86,13 +86,20 @@ def cut_ring_at_dateline(ring: Column) -> Column:
 def wrap_dateline(geom: Column) -> Column:
     """Cut a polygon at ±180 into ``ARRAY<polygon>``.
 
-    A polygon that does not cross is returned whole, holes included. The
-    shell of one that crosses is split; holes of such a polygon are not
-    carried over (none of the layers built here has holes).
+    A polygon that does not cross is returned whole. Of one that crosses, the
+    shell and the holes are split alike, and each part keeps the holes on its side.
     """
     def split(g):
         s = F.get(g, 0)
-        return F.when(crosses_dateline(s),
-                      F.transform(cut_ring_at_dateline(s), lambda part: F.array(part))
-                      ).otherwise(F.array(g))
+
+        def east_of(ring):
+            return F.array_max(F.transform(ring, lambda p: p["x"])) <= 0
+
+        def with_holes(holes):
+            return F.transform(cut_ring_at_dateline(s), lambda part: F.concat(
+                F.array(part), F.filter(holes, lambda hole: east_of(hole) == east_of(part))))
+
+        holes = F.flatten(F.transform(F.filter(g, lambda ring, i: i > 0), cut_ring_at_dateline))
+        return F.when(crosses_dateline(s), F.when(F.size(g) > 1, let(holes, with_holes)).otherwise(
+            F.transform(cut_ring_at_dateline(s), lambda part: F.array(part)))).otherwise(F.array(g))
     return let(geom, split)

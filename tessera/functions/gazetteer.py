@@ -22,8 +22,14 @@ COUNTRY_RADIUS = "301"                       # radius text marking a country-lev
 
 
 def is_valid_json(body: str | Column) -> Column:
-    """True when the body parses as one JSON document."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the whole body is one JSON document; objects may repeat a key.
+
+    The body is parsed as the first of two list entries, so text after the
+    document breaks the list or changes its length.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(parsed) == 2, F.lit(False))
 
 
 def features(body: str | Column) -> Column:

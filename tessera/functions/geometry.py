@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.lambdas import let_struct
+from tessera.functions.lambdas import let, let_struct
 
 POINT = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
 RING = T.ArrayType(POINT)
@@ -97,13 +97,66 @@ def _is_small_integer(v: Column) -> Column:
     return (F.abs(v) <= F.lit(2.0 ** _SCALE_BITS)) & (F.floor(v).cast("double") == v)
 
 
-def _exact_orient_sign(x0, y0, x1, y1, px, py, fallback: Column) -> Column:
-    """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0), or ``fallback`` if not representable.
+def _with_tail(high: Column, tail: Column) -> Column:
+    return F.array(high, tail)
+
+
+def _difference(a: Column, b: Column) -> Column:
+    """``a - b`` exactly, as its rounded value and what rounding left out."""
+    def tail(d):
+        part = a - d
+        return _with_tail(d, (a - (d + part)) + (part - b))
+    return let(a - b, tail)
+
+
+def _product(a: Column, b: Column) -> Column:
+    """``a * b`` exactly, as its rounded value and what rounding left out (Dekker's splitting)."""
+    split = F.lit(134217729.0)
+
+    def tail(v):
+        high_a = v["ca"] - (v["ca"] - a)
+        high_b = v["cb"] - (v["cb"] - b)
+        return let_struct(lambda h: _with_tail(
+            v["p"], (a - h["a"]) * (b - h["b"]) - (((v["p"] - h["a"] * h["b"]) - (a - h["a"]) * h["b"])
+                                                  - h["a"] * (b - h["b"]))), a=high_a, b=high_b)
+    return let_struct(tail, p=a * b, ca=split * a, cb=split * b)
+
+
+def _sign_of_sum(terms: Column) -> Column:
+    """Exact sign of a sum of doubles: each is added to a list of parts that don't overlap."""
+    def add(parts, term):
+        def step(acc, part):
+            def exact(total):
+                back = total - acc["q"]
+                return F.struct(total.alias("q"), F.concat(acc["parts"], F.array(
+                    (acc["q"] - (total - back)) + (part - back))).alias("parts"))
+            return let(acc["q"] + part, exact)
+        start = F.struct(term.alias("q"), F.array().cast("array<double>").alias("parts"))
+        return F.aggregate(parts, start, step, lambda acc: F.concat(acc["parts"], F.array(acc["q"])))
+    parts = F.aggregate(terms, F.array().cast("array<double>"), add)
+    # The last part that isn't zero outweighs all before it.
+    return F.aggregate(parts, F.lit(0), lambda sign, part: F.when(part == 0, sign).otherwise(F.signum(part).cast("int")))
+
+
+def _sign_by_parts(x0, y0, x1, y1, px, py) -> Column:
+    """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0) for doubles of any size and mixture of sizes.
+
+    Exact as long as no product of two parts leaves the range of doubles.
+    """
+    def terms(d):
+        pairs = [(d[a][i], d[b][j]) for a, b in (("x", "py"), ("px", "y")) for i in (0, 1) for j in (0, 1)]
+        pairs = F.array(*[F.struct(a.alias("a"), b.alias("b")) for a, b in pairs])
+        return _sign_of_sum(F.flatten(F.transform(pairs, lambda pair: _product(pair["a"], pair["b"]))))
+    return let_struct(terms, x=_difference(x1, x0), py=_difference(py, y0), px=_difference(x0, px), y=_difference(y1, y0))
+
+
+def _exact_orient_sign(x0, y0, x1, y1, px, py) -> Column:
+    """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0).
 
     Each axis is scaled by one power of two (an exact operation) so that its
     three values become integers below 2^61; differences then fit a long
     and products (below 2^124) fit DECIMAL(38, 0) exactly. Values with bits
-    finer than the scale allows keep the floating-point sign. Intermediate
+    finer than the scale allows are summed up in parts. Intermediate
     values are bound once, as this branch runs only near an edge's line.
     """
     dec = "decimal(20,0)"
@@ -116,7 +169,8 @@ def _exact_orient_sign(x0, y0, x1, y1, px, py, fallback: Column) -> Column:
         ints = {n: F.when(ok, v[n]).otherwise(F.lit(0.0)).cast("long") for n in names}
         left = (ints["x1"] - ints["x0"]).cast(dec) * (ints["py"] - ints["y0"]).cast(dec)
         right = (ints["px"] - ints["x0"]).cast(dec) * (ints["y1"] - ints["y0"]).cast(dec)
-        return F.when(ok, F.signum(left - right).cast("int")).otherwise(fallback)
+        return F.when(ok, F.signum(left - right).cast("int")).otherwise(
+            _sign_by_parts(x0, y0, x1, y1, px, py))
 
     def with_factors(f):
         return let_struct(with_scaled, x0=x0 * f["fx"], x1=x1 * f["fx"], px=px * f["fx"],
@@ -143,7 +197,7 @@ def orient_sign(e: Column, px: Column, py: Column) -> Column:
     fallback = F.signum(det).cast("int")
     return (F.when(F.abs(det) > bound, fallback)
             .when(bound == 0, fallback)
-            .otherwise(_exact_orient_sign(e["x0"], e["y0"], e["x1"], e["y1"], px, py, fallback)))
+            .otherwise(_exact_orient_sign(e["x0"], e["y0"], e["x1"], e["y1"], px, py)))
 
 
 def _on_line(e: Column, px: Column, py: Column) -> Column:

@@ -53,9 +53,7 @@ def cell_of(c: Column, level: Column) -> Column:
     return F.floor(_clamp(c) / F.pow(F.lit(2.0), level)).cast("long")
 
 
-MAX_LEVELS = 3           # cell sizes probed per point at most
-MIN_LEVEL_SHARE = 0.02   # sizes holding fewer polygons than this share merge upward
-MIN_LEVEL_POLYGONS = 64
+MAX_RAISE = 2            # doublings by which a polygon's cells may exceed its natural size
 
 _NATURAL = "_sj_natural"
 
@@ -72,35 +70,21 @@ def _prepare(polygons: DataFrame, geometry: str) -> DataFrame:
             .withColumn(_NATURAL, level.cast("int")))
 
 
-def choose_levels(counts: dict[int, int], max_levels: int = MAX_LEVELS) -> dict[int, int]:
-    """Map each natural cell size to the size used; sizes only ever grow.
+def choose_levels(counts: dict[int, int]) -> dict[int, int]:
+    """Map each natural cell size to the size used, at most ``MAX_RAISE`` doublings larger.
 
-    Sizes with few polygons join the next coarser size in use (a polygon
-    may always sit in cells larger than it needs), then the least populated
-    sizes merge upward until at most ``max_levels`` remain. Each point is
-    probed once per size, so fewer sizes mean fewer probes.
+    A point is probed once per size in use, so neighbouring sizes share one. A
+    polygon never moves to cells much larger than itself, where every point
+    around would meet it: small polygons stay apart from a global one.
     """
-    if not counts:
-        return {}
-    levels = sorted(counts)
-    total = sum(counts.values())
-    threshold = max(MIN_LEVEL_POLYGONS, MIN_LEVEL_SHARE * total)
-    kept: list[int] = []
-    pending = 0
-    for i, lv in enumerate(levels):
-        pending += counts[lv]
-        if pending >= threshold or i == len(levels) - 1:
-            kept.append(lv)
-            pending = 0
-    weight = {lv: 0 for lv in kept}
-    for lv in levels:
-        weight[min(k for k in kept if k >= lv)] += counts[lv]
-    while len(kept) > max_levels:
-        smallest = min(kept[:-1], key=lambda k: weight[k])
-        nxt = kept[kept.index(smallest) + 1]
-        weight[nxt] += weight.pop(smallest)
-        kept.remove(smallest)
-    return {lv: min(k for k in kept if k >= lv) for lv in levels}
+    mapping: dict[int, int] = {}
+    group: list[int] = []
+    for level in sorted(counts):
+        if group and level > group[0] + MAX_RAISE:
+            group = []
+        group.append(level)
+        mapping.update(dict.fromkeys(group, level))
+    return mapping
 
 
 def polygon_cells(polygons: DataFrame, geometry: str = "geometry",
@@ -215,10 +199,3 @@ def spatial_join(points: DataFrame, polygons: DataFrame | PolygonIndex, *,
                      & (bbox["miny"] <= py) & (py <= bbox["maxy"]))
               .where(covers(_EDGES, px, py)))
     return joined.select(*points.columns, *index.attrs)
-
-
-def covering_polygons_exist(points: DataFrame, polygons: DataFrame, **kwargs) -> DataFrame:
-    """Points that at least one polygon covers (a spatial semi-join)."""
-    keys = [kwargs.get("y", "decimallatitude"), kwargs.get("x", "decimallongitude")]
-    matched = spatial_join(points.select(*keys).distinct(), polygons, **kwargs).select(*keys).distinct()
-    return points.join(matched, on=keys, how="left_semi")

@@ -7,19 +7,46 @@ after a lost executor instead of recomputing everything upstream.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
-from tessera.session import fresh_dir, work_dir
+from tessera.session import fresh_dir
 
 
 def stage_table(df: DataFrame, path: str | None = None, name: str = "staged") -> DataFrame:
-    """Write ``df`` as Parquet (replacing earlier output) and read it back."""
+    """Write ``df`` as Parquet and read it back.
+
+    Without ``path`` every call has a folder of its own, so earlier results stay readable.
+    """
     spark = df.sparkSession
-    target = path or work_dir(spark, "staged", name)
+    target = path or fresh_dir(spark, name)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Put ``df`` in the place of the table at ``path``, which ``df`` may read.
+
+    The new version is written in full to a folder beside ``path`` and then
+    renamed. A write that fails leaves the old table as it was. The old version
+    stays beside it under a name that ends in ``.before-`` and the run's id.
+    """
+    spark = df.sparkSession
+    path, run = path.rstrip("/"), uuid.uuid4().hex[:12]
+    df.write.parquet(f"{path}.new-{run}")
+    jvm = spark.sparkContext._jvm
+    now, new, before = (jvm.org.apache.hadoop.fs.Path(p) for p in (path, f"{path}.new-{run}", f"{path}.before-{run}"))
+    files = now.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(now) and not files.rename(now, before):
+        raise OSError(f"{path} can't be set aside; the new version is in {new}")
+    if not files.rename(new, now):
+        files.rename(before, now)
+        raise OSError(f"{new} can't be renamed to {path}")
+    spark.catalog.refreshByPath(path)
+    return spark.read.parquet(path)
+
+
 def checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
     """Cut the lineage: write ``df`` once to a new table in the shared folder.
 

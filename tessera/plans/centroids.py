@@ -22,7 +22,7 @@ from tessera.operators.relational import (cast_coordinates, distinct_rows, drop_
 from tessera.operators.staging import stage_table
 from tessera.sources.tables import (COUNTRIES, COUNTRY_CODES, COUNTRY_REFERENCE,
                                     GAZETTEER_RESPONSES, LAND_AREA, read_table)
-from tessera.session import work_dir
+from tessera.session import fresh_dir
 
 NAME_COLUMNS = ["genc_name", "iso_name_en", "cldr_short_en", "cldr_variant_en", "country_name_en"]
 REFERENCE_SOURCE = "CoordinateCleaner"   # source label of reference centroids
@@ -78,7 +78,7 @@ def gazetteer_centroids(spark: SparkSession, tables_dir: str, stage: bool = True
     """Gazetteer centroids, saved as a staged table."""
     df = gazetteer_centroids_from(read_table(spark, tables_dir, GAZETTEER_RESPONSES),
                                   country_name_variants(spark, tables_dir))
-    return stage_table(df, work_dir(spark, "staged", "gazetteer_centroids")) if stage else df
+    return stage_table(df, fresh_dir(spark, "gazetteer_centroids")) if stage else df
 
 
 def gazetteer_unmatched_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def gazetteer_fetch_failures_from(responses: DataFrame) -> DataFrame:
 def gazetteer_fetch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failed responses, written to a quarantine table."""
     failures = gazetteer_fetch_failures_from(read_table(spark, tables_dir, GAZETTEER_RESPONSES))
-    return stage_table(failures, work_dir(spark, "quarantine", "gazetteer_responses"))
+    return stage_table(failures, fresh_dir(spark, "gazetteer_responses"))
 
 
 def names_without_gazetteer_point(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,7 +135,7 @@ def centroid_catalog(spark: SparkSession, tables_dir: str, stage: bool = True) -
                                read_table(spark, tables_dir, COUNTRY_REFERENCE),
                                read_table(spark, tables_dir, COUNTRIES),
                                read_table(spark, tables_dir, LAND_AREA))
-    return stage_table(df, work_dir(spark, "staged", "centroid_catalog")) if stage else df
+    return stage_table(df, fresh_dir(spark, "centroid_catalog")) if stage else df
 
 
 def centroids_with_outline(spark: SparkSession, tables_dir: str,

@@ -6,9 +6,8 @@ row (counted as arriving before every change) and its distinct feed rows;
 the winner has the greatest ``lastinterpreted``, then the latest arrival,
 and a delete beats an upsert on a full tie.
 
-Only the records the feed touches are shuffled by id: the snapshot is
-split into untouched rows (an anti join) and touched rows (a semi join),
-and only the touched rows meet the feed in the per-id aggregation.
+The feed is reduced to one winning change per record before it meets the
+snapshot in one outer join.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.session import work_dir
+from tessera.operators.staging import replace_table, stage_table
 from tessera.sources.tables import OCCURRENCE, OCCURRENCE_DELTA, read_table
 
 SNAPSHOT_ARRIVAL = -(1 << 62)    # arrival key of snapshot rows: before every change
@@ -62,45 +61,36 @@ def stale_delta_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stale_rows(read_table(spark, tables_dir, OCCURRENCE), read_table(spark, tables_dir, OCCURRENCE_DELTA))
 
 
-def winning_versions(occurrences: DataFrame, delta: DataFrame) -> DataFrame:
-    """The winning version of every record the feed touches.
-
-    Columns: gbifid, ``deleted`` and the payload columns of the winner.
-    """
-    feed = dedupe_feed(delta)
-    ids = feed.select("gbifid").distinct()
-    touched = occurrences.join(ids, "gbifid", "left_semi")
-
-    def version(df: DataFrame, arrival, op_rank) -> DataFrame:
-        return df.select("gbifid", F.struct(
-            F.col("lastinterpreted").alias("_li"), arrival.alias("_arr"), op_rank.alias("_rank"),
-            *[F.col(c) for c in PAYLOAD]).alias("v"))
-
-    snap_v = version(touched, F.lit(SNAPSHOT_ARRIVAL), F.lit(0))
-    feed_v = version(feed, _arrival(), F.when(F.col("op") == "delete", 1).otherwise(0))
-    win = snap_v.unionByName(feed_v).groupBy("gbifid").agg(F.max("v").alias("v"))
-    return win.select("gbifid", (F.col("v")["_rank"] == 1).alias("deleted"),
-                      *[F.col("v")[c].alias(c) for c in PAYLOAD])
+def latest_changes(delta: DataFrame) -> DataFrame:
+    """The winning change of every record the feed touches, as one struct per id."""
+    version = F.struct("lastinterpreted", _arrival().alias("arrival"), (F.col("op") == "delete").alias("deleted"),
+                       *[F.col(c) for c in PAYLOAD if c != "lastinterpreted"])
+    return delta.select("gbifid", version.alias("_change")).groupBy("gbifid").agg(F.max("_change").alias("_change"))
 
 
 def merge_feed(occurrences: DataFrame, delta: DataFrame) -> DataFrame:
-    """The snapshot with the feed applied: one row per live record."""
-    ids = dedupe_feed(delta).select("gbifid").distinct()
-    untouched = occurrences.join(ids, "gbifid", "left_anti").select(*OCCURRENCE_COLUMNS)
-    winners = winning_versions(occurrences, delta).where(~F.col("deleted")).drop("deleted")
-    rest = [c for c in OCCURRENCE_COLUMNS if c not in PAYLOAD and c != "gbifid"]
-    snap_rest = occurrences.join(ids, "gbifid", "left_semi").select("gbifid", *rest)
-    changed = winners.join(snap_rest, "gbifid", "left").select(*OCCURRENCE_COLUMNS)
-    return untouched.unionByName(changed)
+    """The snapshot with the feed applied: one row per live record.
+
+    The snapshot counts as arriving before every change, so a change wins
+    unless the snapshot's version is newer. One outer join reads each table once.
+    """
+    change = F.col("_change")
+    wins = change.isNotNull() & (F.col("lastinterpreted").isNull() | (change["lastinterpreted"] >= F.col("lastinterpreted")))
+    merged = occurrences.join(latest_changes(delta), "gbifid", "full_outer").withColumn("_wins", wins)
+    return merged.where(~(F.col("_wins") & change["deleted"])).select(*[
+        F.when(F.col("_wins"), change[c]).otherwise(F.col(c)).alias(c) if c in PAYLOAD else F.col(c)
+        for c in OCCURRENCE_COLUMNS])
 
 
 def upsert_occurrences(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write the merged table (replacing earlier output) and read it back."""
+    """Merge the feed into the snapshot, save the merged table and read it back.
+
+    ``output`` may be the snapshot itself: the merged table is written in full
+    beside it before it takes its place, and the old version is kept.
+    """
     merged = merge_feed(read_table(spark, tables_dir, OCCURRENCE),
                         read_table(spark, tables_dir, OCCURRENCE_DELTA))
-    target = output or work_dir(spark, "occurrence_merged")
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return replace_table(merged, output) if output else stage_table(merged, name="occurrence_merged")
 
 
 # --- reference SQL (DuckDB) ---

@@ -22,7 +22,7 @@ from tessera.operators.staging import checkpoint
 from tessera.plans.buffers import centroid_buffer_layer, institution_buffer_layer
 from tessera.plans.geocoding import distinct_coordinates
 from tessera.plans.grid import hex_grid_layer_from
-from tessera.session import work_dir
+from tessera.session import fresh_dir
 from tessera.sources.tables import GRID_VERTICES, OCCURRENCE, read_table
 
 CENTROID_ATTRS = ["ID", "iso2", "iso3", "source"]
@@ -155,7 +155,7 @@ def geocode_all_layers(spark: SparkSession, tables_dir: str, output: str | None
     partitioned by layer, replacing earlier output, and read back.
     """
     m = spatial_join(distinct_coordinates(spark, tables_dir), all_layers(spark, tables_dir))
-    target = output or work_dir(spark, "geocode_all_layers")
+    target = output or fresh_dir(spark, "geocode_all_layers")
     m.select("layer", "polygon_id", LAT, LON).write.mode("overwrite").partitionBy("layer").parquet(target)
     back = spark.read.parquet(target)
     return back.select("layer", F.col("polygon_id").cast("long"), LAT, LON)

@@ -5,7 +5,7 @@ table and a shapefile layer, matches the distinct complete coordinates to
 every covering polygon, and saves the matches as headerless TSV (polygon
 WKT, the layer's attributes, point WKT, latitude, longitude). Run it with
 
-    spark-submit -m tessera.plans.jobs LAYER_PATH OUTPUT_PATH OCCURRENCE_TABLE
+    spark-submit --py-files tessera.zip tessera/plans/jobs.py LAYER_PATH OUTPUT_PATH OCCURRENCE_TABLE
 
 or ``python -m tessera.plans.jobs ...``. The other functions build a layer
 from the input tables with Spark, save it, run the geocoder on it and read
@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.coords import LAT, LON
-from tessera.functions.geometry import point_wkt, polygon_wkt
+from tessera.functions.geometry import point_wkt, polygon_wkt, set_crs
 from tessera.operators.join_back import join_back
 from tessera.operators.spatial_join import spatial_join
-from tessera.plans.buffers import centroid_buffer_layer
+from tessera.operators.staging import checkpoint
+from tessera.plans.buffers import centroid_buffer_layer, institution_buffer_layer
 from tessera.plans.geocoding import distinct_coordinates_of, spatial_join_hex
 from tessera.plans.grid import hex_grid_layer
-from tessera.session import build_session, fresh_dir, work_dir
+from tessera.session import build_session, fresh_dir
 from tessera.sources.shapefile import read_shapefile, write_shapefile
 from tessera.sources.tables import OCCURRENCE, read_table, scan_occurrences
 from tessera.sources.tsv import read_geocoded_tsv, write_geocoded_tsv
@@ -93,11 +94,33 @@ def save_layer(layer: DataFrame, name: str) -> str:
     return path
 
 
+def saved(layer: DataFrame, name: str) -> DataFrame:
+    """Save a layer as shapefiles and return its rows."""
+    layer = set_crs(checkpoint(layer, name))
+    save_layer(layer, f"{name}_shapefile")
+    return layer
+
+
+def saved_hex_grid_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The res-5 hexagon layer, saved for the geocoder."""
+    return saved(hex_grid_layer(spark, tables_dir), "hex_grid_layer")
+
+
+def saved_centroid_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buffers around country centroids, saved for the geocoder."""
+    return saved(centroid_buffer_layer(spark, tables_dir), "centroid_buffer_layer")
+
+
+def saved_institution_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buffers around institutions, saved for the geocoder."""
+    return saved(institution_buffer_layer(spark, tables_dir), "institution_buffer_layer")
+
+
 def geocode_hex_layer_job(spark: SparkSession, tables_dir: str, res: int = 5) -> DataFrame:
     """The geocoder run on the saved res-5 hexagon layer (attribute ``id``)."""
     layer_path = save_layer(hex_grid_layer(spark, tables_dir, res), f"hex{res}_layer")
     table = _register_occurrences(spark, tables_dir)
-    return geocode(spark, layer_path, work_dir(spark, f"hex{res}_matches"), table, report=False)
+    return geocode(spark, layer_path, fresh_dir(spark, f"hex{res}_matches"), table)
 
 
 def occurrences_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +131,7 @@ def occurrences_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     layer_path = save_layer(centroid_buffer_layer(spark, tables_dir), "centroid_layer")
     table = _register_occurrences(spark, tables_dir)
-    out = work_dir(spark, "centroid_matches")
+    out = fresh_dir(spark, "centroid_matches")
     saved = geocode(spark, layer_path, out, table, report=False)
     matches = saved.select("iso2", "iso3", "source", F.col("latitude").alias("lat"),
                            F.col("longitude").alias("lon"))
@@ -119,7 +142,7 @@ def occurrences_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def geocoded_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hexagon matches written as headerless TSV and read back by position."""
-    path = work_dir(spark, "hex5_tsv")
+    path = fresh_dir(spark, "hex5_tsv")
     write_geocoded_tsv(spatial_join_hex(spark, tables_dir), path)
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField(LAT, T.DoubleType()),
                            T.StructField(LON, T.DoubleType())])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.coords import LAT, LON, coordinate_category, is_complete, positive_zero
-from tessera.session import work_dir
+from tessera.session import fresh_dir
 from tessera.sources.tables import OCCURRENCE, read_table
 
 QUARANTINE = ("missing", "nan", "out_of_range")
@@ -31,7 +31,7 @@ def quarantine_invalid_coordinates(spark: SparkSession, tables_dir: str,
                                    output: str | None = None) -> DataFrame:
     """Write the geocodable table and the quarantine (replacing both); return the quarantine."""
     clean, bad = split_by_coordinates(read_table(spark, tables_dir, OCCURRENCE))
-    base = output or work_dir(spark, "quarantine_invalid_coordinates")
+    base = output or fresh_dir(spark, "quarantine_invalid_coordinates")
     clean.write.mode("overwrite").parquet(f"{base}/clean")
     bad.write.mode("overwrite").parquet(f"{base}/quarantine")
     return spark.read.parquet(f"{base}/quarantine")

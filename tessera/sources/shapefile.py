@@ -10,7 +10,9 @@ than WGS84 are errors.
 
 Writing: each task writes one ``.shp``/``.shx``/``.dbf``/``.prj``/``.cpg``
 set into a staging folder; the driver moves the sets of successful tasks
-into the layer folder on commit. Shells are written clockwise and holes
+into the layer folder on commit and lists them in ``_layer.txt``. A layer is
+what that list names, so a later save replaces it as a whole; a folder
+without a list is read in full. Shells are written clockwise and holes
 counter-clockwise, as the format requires.
 
 Files are reached through ``pyarrow.fs`` so the same code reads local,
@@ -21,6 +23,7 @@ Technical Description (1998) and the dBASE III table format.
 from __future__ import annotations
 
 import datetime
+import re
 import struct
 import uuid
 from dataclasses import dataclass
@@ -45,6 +48,13 @@ class ShapefileError(ValueError):
 
 # --- file system ----------------------------------------------------------
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme: without one, Spark's default file system holds it."""
+    full = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = full.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub(r"^file:/+", "file:///", files.makeQualified(full).toString())
+
+
 def _fs(path: str):
     from pyarrow import fs
     if "://" in path:
@@ -65,6 +75,17 @@ def _list(filesystem, folder: str, suffix: str) -> list[str]:
     return sorted(i.path for i in infos if i.type == fs.FileType.File and i.path.lower().endswith(suffix))
 
 
+LAYER_LIST = "_layer.txt"
+
+
+def _layer_files(filesystem, folder: str) -> list[str]:
+    """The ``.shp`` files of a layer: those the last save listed, or all of the folder."""
+    from pyarrow import fs
+    if filesystem.get_file_info(f"{folder}/{LAYER_LIST}").type == fs.FileType.File:
+        return [f"{folder}/{name}.shp" for name in _read_bytes(filesystem, f"{folder}/{LAYER_LIST}").decode().split()]
+    return _list(filesystem, folder, ".shp")
+
+
 # --- coordinate system -------------------------------------------------------
 
 def check_wgs84(prj_text: str | None, name: str = "layer") -> None:
@@ -184,16 +205,34 @@ def _signed_area(ring) -> float:
 
 
 def split_record_rings(rings: list[list[tuple[float, float]]]) -> list[list]:
-    """Group a record's rings into polygons: clockwise shells, each followed by its holes."""
-    polygons: list[list] = []
-    for ring in rings:
-        if len(ring) == 0:
-            continue
-        if _signed_area(ring) <= 0 or not polygons:
-            polygons.append([ring])
-        else:
-            polygons[-1].append(ring)
-    return polygons
+    """Group a record's rings into polygons: clockwise shells, each followed by the holes it contains.
+
+    A hole belongs to the smallest shell around it, wherever it comes in the
+    record. One without such a shell stays with the shell before it. Without
+    any shell the first ring is taken as one.
+    """
+    rings = [r for r in rings if len(r)]
+    areas = [_signed_area(r) for r in rings]
+    shells = [i for i, a in enumerate(areas) if a <= 0] or [0][:len(rings)]
+    polygons = {i: [rings[i]] for i in shells}
+    for i, ring in enumerate(rings):
+        if i not in polygons:
+            around = [s for s in shells if _contains(rings[s], ring)]
+            before = [s for s in shells if s < i] or shells
+            polygons[min(around, key=lambda s: abs(areas[s])) if around else before[-1]].append(ring)
+    return list(polygons.values())
+
+
+def _contains(shell, ring) -> bool:
+    """Whether most corners of ``ring`` lie inside ``shell``; corners on its edge may fall either way."""
+    def inside(x, y):
+        odd = False
+        for (xa, ya), (xb, yb) in zip(shell, shell[1:]):
+            if (ya > y) != (yb > y) and x < xa + (y - ya) / (yb - ya) * (xb - xa):
+                odd = not odd
+        return odd
+    corners = ring[:-1] or ring
+    return 2 * sum(inside(x, y) for x, y in corners) > len(corners)
 
 
 def parse_polygon_content(content: bytes) -> list[list] | None:
@@ -281,7 +320,7 @@ class ShapefileReader(DataSourceReader):
     def partitions(self):
         filesystem, folder = _fs(self.path)
         parts = []
-        for shp in _list(filesystem, folder, ".shp"):
+        for shp in _layer_files(filesystem, folder):
             size = filesystem.get_file_info(_sibling(shp, ".shx")).size
             n = max((size - 100) // 8, 0)
             for first in range(0, n, RECORDS_PER_PARTITION):
@@ -289,6 +328,8 @@ class ShapefileReader(DataSourceReader):
         return parts
 
     def read(self, partition):
+        if partition is None:  # a layer without records has no partitions
+            return
         filesystem, _ = _fs(self.path)
         shp, first, last = partition.shp, partition.first, partition.last
         if last <= first:
@@ -355,7 +396,7 @@ class ShapefileWriter(DataSourceWriter):
         filesystem, folder = _fs(self.path)
         staging = f"{folder}/_staging-{self.run}/{pid:05d}-{attempt}"
         filesystem.create_dir(staging, recursive=True)
-        stem = f"part-{pid:05d}"
+        stem = f"part-{pid:05d}-{self.run}"
         gi = self.schema.names.index(self.geometry)
         keep = [i for i in range(len(self.schema.fields)) if i != gi]
         fields = dbf_fields_for(self.schema, self.geometry, rows)
@@ -375,6 +416,9 @@ class ShapefileWriter(DataSourceWriter):
                 continue
             for ext in (".shp", ".shx", ".dbf", ".prj", ".cpg"):
                 filesystem.move(f"{m.staging}/{m.stem}{ext}", f"{folder}/{m.stem}{ext}")
+        with filesystem.open_output_stream(f"{folder}/_staging-{self.run}/{LAYER_LIST}") as out:
+            out.write("\n".join(sorted(m.stem for m in messages if m is not None)).encode())
+        filesystem.move(f"{folder}/_staging-{self.run}/{LAYER_LIST}", f"{folder}/{LAYER_LIST}")
         filesystem.delete_dir(f"{folder}/_staging-{self.run}")
 
     def abort(self, messages):
@@ -398,7 +442,7 @@ class ShapefileDataSource(DataSource):
     def schema(self):
         path = self.options["path"]
         filesystem, folder = _fs(path)
-        shps = _list(filesystem, folder, ".shp")
+        shps = _layer_files(filesystem, folder)
         if not shps:
             raise ShapefileError(f"{path}: no .shp file")
         for shp in shps:
@@ -436,7 +480,7 @@ def read_shapefile(spark: SparkSession, path: str, schema: T.StructType | str |
     reader = spark.read.format(FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(path)
+    return reader.load(qualified(spark, path))
 
 
 def write_shapefile(df: DataFrame, path: str, geometry: str = "geometry") -> None:
@@ -445,4 +489,4 @@ def write_shapefile(df: DataFrame, path: str, geometry: str = "geometry") -> Non
     names = [c[:10] for c in df.columns if c != geometry]
     if len(set(names)) != len(names):
         raise ShapefileError("attribute names must stay unique within 10 characters")
-    df.write.format(FORMAT).option("geometry", geometry).mode("append").save(path)
+    df.write.format(FORMAT).option("geometry", geometry).mode("append").save(qualified(df.sparkSession, path))

@@ -41,7 +41,6 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.coords import LAT, LON, is_complete, positive_zero
 from tessera.operators.spatial_join import PolygonIndex, index_polygons, spatial_join
 from tessera.plans.delta import SNAPSHOT_ARRIVAL
-from tessera.session import fresh_dir
 
 FEED_SCHEMA = T.StructType([
     T.StructField("gbifid", T.LongType()), T.StructField("op", T.StringType()),
@@ -83,9 +82,17 @@ def sized_buckets(df: DataFrame, n_buckets: int | None) -> int:
     return min(MAX_BUCKETS, max(1, -(-df.count() // ROWS_PER_BUCKET)))
 
 
-def write_bucketed(df: DataFrame, path: str) -> None:
+def stored_buckets(df: DataFrame, n_buckets: int | None, path: str) -> int:
+    """The bucket count stored at ``path``; the first start stores the one that suits ``df``."""
+    spark = df.sparkSession
+    (spark.createDataFrame([(sized_buckets(df, n_buckets),)], "n_buckets int").coalesce(1)
+     .write.mode("ignore").parquet(path))
+    return spark.read.parquet(path).first()["n_buckets"]
+
+
+def write_bucketed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` partitioned by its bucket column, one file per bucket."""
-    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    df.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET).parquet(path)
 
 
 class NewCoordinateGeocoder:
@@ -96,10 +103,6 @@ class NewCoordinateGeocoder:
         self.spark, self.index, self.id_col = spark, index, id_col
         self.output_path = output_path.rstrip("/")
         known = snapshot_points.select(positive_zero(LAT).alias(LAT), positive_zero(LON).alias(LON))
-        self.n_buckets = sized_buckets(known, n_buckets)
-        known_path = fresh_dir(spark, "snapshot_points")
-        write_bucketed(known.select(coordinate_bucket(self.n_buckets), LAT, LON), known_path)
-        self.known = spark.read.parquet(known_path)
         self.output_schema = T.StructType([
             T.StructField(id_col, index.cells.schema[id_col].dataType), T.StructField(LAT, T.DoubleType()),
             T.StructField(LON, T.DoubleType()), T.StructField("batch", T.LongType()),
@@ -107,6 +110,11 @@ class NewCoordinateGeocoder:
         # Creates the table's folder on the first start and leaves earlier batches alone on a restart.
         (spark.createDataFrame([], self.output_schema).write.mode("ignore")
          .partitionBy("batch", BUCKET).parquet(self.output_path))
+        # Bucket count and snapshot points stay those of the first start, whatever the snapshot is by now.
+        self.n_buckets = stored_buckets(known, n_buckets, f"{self.output_path}/_buckets")
+        known_path = f"{self.output_path}/_snapshot_points"
+        write_bucketed(known.select(coordinate_bucket(self.n_buckets), LAT, LON), known_path, "ignore")
+        self.known = spark.read.schema(f"{LAT} double, {LON} double, {BUCKET} int").parquet(known_path)
 
     def written_before(self, batch_id: int) -> DataFrame:
         """Matches written by the batches before ``batch_id``."""
@@ -178,18 +186,19 @@ class CellCountState:
                  index: PolygonIndex, initial_counts: DataFrame, id_col: str = "id",
                  n_buckets: int | None = None):
         self.spark, self.state_dir, self.index, self.id_col = spark, state_dir.rstrip("/"), index, id_col
-        self.n_buckets = n_buckets = sized_buckets(snapshot, n_buckets)
+        # A restart goes on from the stored snapshot and state, whatever the snapshot is by now.
+        self.n_buckets = n_buckets = stored_buckets(snapshot, n_buckets, f"{self.state_dir}/buckets")
         snapshot_path = f"{self.state_dir}/snapshot"
         write_bucketed(snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON),
-                       snapshot_path)
+                       snapshot_path, "ignore")
         self.snapshot = spark.read.parquet(snapshot_path)
         base = self._path("counts", -1)
-        initial_counts.select(id_col, F.col("n_occurrences").cast("long")).write.mode("overwrite").parquet(base)
+        initial_counts.select(id_col, F.col("n_occurrences").cast("long")).write.mode("ignore").parquet(base)
         self.version_schema = T.StructType([
             T.StructField(BUCKET, T.IntegerType()), T.StructField("gbifid", T.LongType()),
             T.StructField("_li", T.TimestampType()), T.StructField("_arr", T.LongType()), T.StructField("_rank", T.IntegerType()),
             T.StructField(LAT, T.DoubleType()), T.StructField(LON, T.DoubleType())])
-        (spark.createDataFrame([], self.version_schema).write.mode("overwrite")
+        (spark.createDataFrame([], self.version_schema).write.mode("ignore")
          .partitionBy(BUCKET).parquet(self._path("versions", -1)))
 
     def _path(self, table: str, batch_id: int) -> str:
