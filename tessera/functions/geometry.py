@@ -83,18 +83,6 @@ def polygon_edges(geom: str | Column) -> Column:
 # (Shewchuk 1997, ccwerrboundA = (3 + 16 eps) eps with eps = 2^-53).
 _EPS = 2.0 ** -53
 ORIENT_ERRBOUND = (3.0 + 16.0 * _EPS) * _EPS
-_SCALE_BITS = 61
-
-
-def _scale_factor(values: list[Column]) -> Column:
-    """A power of two that brings the largest magnitude just below 2^61."""
-    biggest = F.greatest(*[F.abs(v) for v in values], F.lit(1e-300))
-    return F.pow(F.lit(2.0), F.lit(_SCALE_BITS) - F.ceil(F.log2(biggest)))
-
-
-def _is_small_integer(v: Column) -> Column:
-    # NaN and infinity fail the size test (NaN sorts above every number).
-    return (F.abs(v) <= F.lit(2.0 ** _SCALE_BITS)) & (F.floor(v).cast("double") == v)
 
 
 def _with_tail(high: Column, tail: Column) -> Column:
@@ -150,35 +138,6 @@ def _sign_by_parts(x0, y0, x1, y1, px, py) -> Column:
     return let_struct(terms, x=_difference(x1, x0), py=_difference(py, y0), px=_difference(x0, px), y=_difference(y1, y0))
 
 
-def _exact_orient_sign(x0, y0, x1, y1, px, py) -> Column:
-    """Exact sign of (x1-x0)(py-y0) - (px-x0)(y1-y0).
-
-    Each axis is scaled by one power of two (an exact operation) so that its
-    three values become integers below 2^61; differences then fit a long
-    and products (below 2^124) fit DECIMAL(38, 0) exactly. Values with bits
-    finer than the scale allows are summed up in parts. Intermediate
-    values are bound once, as this branch runs only near an edge's line.
-    """
-    dec = "decimal(20,0)"
-
-    def with_scaled(v):
-        names = ["x0", "x1", "px", "y0", "y1", "py"]
-        ok = F.lit(True)
-        for n in names:
-            ok = ok & _is_small_integer(v[n])
-        ints = {n: F.when(ok, v[n]).otherwise(F.lit(0.0)).cast("long") for n in names}
-        left = (ints["x1"] - ints["x0"]).cast(dec) * (ints["py"] - ints["y0"]).cast(dec)
-        right = (ints["px"] - ints["x0"]).cast(dec) * (ints["y1"] - ints["y0"]).cast(dec)
-        return F.when(ok, F.signum(left - right).cast("int")).otherwise(
-            _sign_by_parts(x0, y0, x1, y1, px, py))
-
-    def with_factors(f):
-        return let_struct(with_scaled, x0=x0 * f["fx"], x1=x1 * f["fx"], px=px * f["fx"],
-                          y0=y0 * f["fy"], y1=y1 * f["fy"], py=py * f["fy"])
-
-    return let_struct(with_factors, fx=_scale_factor([x0, x1, px]), fy=_scale_factor([y0, y1, py]))
-
-
 def _orient_parts(e: Column, px: Column, py: Column) -> tuple[Column, Column]:
     x0, y0, x1, y1 = e["x0"], e["y0"], e["x1"], e["y1"]
     left = (x1 - x0) * (py - y0)
@@ -197,46 +156,25 @@ def orient_sign(e: Column, px: Column, py: Column) -> Column:
     fallback = F.signum(det).cast("int")
     return (F.when(F.abs(det) > bound, fallback)
             .when(bound == 0, fallback)
-            .otherwise(_exact_orient_sign(e["x0"], e["y0"], e["x1"], e["y1"], px, py)))
+            .otherwise(_sign_by_parts(e["x0"], e["y0"], e["x1"], e["y1"], px, py)))
 
 
-def _on_line(e: Column, px: Column, py: Column) -> Column:
-    # Exactly on the edge's line: only possible when |det| is within its bound.
-    det, bound = _orient_parts(e, px, py)
-    return (F.abs(det) <= bound) & ((bound == 0) | (orient_sign(e, px, py) == 0))
-
-
-def _left_of_upward(e: Column, px: Column, py: Column) -> Column:
-    # Orientation positive; the float sign decides outside the error bound.
-    det, bound = _orient_parts(e, px, py)
-    return F.when(F.abs(det) > bound, det > 0).otherwise(orient_sign(e, px, py) > 0)
-
-
-def on_boundary(edges: str | Column, px: Column, py: Column) -> Column:
-    """True when the point lies on some edge, end points included."""
-    return F.exists(_col(edges), lambda e: (
-        (F.least(e["x0"], e["x1"]) <= px) & (px <= F.greatest(e["x0"], e["x1"]))
-        & (F.least(e["y0"], e["y1"]) <= py) & (py <= F.greatest(e["y0"], e["y1"]))
-        & _on_line(e, px, py)))
-
-
-def crossing_count(edges: str | Column, px: Column, py: Column) -> Column:
-    """Edges crossed by the ray from the point towards +x (half-open rule).
+def covers(edges: str | Column, px: str | Column, py: str | Column) -> Column:
+    """Point inside the polygon or on its boundary (holes excluded, their edges not).
 
-    An edge counts when it straddles the point's latitude with one end
-    strictly above, and the point lies on the left of the edge as seen in
-    the direction of increasing y. The sign test replaces the division that
-    computing the crossing's x would need.
+    Only edges that reach the point's latitude count, and each gets one
+    orientation test. The point is on the boundary if it lies on one of them.
+    It is inside if the ray towards +x crosses an odd number: an edge is crossed
+    when just one end lies above the point and the point is on its left, seen upwards.
     """
-    return F.size(F.filter(_col(edges), lambda e: (
-        ((e["y0"] > py) != (e["y1"] > py))
-        & (_left_of_upward(e, px, py) == (e["y1"] > e["y0"])))))
-
-
-def covers(edges: str | Column, px: str | Column, py: str | Column) -> Column:
-    """Point inside the polygon or on its boundary (holes excluded, their edges not)."""
     px, py = _col(px), _col(py)
-    return on_boundary(edges, px, py) | (crossing_count(edges, px, py) % 2 == 1)
+    level = F.filter(_col(edges), lambda e: (F.least(e["y0"], e["y1"]) <= py) & (py <= F.greatest(e["y0"], e["y1"])))
+    tested = F.transform(level, lambda e: F.struct(
+        orient_sign(e, px, py).alias("side"),
+        ((F.least(e["x0"], e["x1"]) <= px) & (px <= F.greatest(e["x0"], e["x1"]))).alias("beside"),
+        ((e["y0"] > py) != (e["y1"] > py)).alias("straddles"), (e["y1"] > e["y0"]).alias("upward")))
+    return let(tested, lambda t: F.exists(t, lambda e: e["beside"] & (e["side"] == 0)) | (
+        F.size(F.filter(t, lambda e: e["straddles"] & ((e["side"] > 0) == e["upward"]))) % 2 == 1))
 
 
 def ring_signed_area(ring: str | Column) -> Column:
