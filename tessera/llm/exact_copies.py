@@ -89,23 +89,26 @@ def find_exact_copies(docs: DataFrame, digest=sha256_of, files_per_batch: int =
 
     # Full texts decide: a row that differs from the first of its digest belongs to a group of its own text.
     salt = F.pmod(F.xxhash64("place"), F.lit(SALTS))
-    found = (stored.select("place", "digest", "row.doc_id", "row.text", salt.alias("salt"))
-             .join(repeated.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))), ["digest", "salt"])
-             .select("place", "digest", "doc_id", normalised(F.col("text")).alias("text"), "first_place",
-                     (1 + F.floor(F.col("n") / ROWS_AT_ONCE)).alias("parts")))
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long")))
+    # Written once, since both sides of the comparison read it: only the rows whose digest came more than once.
+    found = checkpoint(
+        stored.select("place", "digest", "row.doc_id", "row.text", salt.alias("salt"))
+        .join(repeated.withColumn("salt", salts), ["digest", "salt"])
+        .withColumn("parts", 1 + F.floor(F.col("n") / ROWS_AT_ONCE))
+        .select("place", "digest", "doc_id", normalised(F.col("text")).alias("text"), "first_place", "parts",
+                F.pmod(F.xxhash64("place"), F.col("parts")).alias("part")), "repeats")
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     firsts = found.where(F.col("place") == F.col("first_place")).select(
-        F.col("digest").alias("of"), F.col("text").alias("first_text"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("of_part"))
+        "digest", F.col("text").alias("first_text"), every_part)
     hits = checkpoint(
-        found.join(firsts, (F.col("digest") == F.col("of"))
-                   & (F.pmod(F.xxhash64("place", "doc_id"), F.col("parts")) == F.col("of_part")))
-        .select("place", "digest", "doc_id", F.when(F.col("text") == F.col("first_text"), F.lit(""))
+        found.join(firsts, ["digest", "part"])
+        .select("place", "digest", "doc_id", "parts", "part", F.when(F.col("text") == F.col("first_text"), F.lit(""))
                 .otherwise(F.concat(F.lit("="), "text")).alias("own")), "hits")
     groups = hits.groupBy("digest", "own").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")).alias("keep"),
-        F.count("*").alias("group_size"))
-    decided = hits.join(groups, ["digest", "own"]).select(
-        F.col("place").alias("of"), "keep", "group_size")
+        F.count("*").alias("group_size"), F.first("parts").alias("parts"))
+    decided = (hits.join(groups.select("digest", "own", "keep", "group_size", every_part), ["digest", "own", "part"])
+               .select(F.col("place").alias("of"), "keep", "group_size"))
     return (stored.join(decided, F.col("place") == F.col("of"), "left")
             .select("row", F.when(F.col("of").isNull(), F.col("row.doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
                     F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
