@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from tessera.functions.coords import LAT, LON, is_complete
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def complete_records(occurrences: DataFrame, id_col: str = "gbifid",
                      lat: str = LAT, lon: str = LON) -> DataFrame:
@@ -34,8 +32,7 @@ def complete_records(occurrences: DataFrame, id_col: str = "gbifid",
 def join_back(matches: DataFrame, occurrences: DataFrame, *,
               match_lat: str = LAT, match_lon: str = LON,
               occ_lat: str = LAT, occ_lon: str = LON, id_col: str = "gbifid",
-              extra: list[str] | None = None, small_matches: bool | None = None,
-              broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+              extra: list[str] | None = None) -> DataFrame:
     """Left join of ``matches`` to complete records on exact coordinates.
 
     Each match pairs with every record whose latitude and longitude equal
@@ -43,29 +40,18 @@ def join_back(matches: DataFrame, occurrences: DataFrame, *,
     record is kept once with a null id. Output: the match columns, then
     ``id_col`` and any ``extra`` record columns.
 
-    ``small_matches`` says whether the matches may be broadcast; when it is
-    None the matches are counted (cheap when they were checkpointed).
+    Checkpoint the matches first: the size of their files tells the planner
+    whether to broadcast them.
     """
     extra = extra or []
     occ = complete_records(occurrences, id_col, occ_lat, occ_lon).select(
         F.col(occ_lat).alias("_jb_lat"), F.col(occ_lon).alias("_jb_lon"),
         F.col(id_col), *[F.col(c) for c in extra])
-    if small_matches is None:
-        small_matches = matches.count() <= broadcast_rows
-
     cond_cols = (F.col(match_lat) == F.col("_jb_lat")) & (F.col(match_lon) == F.col("_jb_lon"))
-    out_cols = [*matches.columns, id_col, *extra]
-    if small_matches:
-        keys = matches.select(F.col(match_lat).alias("_jb_lat"),
-                              F.col(match_lon).alias("_jb_lon")).distinct()
-        inner = occ.join(F.broadcast(matches), cond_cols, "inner").select(*out_cols)
-        present = occ.join(F.broadcast(keys), ["_jb_lat", "_jb_lon"], "left_semi") \
-            .select("_jb_lat", "_jb_lon").distinct()
-        missing = matches.join(F.broadcast(present), cond_cols, "left_anti")
-    else:
-        inner = matches.join(occ, cond_cols, "inner").select(*out_cols)
-        present = occ.select("_jb_lat", "_jb_lon").distinct()
-        missing = matches.join(present, cond_cols, "left_anti")
+    keys = matches.select(F.col(match_lat).alias("_jb_lat"), F.col(match_lon).alias("_jb_lon"))
+    inner = occ.join(matches, cond_cols, "inner").select(*matches.columns, id_col, *extra)
+    present = occ.join(keys, ["_jb_lat", "_jb_lon"], "left_semi").select("_jb_lat", "_jb_lon").distinct()
+    missing = matches.join(present, cond_cols, "left_anti")
     missing = missing.select(*matches.columns,
                              F.lit(None).cast(occurrences.schema[id_col].dataType).alias(id_col),
                              *[F.lit(None).cast(occurrences.schema[c].dataType).alias(c) for c in extra])

@@ -3,9 +3,9 @@
 Records within 2 km of a country centroid often carry coordinates assigned
 at country level; records near a zoo, herbarium or museum are often captive
 or stored material. The point set is geocoded once against the buffers; the
-matches are checkpointed and measured, and when they are small (the usual
-case: few coordinates lie inside buffers) they are broadcast to the records,
-so the large occurrence table streams through a map-side join without a
+matches are checkpointed, so the planner knows their size in bytes. When they
+are small (the usual case: few coordinates lie inside buffers) it broadcasts
+them to the records, so the large occurrence table streams through a map-side join without a
 shuffle and without skew on shared coordinates.
 """
 
@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.coords import LAT, LON
-from tessera.operators.join_back import (DEFAULT_BROADCAST_ROWS, complete_records, join_back,
-                                         weights_per_coordinate)
+from tessera.functions.coords import LAT, LON, is_complete
+from tessera.operators.join_back import complete_records, join_back, weights_per_coordinate
 from tessera.operators.spatial_join import spatial_join
 from tessera.operators.staging import checkpoint
 from tessera.plans.buffers import centroid_buffer_layer, institution_buffer_layer
@@ -47,67 +46,64 @@ def spatial_join_institution_buffers(spark: SparkSession, tables_dir: str) -> Da
     return m.select(*INSTITUTION_ATTRS, LAT, LON)
 
 
-def _measured(matches: DataFrame) -> tuple[DataFrame, bool]:
-    staged = checkpoint(matches)
-    return staged, staged.count() <= DEFAULT_BROADCAST_ROWS
-
-
-def _records_in(matches: DataFrame, occurrences: DataFrame, small: bool) -> DataFrame:
+def _records_in(matches: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Inner join of matches to complete records on exact coordinates."""
     occ = complete_records(occurrences).select("gbifid", "datasetkey", LAT, LON)
-    m = F.broadcast(matches) if small else matches
-    return occ.join(m, on=[LAT, LON], how="inner")
+    return occ.join(matches, on=[LAT, LON], how="inner")
 
 
 def centroid_join_back_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroid-buffer matches with the ids of the records at each coordinate."""
-    m, small = _measured(spatial_join_centroid_buffers(spark, tables_dir))
+    m = checkpoint(spatial_join_centroid_buffers(spark, tables_dir))
     rows = join_back(m.select("iso2", "iso3", "source", F.col(LAT).alias("lat"), F.col(LON).alias("lon")),
-                     _occ(spark, tables_dir), match_lat="lat", match_lon="lon", small_matches=small)
+                     _occ(spark, tables_dir), match_lat="lat", match_lon="lon")
     return rows.select("iso2", "iso3", "source", "lat", "lon", "gbifid")
 
 
 def institution_join_back_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Institution-buffer matches with the ids of the records at each coordinate."""
-    m, small = _measured(spatial_join_institution_buffers(spark, tables_dir))
+    m = checkpoint(spatial_join_institution_buffers(spark, tables_dir))
     rows = join_back(m.select("ID", "type", "iso3", "source", F.col(LAT).alias("lat"),
                               F.col(LON).alias("lon")),
-                     _occ(spark, tables_dir), match_lat="lat", match_lon="lon", small_matches=small)
+                     _occ(spark, tables_dir), match_lat="lat", match_lon="lon")
     return rows.select("ID", "type", "iso3", "source", "lat", "lon", "gbifid")
 
 
 def centroid_flagged_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records within 2 km of a country centroid: buffer count and sorted iso3 codes."""
-    m, small = _measured(spatial_join_centroid_buffers(spark, tables_dir))
-    rows = _records_in(m, _occ(spark, tables_dir), small)
+    m = checkpoint(spatial_join_centroid_buffers(spark, tables_dir))
+    rows = _records_in(m, _occ(spark, tables_dir))
     return rows.groupBy("gbifid").agg(F.count(F.lit(1)).alias("n_buffers"),
                                       F.array_sort(F.collect_set("iso3")).alias("iso3s"))
 
 
 def institution_flagged_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records within 2 km of an institution: buffer count and sorted types."""
-    m, small = _measured(spatial_join_institution_buffers(spark, tables_dir))
-    rows = _records_in(m, _occ(spark, tables_dir), small)
+    m = checkpoint(spatial_join_institution_buffers(spark, tables_dir))
+    rows = _records_in(m, _occ(spark, tables_dir))
     return rows.groupBy("gbifid").agg(F.count(F.lit(1)).alias("n_buffers"),
                                       F.array_sort(F.collect_set("type")).alias("types"))
 
 
 def flag_rates_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per dataset: records, records with coordinates, and records flagged by each layer."""
-    cm, c_small = _measured(spatial_join_centroid_buffers(spark, tables_dir))
-    im, i_small = _measured(spatial_join_institution_buffers(spark, tables_dir))
-    c_pts = cm.select(LAT, LON).distinct().withColumn("_c", F.lit(True))
-    i_pts = im.select(LAT, LON).distinct().withColumn("_i", F.lit(True))
-    occ = _occ(spark, tables_dir).select("datasetkey", "gbifid", LAT, LON)
-    marked = (occ.join(F.broadcast(c_pts) if c_small else c_pts, on=[LAT, LON], how="left")
-              .join(F.broadcast(i_pts) if i_small else i_pts, on=[LAT, LON], how="left"))
-    complete = F.col(LAT).isNotNull() & ~F.isnan(LAT) & F.col(LON).isNotNull() & ~F.isnan(LON)
-    placed = complete & F.col("gbifid").isNotNull()
-    return marked.groupBy("datasetkey").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(complete).alias("n_with_coordinates"),
-        F.count_if(placed & F.col("_c").isNotNull()).alias("n_centroid"),
-        F.count_if(placed & F.col("_i").isNotNull()).alias("n_institution"))
+    """Per dataset: records, records with coordinates, and records flagged by each layer.
+
+    Only records with coordinates are joined, and summed up per coordinate
+    before, so neither missing nor popular coordinates gather in one task.
+    """
+    centroid = spatial_join_centroid_buffers(spark, tables_dir).select(LAT, LON, F.lit(1).alias("c"), F.lit(0).alias("i"))
+    institution = spatial_join_institution_buffers(spark, tables_dir).select(
+        LAT, LON, F.lit(0).alias("c"), F.lit(1).alias("i"))
+    points = checkpoint(centroid.union(institution).groupBy(LAT, LON).agg(F.max("c").alias("c"), F.max("i").alias("i")))
+    occ = _occ(spark, tables_dir)
+    flagged = (weights_per_coordinate(occ, ["datasetkey"]).join(points, on=[LAT, LON])
+               .groupBy(F.col("datasetkey").alias("of"))
+               .agg(F.sum(F.col("n") * F.col("c")).alias("n_centroid"), F.sum(F.col("n") * F.col("i")).alias("n_institution")))
+    totals = occ.groupBy("datasetkey").agg(F.count(F.lit(1)).alias("n_rows"),
+                                           F.count_if(is_complete()).alias("n_with_coordinates"))
+    return totals.join(flagged, F.col("datasetkey").eqNullSafe(F.col("of")), "left").select(
+        "datasetkey", "n_rows", "n_with_coordinates", F.coalesce("n_centroid", F.lit(0)).alias("n_centroid"),
+        F.coalesce("n_institution", F.lit(0)).alias("n_institution"))
 
 
 def _counts_by(matches: DataFrame, occurrences: DataFrame, keys: list[str]) -> DataFrame:
@@ -169,9 +165,9 @@ def country_mismatch_near_centroids(spark: SparkSession, tables_dir: str) -> Dat
     country is not compared. Columns: gbifid, countrycode and the sorted
     iso2 codes of the centroid buffers it lies in.
     """
-    m, small = _measured(spatial_join_centroid_buffers(spark, tables_dir))
+    m = checkpoint(spatial_join_centroid_buffers(spark, tables_dir))
     occ = complete_records(_occ(spark, tables_dir)).select("gbifid", "countrycode", LAT, LON)
-    rows = occ.join(F.broadcast(m) if small else m, on=[LAT, LON], how="inner")
+    rows = occ.join(m, on=[LAT, LON], how="inner")
     per = rows.groupBy("gbifid", "countrycode").agg(F.array_sort(F.collect_set("iso2")).alias("centroid_iso2s"))
     return per.where(F.col("countrycode").isNotNull()
                      & ~F.array_contains(F.col("centroid_iso2s"), F.col("countrycode")))

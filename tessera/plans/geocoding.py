@@ -3,9 +3,9 @@
 Every job here starts from the occurrence table and a layer built by Spark
 from the vertex table. Jobs that only need counts per cell never join the
 matches back to individual records: they pre-aggregate the records per
-coordinate (and per extra key) first, geocode those rows, and sum. A hot
+coordinate (and per extra key) first, geocode the coordinates, and sum. A hot
 coordinate shared by millions of records is then a single row before the
-first shuffle, and the spatial join runs once per distinct row.
+first shuffle, and the spatial join runs once per distinct coordinate.
 """
 
 from __future__ import annotations
@@ -64,9 +64,15 @@ def join_back_hex(spark: SparkSession, tables_dir: str, res: int = 5) -> DataFra
 
 
 def _cell_totals(spark: SparkSession, tables_dir: str, keys: list[str], res: int = 5) -> DataFrame:
+    """Records per coordinate and keys, once for each cell that covers the coordinate.
+
+    Polygons are tested against distinct coordinates only, however many
+    values of the keys a coordinate has.
+    """
     weights = weights_per_coordinate(_occ(spark, tables_dir), keys)
-    placed = spatial_join(weights, _hex(spark, tables_dir, res).select("id", "geometry"))
-    return placed
+    if not keys:
+        return spatial_join(weights, _hex(spark, tables_dir, res).select("id", "geometry"))
+    return weights.join(spatial_join_hex(spark, tables_dir, res), on=[LAT, LON])
 
 
 def occurrences_per_cell(spark: SparkSession, tables_dir: str, res: int = 5) -> DataFrame:
