@@ -13,11 +13,12 @@ keeping every coordinate ever seen as streaming state. A batch replayed
 after a restart overwrites its own folder, so the output is exactly-once.
 
 ``maintain_cell_counts`` keeps per-cell record counts current. Its state is
-two tables versioned by micro-batch id in the shared folder: the winning
-version of every record the feed has touched, and the counts per cell.
-Each batch reads the previous batch's tables, applies the batch's changes
-(a moved record leaves its old cell and enters its new one, a delete
-leaves, stale and repeated changes do nothing) and writes the next version.
+kept by micro-batch id in the shared folder: the winning version of every
+record the feed has touched, the counts per cell, and the batch that last
+wrote each bucket of record versions. Each batch reads the state before it,
+applies its changes (a moved record leaves its old cell and enters its new
+one, a delete leaves, stale and repeated changes do nothing) and writes the
+counts and the buckets it touched; all other buckets stay where they are.
 A batch replayed after a restart has the same id and rewrites the same
 tables, so the final counts do not depend on restarts.
 
@@ -198,20 +199,28 @@ class CellCountState:
             T.StructField(BUCKET, T.IntegerType()), T.StructField("gbifid", T.LongType()),
             T.StructField("_li", T.TimestampType()), T.StructField("_arr", T.LongType()), T.StructField("_rank", T.IntegerType()),
             T.StructField(LAT, T.DoubleType()), T.StructField(LON, T.DoubleType())])
-        (spark.createDataFrame([], self.version_schema).write.mode("ignore")
-         .partitionBy(BUCKET).parquet(self._path("versions", -1)))
+        spark.createDataFrame([], f"{BUCKET} int, batch long").write.mode("ignore").parquet(self._path("written", -1))
 
     def _path(self, table: str, batch_id: int) -> str:
         return f"{self.state_dir}/{table}/batch={batch_id}"
 
+    def versions(self, buckets: list[int], batch_id: int) -> DataFrame:
+        """Record versions in ``buckets`` after ``batch_id``, each bucket from the batch that last wrote it."""
+        written = self.spark.read.parquet(self._path("written", batch_id)).where(F.col(BUCKET).isin(buckets)).collect()
+        if not written:
+            return self.spark.createDataFrame([], self.version_schema)
+        return (self.spark.read.schema(self.version_schema).option("basePath", f"{self.state_dir}/versions")
+                .parquet(*[f"{self._path('versions', r['batch'])}/{BUCKET}={r[BUCKET]}" for r in written])
+                .select(BUCKET, *VERSION_COLUMNS))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         feed = batch.distinct()
-        prev_versions = spark.read.schema(self.version_schema).parquet(self._path("versions", batch_id - 1))
         prev_counts = spark.read.parquet(self._path("counts", batch_id - 1))
         ids = feed.select(id_bucket(self.n_buckets), "gbifid").distinct()
         buckets = touched_buckets(ids)
-        known = lookup(prev_versions, ids, buckets).drop(BUCKET)
+        stored = self.versions(buckets, batch_id - 1)
+        known = stored.join(ids, [BUCKET, "gbifid"], "left_semi").drop(BUCKET)
         from_snapshot = (lookup(self.snapshot, ids, buckets).drop(BUCKET)
                          .join(known.select("gbifid"), "gbifid", "left_anti"))
         old = known.unionByName(_versions(from_snapshot, F.lit(SNAPSHOT_ARRIVAL), F.lit(0)))
@@ -225,10 +234,13 @@ class CellCountState:
                   .select(self.id_col, (F.coalesce("n_occurrences", F.lit(0))
                                         + F.coalesce("d", F.lit(0))).alias("n_occurrences"))
                   .where(F.col("n_occurrences") != 0))
-        versions = prev_versions.join(ids, [BUCKET, "gbifid"], "left_anti").unionByName(
+        versions = stored.join(ids, [BUCKET, "gbifid"], "left_anti").unionByName(
             new.select(id_bucket(self.n_buckets), *VERSION_COLUMNS))
+        written = (spark.read.parquet(self._path("written", batch_id - 1)).where(~F.col(BUCKET).isin(buckets))
+                   .unionByName(spark.createDataFrame([(b, batch_id) for b in buckets], f"{BUCKET} int, batch long")))
         counts.write.mode("overwrite").parquet(self._path("counts", batch_id))
         write_bucketed(versions, self._path("versions", batch_id))
+        written.coalesce(1).write.mode("overwrite").parquet(self._path("written", batch_id))
 
     def latest_counts(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self._path("counts", batch_id))

@@ -1,6 +1,7 @@
 """Per-batch cell-count state against a brute-force recount of the merged records."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -104,6 +105,17 @@ def test_counts_match_recount_sized_buckets(spark, scratch):
     assert got == want
 
 
+def test_batches_write_only_their_buckets(spark, scratch):
+    state, got, want = _run(spark, scratch, 64)
+    assert got == want
+    for batch_id, rows in enumerate(_feed_batches()):
+        ids = spark.createDataFrame([(row[0],) for row in rows], "gbifid long").select(id_bucket(64))
+        folders = {f for f in os.listdir(f"{scratch}/state/versions/batch={batch_id}") if f.startswith(BUCKET)}
+        assert folders == {f"{BUCKET}={b}" for b in touched_buckets(ids)}
+    changed = {row[0] for rows in _feed_batches() for row in rows}
+    assert sorted(r.gbifid for r in state.versions(list(range(64)), 1).collect()) == sorted(changed)
+
+
 def test_snapshot_lookup_prunes_buckets(spark, scratch, capsys):
     state, _, _ = _run(spark, scratch, 8)
     ids = spark.createDataFrame([(1,), (2,)], "gbifid long").select(id_bucket(8), "gbifid")
