@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import pytest
 
-from tessera.plans import buffers, flags, geocoding
+from tessera.plans import buffers, flags, geocoding, jobs, quality
 
 
 @pytest.fixture(scope="module")
@@ -139,3 +139,35 @@ def test_flag_rates(spark, tables, records, near_centroids, near_institutions):
         for i, counts in enumerate((True, p is not None, named and p in near_centroids, named and p in near_institutions)):
             rates[r.datasetkey][i] += counts
     assert _rows(flags.flag_rates_by_dataset(spark, tables)) == Counter((key, *n) for key, n in rates.items())
+
+
+def test_all_layers_and_sources(spark, tables, records, cells, near_centroids, near_institutions):
+    fine = _rows(geocoding.spatial_join_hex_res6(spark, tables).select("id", "decimallatitude", "decimallongitude"))
+    want = Counter(("hex6", *row) for row in fine.elements())
+    want.update(("hex5", cell, *p) for p, found in cells.items() for cell in found)
+    want.update(("centroid", b.ID, *p) for p, found in near_centroids.items() for b in found)
+    want.update(("institution", b.ID, *p) for p, found in near_institutions.items() for b in found)
+    assert _rows(flags.geocode_all_layers(spark, tables)) == want
+    per_cell = Counter()
+    at = Counter(p for r, p in records if r.gbifid is not None)
+    for cell, *p in fine.elements():
+        per_cell[cell] += at[tuple(p)]
+    assert _rows(geocoding.occurrences_per_cell_res6(spark, tables)) == Counter(per_cell.items())
+    assert _rows(jobs.occurrences_by_source(spark, tables)) == Counter(Counter(
+        b.source for _, p in records for b in near_centroids.get(p, ())).items())
+
+
+def test_geocoder_job(spark, tables, cells, capsys):
+    saved = jobs.geocode_hex_layer_job(spark, tables)
+    matches = Counter((cell, *p) for p, found in cells.items() for cell in found)
+    assert f"matches: {matches.total()}" in capsys.readouterr().out
+    assert _rows(saved.select("id", "latitude", "longitude")) == matches
+
+
+def test_bad_coordinates_are_set_aside(spark, tables, records):
+    def reason(lat, lon):
+        return ("missing" if lat is None or lon is None else "nan" if math.isnan(lat) or math.isnan(lon)
+                else "out_of_range" if abs(lat) > 90 or abs(lon) > 180 else None)
+    bad = Counter((r.gbifid, reason(r.decimallatitude, r.decimallongitude)) for r, _ in records)
+    assert _rows(quality.quarantine_invalid_coordinates(spark, tables).select("gbifid", "reason")) == Counter(
+        {key: n for key, n in bad.items() if key[1]})
