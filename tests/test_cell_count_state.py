@@ -116,6 +116,18 @@ def test_batches_write_only_their_buckets(spark, scratch):
     assert sorted(r.gbifid for r in state.versions(list(range(64)), 1).collect()) == sorted(changed)
 
 
+def test_new_state_object_goes_on_and_replays(spark, scratch):
+    _, _, want = _run(spark, scratch, 8)
+    grown = spark.createDataFrame([(i, T0, 0.5, 0.5) for i in range(500, 600)],
+                                  "gbifid long, lastinterpreted timestamp, decimallatitude double, decimallongitude double")
+    layer = spark.createDataFrame([(i, _square(*xy)) for i, xy in SQUARES.items()],
+                                  f"id long, geometry {POLYGON.simpleString()}")
+    again = CellCountState(spark, f"{scratch}/state", grown, index_polygons(layer),
+                           spark.createDataFrame([], "id long, n_occurrences long"), n_buckets=3)
+    again.apply(spark.createDataFrame(_feed_batches()[1], FEED_SCHEMA), 1)
+    assert {r.id: r.n_occurrences for r in again.latest_counts(1).collect()} == want
+
+
 def test_snapshot_lookup_prunes_buckets(spark, scratch, capsys):
     state, _, _ = _run(spark, scratch, 8)
     ids = spark.createDataFrame([(1,), (2,)], "gbifid long").select(id_bucket(8), "gbifid")
