@@ -1,11 +1,11 @@
 """Packing of tokenized documents into sequences of one length.
 
-A document's ids are cut into full sequences and one shorter rest. The rests
-are packed by their histogram alone: lengths are placed longest first, each
-into the shortest packs that have room, and packs alike are counted, not
-listed. The finished plan says which ranks of each length go to which run of
-sequences, and each piece finds its place by its rank among pieces of its
-length. The plan's size depends on the sequence length, not on the data.
+A document's ids are cut into full sequences and one shorter rest. The order in
+which the documents are stored is kept: it is cut into stretches of some
+thousand pieces, and each stretch is packed alone, so a corpus that mixes its
+sources by weight has the same weights in its sequences. Within a stretch the
+rests are packed by their histogram: lengths are placed longest first, each into
+the shortest packs that have room, and packs alike are counted, not listed.
 """
 
 from __future__ import annotations
@@ -17,14 +17,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from tessera.llm.running_totals import with_running_total
+from tessera.operators.row_ids import assign_row_ids
 from tessera.operators.staging import checkpoint
 from tessera.sources.tables import read_table
 
 CAPACITY = 1024
 END_OF_TEXT = 0
+#: Pieces that are packed together: enough to fill sequences well, few enough to stay near their place in the corpus.
+STRETCH = 4096
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -67,13 +72,22 @@ class ChunkIds(dict):
 _tokenizers: dict[str, ChunkIds] = {}
 
 
+def with_stored_place(docs: DataFrame) -> DataFrame:
+    """doc_id and text with ``file`` and ``row``, where each row is stored; both are null if ``docs`` isn't read from files."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")]
+    try:
+        return docs.select(*columns, F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    except AnalysisException:
+        return docs.select(*columns, F.lit(None).cast("string").alias("file"), F.lit(None).cast("long").alias("row"))
+
+
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole texts and cut them into pieces of ``capacity`` ids and a rest.
 
     ``vocabulary`` is the path of a rank file that every executor can read. An
     id 0 ends each document, so a null or empty text has one id. Returns
-    doc_id, start, length, doc_tokens and ids (packed little-endian unsigned
-    32-bit integers). Rows with a null or repeated doc_id are documents of their own.
+    doc_id, start, length, doc_tokens, ids (packed little-endian unsigned
+    32-bit integers), and the file and row that hold the document. Rows with a null or repeated doc_id are documents of their own.
     """
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
 
@@ -83,18 +97,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) ->
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 rows = []
-                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                for doc_id, text, *place in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "file", "row"))):
                     ids = tokenizer.of_text(text or "") + end
                     n = len(ids) // 4
-                    rows += [(doc_id, s, min(capacity, n - s), n, ids[4 * s:4 * (s + capacity)])
+                    rows += [(doc_id, s, min(capacity, n - s), n, ids[4 * s:4 * (s + capacity)], *place)
                              for s in range(0, n, capacity)]
                 columns = list(zip(*rows))
-                kinds = [pa.int64()] * 4 + [pa.binary()]
+                kinds = [pa.int64()] * 4 + [pa.binary(), pa.string(), pa.int64()]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                      names=["doc_id", "start", "length", "doc_tokens", "ids"])
+                                      names=["doc_id", "start", "length", "doc_tokens", "ids", "file", "row"])
 
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-            .mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary"))
+    return with_stored_place(docs).mapInArrow(
+        cut, "doc_id long, start long, length long, doc_tokens long, ids binary, file string, row long")
 
 
 def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -127,23 +141,50 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give each piece its sequence_id and its offset there; all other columns stay.
-
-    ``pieces`` needs doc_id, start and length (1 to ``capacity``) and is read
-    more than once, so pass a stored table. No two pieces overlap, and a
+def _pack_stretch(capacity: int, names: list[str], table: pa.Table) -> pa.Table:
+    """Pack one stretch; its sequences are numbered from 0 by their earliest pieces."""
+    table = table.sort_by("_place")
+    lengths = table["length"].to_numpy()
+    by_length = np.argsort(lengths, kind="stable")
+    values, first_of, counts = np.unique(lengths[by_length], return_index=True, return_counts=True)
+    begin = dict(zip(values.tolist(), first_of.tolist()))
+    sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    for length, first, count, opened, at in plan_packs(dict(zip(values.tolist(), counts.tolist())), capacity):
+        own = by_length[begin[length] + first:begin[length] + first + count]
+        sequence[own] = opened + np.arange(count)
+        offset[own] = at
+    _, earliest, which = np.unique(sequence, return_index=True, return_inverse=True)
+    number = np.empty(len(earliest), np.int64)
+    number[np.argsort(earliest)] = np.arange(len(earliest))
+    return (table.select([*names, "_stretch"]).append_column("_sequence", pa.array(number[which]))
+            .append_column("offset", pa.array(offset)))
+
+
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, stretch: int = STRETCH) -> DataFrame:
+    """Give each piece its sequence_id and its offset there; all other columns but file and row stay.
+
+    ``pieces`` needs doc_id, start, length (1 to ``capacity``), file and row.
+    Each ``stretch`` pieces that follow each other in the stored files share
+    their sequences, and sequences are numbered in that order; pieces that
+    come from no file are ordered by doc_id. No two pieces overlap, and a
     sequence has no gap before its last id. An empty table gives an empty result.
     """
-    spark = pieces.sparkSession
-    histogram = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    plan = spark.createDataFrame(plan_packs(histogram, capacity),
-                                 "_length long, _first long, _count long, _sequence long, offset long")
-    ranked = with_running_total(pieces, "length", ["doc_id", "start"], F.lit(1).cast("long"), "_rank")
-    # The plan is bounded by the sequence length: at most one run for each length and room.
-    return (ranked.join(F.broadcast(plan), (F.col("length") == F.col("_length")) & (F.col("_rank") >= F.col("_first"))
-                        & (F.col("_rank") < F.col("_first") + F.col("_count")))
-            .withColumn("sequence_id", F.col("_sequence") + F.col("_rank") - F.col("_first"))
-            .drop("_rank", "_length", "_first", "_count", "_sequence"))
+    # Writers number their files; a longer name has a higher number.
+    placed = assign_row_ids(pieces, [F.length("file"), "file", "row", "doc_id", "start"], "_place").drop("file", "row")
+    names = [c for c in placed.columns if c != "_place"]
+    fields = [*placed.select(names).schema.fields, *(T.StructField(c, T.LongType()) for c in ("_stretch", "_sequence", "offset"))]
+
+    def pack(table: pa.Table) -> pa.Table:
+        return _pack_stretch(capacity, names, table)
+
+    packed = checkpoint(placed.withColumn("_stretch", F.floor((F.col("_place") - 1) / stretch)).groupBy("_stretch")
+                        .applyInArrow(pack, T.StructType(fields)), "packed_stretches")
+    counts = packed.groupBy("_stretch").agg((F.max("_sequence") + 1).alias("_n"))
+    # One row for each stretch: the running total is a small table.
+    before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select("_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return (packed.join(F.broadcast(starts), "_stretch")
+            .withColumn("sequence_id", F.col("_first") + F.col("_sequence")).drop("_stretch", "_first", "_sequence"))
 
 
 def packed_sequences(packed: DataFrame, capacity: int = CAPACITY, padding: int = END_OF_TEXT) -> DataFrame:
@@ -159,18 +200,16 @@ def packed_sequences(packed: DataFrame, capacity: int = CAPACITY, padding: int =
     return parts.select("sequence_id", "n_tokens", F.concat(joined, fill).alias("tokens"))
 
 
-def _packed_with_checksums(docs: DataFrame, vocabulary: str, capacity: int) -> DataFrame:
-    pieces = token_pieces(docs, vocabulary, capacity)
-    return pack_pieces(checkpoint(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces"), capacity)
-
-
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = CAPACITY,
+                   stretch: int = STRETCH) -> DataFrame:
     """The packing plan of ``docs``: where each piece lies, with a checksum of its ids.
 
+    Sequences follow the order in which ``docs`` is stored, stretch by stretch.
     ``vocabulary`` defaults to the public byte-level vocabulary in the folder TOKENIZER_DIR names.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return _packed_with_checksums(docs, path, capacity).select(
+    pieces = token_pieces(docs, path, capacity).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checkpoint(pieces, "pieces"), capacity, stretch).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import (exact_copies, languages, mixing, packing, pseudo_likelihood, quality, secret_scan, similar_sets,
                          toxicity, vector_search)
+from tessera.operators.staging import checkpoint
 
 SCHEMA = "doc_id long, text string, lang string, source string, slot_note string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "so") for b in ("n", "la", "ver", "dit", "x", "mon")]
@@ -164,6 +165,24 @@ def test_mixing_stays_within_a_block(docs, rows):
     assert all(len({r.source for r in placed if r.slot == s}) == 1 for s in {r.slot for r in placed})
 
 
+def test_sequences_keep_the_mixed_order(spark):
+    """The small source has a third of the bytes until it runs out, though only a fifth of all."""
+    rng = random.Random(9)
+    rows = [(i, " ".join(rng.choices(WORDS, k=rng.randrange(100, 700))), "small" if i % 5 == 0 else "large") for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = checkpoint(mixing.schedule_sources(docs, block_bytes=8192, period=16).orderBy("slot", "place", "doc_id"))
+    source = {r[0]: r[2] for r in rows}
+    packed = packing.pack_documents(mixed, stretch=256).collect()
+    last = max(r.sequence_id for r in packed) + 1
+    assert {r.sequence_id for r in packed} == set(range(last))
+    for part in range(5):  # each a tenth of the sequences
+        tokens = Counter()
+        for r in packed:
+            if part <= 10 * r.sequence_id / last < part + 1:
+                tokens[source[r.doc_id]] += r.length
+        assert tokens["small"] / tokens.total() == pytest.approx(1 / 3, abs=0.06)
+
+
 def _labelled(spark, good, bad, column, n=400):
     rng = random.Random(3)
     rows = [(i, (bad if i % 4 == 0 else good)(rng)) for i in range(n)]
