@@ -303,10 +303,10 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_similar_sets(read_table(spark, tables_dir, "documents"))
 
 
-def keep_one_of_similar(docs: DataFrame) -> DataFrame:
+def keep_one_of_similar(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` without those whose group has a document with a smaller id.
 
     Rows without doc_id stay.
     """
-    dropped = link_similar_sets(docs).where("component_id < doc_id").select("doc_id").distinct()
+    dropped = link_similar_sets(docs, words, percent).where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

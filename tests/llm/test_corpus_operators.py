@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (exact_copies, languages, mixing, packing, pseudo_likelihood, quality, secret_scan, similar_sets,
                          toxicity, vector_search)
 from tessera.operators.staging import checkpoint
@@ -183,6 +184,14 @@ def test_sequences_keep_the_mixed_order(spark):
         assert tokens["small"] / tokens.total() == pytest.approx(1 / 3, abs=0.06)
 
 
+def test_near_copies_of_the_corpus(spark):
+    """Six words in a row replaced among a hundred leave 81% of the five-word sequences, and 83% of the four-word ones."""
+    words = [f"w{i}" for i in range(100)]
+    changed = words[:40] + [f"new{i}" for i in range(6)] + words[46:]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "ban kola")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def _labelled(spark, good, bad, column, n=400):
     rng = random.Random(3)
     rows = [(i, (bad if i % 4 == 0 else good)(rng)) for i in range(n)]
