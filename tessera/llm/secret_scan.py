@@ -4,7 +4,7 @@ Patterns find assignments, access key ids and long hexadecimal values. Runs
 of base64 or hexadecimal characters are also decoded, and reported only if
 their structure holds: a signed token whose header is JSON that names an
 algorithm, a private key whose nested lengths add up, or an encoded text that
-itself contains an assignment or access key id.
+itself contains an assignment, access key id or private key.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: Access key ids, hexadecimal values and encoded keys all lie in such runs.
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+#: Line breaks of a key may be escaped, as in JSON.
+ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt])+)-----END \1-----")
+BREAK = re.compile(r"\s+|\\+[nrt]")
 SHORTEST_ENCODED = 24
 OPENSSH = b"openssh-key-v1\0"
 
@@ -99,11 +101,18 @@ def is_signed_token(value: str) -> bool:
     return False
 
 
+def armoured_keys(text: str) -> list[tuple[int, int]]:
+    """Start and end of each private key between its BEGIN and END lines."""
+    return [m.span() for m in ARMOURED.finditer(text) if any(map(is_private_key, decoded(BREAK.sub("", m[2]))))]
+
+
 def _holds_secret(data: bytes) -> bool:
-    if not data.isascii():
+    try:
+        text = data.decode()
+    except UnicodeDecodeError:
         return False
-    text = data.decode("ascii")
-    return text.isprintable() and (bool(ACCESS.search(text)) or any(len(m[2]) >= 6 for m in ASSIGN.finditer(text)))
+    return "".join(text.split()).isprintable() and (
+        bool(ACCESS.search(text)) or any(len(m[2]) >= 6 for m in ASSIGN.finditer(text)) or bool(armoured_keys(text)))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
@@ -124,8 +133,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
                     more.append((start, kind, end))
                     break
     more += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
-    more += [(m.start(), 4, m.end()) for m in ARMOURED.finditer(text)
-             if any(map(is_private_key, decoded("".join(m[2].split()))))]
+    more += [(start, 4, end) for start, end in armoured_keys(text)]
     return sorted(base), sorted(more)
 
 

@@ -143,6 +143,20 @@ def test_secrets():
     assert secret_scan.find_secrets("a" * 5000 + " eyJhbGciOiJ4.a.b") == ([(0, 2, 5000)], [])
 
 
+def test_secrets_with_line_breaks():
+    """Keys and passwords here are made up and open nothing."""
+    der = bytes([0x30, 46, 2, 1, 0, 0x30, 5, 6, 3, 43, 101, 112, 4, 34, 4, 32]) + bytes(range(32))
+    body = base64.b64encode(der).decode()
+    key = "\n".join(["-----BEGIN PRIVATE KEY-----", body[:40], body[40:], "-----END PRIVATE KEY-----", ""])
+    for secret in ("password=hunter2222\n", "# café\r\nHOST=example\r\n\tapi_key=abcdef123\r\n", key):
+        for value in (base64.b64encode(secret.encode()).decode(), secret.encode().hex()):
+            assert (2, 5, 2 + len(value)) in secret_scan.find_secrets(f"x {value} y")[1]
+    harmless = base64.b64encode(b"nothing to see here\nand nothing there\n").decode()
+    assert secret_scan.find_secrets(harmless)[1] == []
+    for text in (json.dumps({"k": key}), json.dumps(json.dumps({"k": key})), key):
+        assert [text[s:e][-25:] for s, k, e in secret_scan.find_secrets(text)[1] if k == 4] == ["-----END PRIVATE KEY-----"]
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     table = [(i, rng.integers(-3, 4, 6).tolist()) for i in range(300)] + [(300, None), (301, [1, None, 2, 0, 0, 0]), (302, [1, 2])]
