@@ -123,14 +123,8 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"], lists], names=["doc_id", "statistics"])
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
-    """Score each whole text of ``docs`` (doc_id, text) by what ``labels`` (doc_id, quality) calls good.
-
-    Labels of the held-out fold are never learned from, and at most ``sample``
-    others are. Returns one row per row: doc_id, held_out, score (0 to 1) and
-    predicted (1 from a score of 0.7). Null and empty texts get the score of a
-    text without words. Without labels every score is 0.5.
-    """
+def _scored(docs: DataFrame, labels: DataFrame, sample: int) -> tuple[DataFrame, bool]:
+    """The result of ``score_quality``, and whether the labels tell good documents from poor ones."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = checkpoint(texts.mapInArrow(_statistics, "doc_id long, statistics array<double>"), "statistics")
     known = training_sample(rows, labels, "quality", FOLDS, HELD_OUT, sample).toPandas()
@@ -141,9 +135,21 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> D
             x = batch["statistics"].flatten().to_numpy().reshape(batch.num_rows, -1)
             yield pa.record_batch([batch["doc_id"], pa.array(model.scores(x))], names=["doc_id", "score"])
 
-    return rows.mapInArrow(score, "doc_id long, score double").select(
+    scores = rows.mapInArrow(score, "doc_id long, score double").select(
         "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
+    return scores, known["label"].nunique() == 2
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Score each whole text of ``docs`` (doc_id, text) by what ``labels`` (doc_id, quality) calls good.
+
+    Labels of the held-out fold are never learned from, and at most ``sample``
+    others are. Returns one row per row: doc_id, held_out, score (0 to 1) and
+    predicted (1 from a score of 0.7). Null and empty texts get the score of a
+    text without words. Without labels every score is 0.5.
+    """
+    return _scored(docs, labels, sample)[0]
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,6 +158,12 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_poor_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that aren't predicted to be poor; rows without doc_id stay."""
-    poor = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
+    """The rows of ``docs`` that aren't predicted to be poor; rows without doc_id stay.
+
+    All rows stay where the labels don't have both good and poor documents to learn from.
+    """
+    scores, learned = _scored(docs, labels, SAMPLE)
+    if not learned:
+        return docs
+    poor = scores.where("predicted = 0").select("doc_id").distinct()
     return docs.join(poor, "doc_id", "left_anti").select(docs.columns)

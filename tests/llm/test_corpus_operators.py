@@ -228,6 +228,12 @@ def test_quality(spark):
     assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 4 == 2) for r in result.collect())
 
 
+@pytest.mark.parametrize("known", [[], [(1, None), (2, None)], [(5000, 1), (5001, 0)]])
+def test_all_stay_without_usable_labels(docs, rows, spark, known):
+    labels = spark.createDataFrame(known, "doc_id long, quality int")
+    assert quality.drop_poor_documents(docs, labels).count() == len(rows)
+
+
 def test_toxicity_with_gaps(spark):
     """The insult is an invented word."""
     plain = lambda rng: " ".join(rng.choice(WORDS) for _ in range(40))
