@@ -2,7 +2,8 @@
 
 Words are compared with landmark words by how many letter triples they share
 in order, where gaps are allowed and cost weight (a subsequence string
-kernel). The landmarks are the words that tell toxic labelled texts from
+kernel). In a word that begins and ends like the landmark, further letters count
+only as gaps, so an insult with letters put in stays close. The landmarks are the words that tell toxic labelled texts from
 others. A text is described by its closest word to each landmark, so one
 insult counts however long the text is. The landmarks' own kernel matrix turns
 these values into features (Nyström's method) for a linear support vector machine.
@@ -10,6 +11,8 @@ these values into features (Nyström's method) for a linear support vector machi
 
 from __future__ import annotations
 
+import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -30,12 +33,12 @@ LANDMARKS = 160
 #: Log-likelihood ratio from which a word's link to toxic texts isn't put down to chance.
 LEAST_RATIO = 12.0
 FEW = 12
-ORDER, DECAY = 3, 0.6
-#: Power of the normalised kernel, which is a kernel too: near matches stay close, chance ones vanish.
-SHARPNESS = 3
+ORDER, DECAY = 3, 0.9
+#: Power of the closeness: near matches stay close, chance ones vanish.
+SHARPNESS = 5
 #: Longer runs of letters are compared in overlapping windows of this many bytes.
 WINDOW = 32
-#: Share of a landmark's letter pairs that a word must have, with at most one letter between, to be compared at all.
+#: Share of a landmark's letter pairs that a word must have, with at most two letters between, to be compared at all.
 PAIRS_SHARED = 0.75
 _PAIRS_AT_ONCE = 4_000
 
@@ -80,7 +83,7 @@ def padded(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: int)
     return np.where(at < ends[:, None], data[np.minimum(at, max(len(data) - 1, 0))].astype(np.int16), np.int16(filler))
 
 
-def subsequence_kernel(s: np.ndarray, t: np.ndarray, order: int = ORDER, decay: float = DECAY) -> np.ndarray:
+def subsequence_kernel(s: np.ndarray, t: np.ndarray, order: int = ORDER, decay: float = 0.6) -> np.ndarray:
     """The kernel of each row of ``s`` with the same row of ``t``: common subsequences, weighted by the room they take."""
     m = t.shape[1]
     steps = np.arange(m)
@@ -121,10 +124,13 @@ class Landmarks:
         starts = np.concatenate(([0], ends[:-1])).astype(np.int64) if words else ends
         self.rows = padded(data, starts, ends, -2) if words else np.empty((0, 1), np.int16)
         self.bits = _pair_bits(data, starts, ends, (1,))
-        self.own = subsequence_kernel(np.where(self.rows == -2, -1, self.rows), self.rows)
+        self.own = subsequence_kernel(np.where(self.rows == -2, -1, self.rows), self.rows, decay=DECAY)
 
     def closeness(self, words: np.ndarray, which: np.ndarray, landmark: np.ndarray) -> np.ndarray:
-        """Sharpened normalised kernel of rows of ``words`` with landmarks."""
+        """Sharpened kernel of rows of ``words`` with landmarks, 1 for the landmark itself.
+
+        It is normalised by both words, or by the landmark alone where both ends agree.
+        """
         out = np.zeros(len(which))
         lengths, widths = (words >= 0).sum(axis=1), (self.rows >= 0).sum(axis=1)
         selves = np.zeros(len(words))
@@ -132,15 +138,41 @@ class Landmarks:
         for at in range(0, len(words), _PAIRS_AT_ONCE):
             w = by_length[at:at + _PAIRS_AT_ONCE]
             own = words[w, :max(lengths[w].max(), 1)]
-            selves[w] = subsequence_kernel(own, np.where(own == -1, -2, own))
+            selves[w] = subsequence_kernel(own, np.where(own == -1, -2, own), decay=DECAY)
         order = np.lexsort((widths[landmark], lengths[which]))
         for at in range(0, len(which), _PAIRS_AT_ONCE):
             part = order[at:at + _PAIRS_AT_ONCE]
             w, k = which[part], landmark[part]
-            shared = subsequence_kernel(words[w, :max(lengths[w].max(), 1)], self.rows[k, :widths[k].max()])
-            out[part] = shared / np.maximum(np.sqrt(selves[w] * self.own[k]), 1e-12)
+            shared = subsequence_kernel(words[w, :max(lengths[w].max(), 1)], self.rows[k, :widths[k].max()], decay=DECAY)
+            ends = (words[w, 0] == self.rows[k, 0]) & (words[w, lengths[w] - 1] == self.rows[k, widths[k] - 1])
+            out[part] = shared / np.maximum(np.where(ends, self.own[k], np.sqrt(selves[w] * self.own[k])), 1e-12)
         return np.clip(out, 0, 1) ** SHARPNESS
 
+    def kernel(self) -> np.ndarray:
+        """The landmarks' normalised kernel with each other, sharpened like the closeness."""
+        n = len(self.words)
+        a, b = np.repeat(np.arange(n), n), np.tile(np.arange(n), n)
+        shared = np.concatenate([np.empty(0), *(
+            subsequence_kernel(np.where(self.rows[a[at:at + _PAIRS_AT_ONCE]] == -2, -1, self.rows[a[at:at + _PAIRS_AT_ONCE]]),
+                               self.rows[b[at:at + _PAIRS_AT_ONCE]], decay=DECAY) for at in range(0, n * n, _PAIRS_AT_ONCE))])
+        return (shared / np.maximum(np.sqrt(self.own[a] * self.own[b]), 1e-12)).reshape(n, n) ** SHARPNESS
+
+    def with_letters_put_in(self, text: str) -> str:
+        """``text`` with one or two letters put into each landmark word, at places that depend on the text."""
+        known, seed = set(self.words), zlib.crc32(text.encode())
+
+        def change(found: re.Match) -> str:
+            word = found[0]
+            if word.lower().encode() not in known:
+                return word
+            for k in range(1 + seed % 2):
+                draw = zlib.crc32(word.encode(), seed + found.start() + k)
+                at = 1 + draw % (len(word) - 1)
+                word = word[:at] + chr(97 + draw // 64 % 26) + word[at:]
+            return word
+
+        return re.sub(r"[^\W\d_]+", change, text)
+
     def describe(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each document of a block its closest word to each landmark."""
         result = np.zeros((len(offsets) - 1, len(self.words)), dtype=np.float32)
@@ -150,7 +182,7 @@ class Landmarks:
         if not len(starts) or not self.words:
             return result
         _, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        bits = _pair_bits(data, starts[first], ends[first], (1, 2))
+        bits = _pair_bits(data, starts[first], ends[first], (1, 2, 3))
         pairs = [np.flatnonzero(np.bitwise_count(bits & b) >= PAIRS_SHARED * np.bitwise_count(b)) for b in self.bits]
         landmark = np.repeat(np.arange(len(pairs)), [len(p) for p in pairs])
         hit, which = np.unique(np.concatenate(pairs), return_inverse=True)
@@ -263,11 +295,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
 
     rows = checkpoint(texts.mapInArrow(describe, "doc_id long, close array<float>"), "closeness")
     fitted = training_sample(rows, labels, "toxic", FOLDS, HELD_OUT, sample).toPandas()
+
+    def describe_changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return describe(pa.record_batch({"doc_id": b["doc_id"], "text": pa.array(
+            [landmarks.with_letters_put_in(t or "") for t in b["text"].to_pylist()], pa.string())}) for b in batches)
+
+    # Toxic texts are learned from as they are and with letters put into their insults.
+    changed = (texts.join(F.broadcast(known.where("label = 1").select("doc_id")), "doc_id").select("doc_id", "text")
+               .mapInArrow(describe_changed, "doc_id long, close array<float>").toPandas())
     n = len(landmarks.words)
-    kernel = landmarks.closeness(np.where(landmarks.rows == -2, -1, landmarks.rows), np.repeat(np.arange(n), n),
-                                 np.tile(np.arange(n), n)).reshape(n, n)
-    close = np.stack(fitted["close"]).astype(np.float64) if len(fitted) else np.empty((0, n))
-    machine = fit_machine(close, fitted["label"].to_numpy(), kernel)
+    both = [*fitted["close"], *changed["close"]]
+    close = np.stack(both).astype(np.float64) if both else np.empty((0, n))
+    machine = fit_machine(close, np.concatenate([fitted["label"].to_numpy(np.int64), np.ones(len(changed), np.int64)]), landmarks.kernel())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -246,6 +246,16 @@ def test_toxicity_with_gaps(spark):
     assert min(scores[1000], scores[1001]) >= 0.5 and scores[1002] > scores[1003]
 
 
+def test_toxicity_with_letters_put_in(spark):
+    """The insults are invented words, some with letters put in for the test."""
+    plain = lambda rng: " ".join(rng.choice(WORDS) for _ in range(40))
+    docs, labels, _ = _labelled(spark, plain, lambda rng: f"{plain(rng)} {rng.choice(['grufnak', 'plozed'])} {plain(rng)}", "toxic")
+    words = ["grufxnak", "gruefnaok", "grxxufnak", "ploxzed", "pleozaed", "ploqqzed"]
+    odd = spark.createDataFrame([(1000 + i, f"ban kola {w} miver") for i, w in enumerate([*words, "kola", "tuver"])], "doc_id long, text string")
+    got = {r.doc_id - 1000: r.predicted for r in toxicity.score_toxicity(docs.union(odd), labels).where("doc_id >= 1000").collect()}
+    assert [got[i] for i in range(len(got))] == [1] * len(words) + [0, 0]
+
+
 def test_subsequence_kernel_equals_definition():
     from itertools import combinations
 
