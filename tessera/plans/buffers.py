@@ -13,23 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.coords import is_complete
-from tessera.functions.dateline import wrap_dateline
+from tessera.functions.dateline import enclosed_pole, wrap_dateline
 from tessera.functions.geodesy import with_destination
-from tessera.functions.geometry import set_crs
+from tessera.functions.geometry import close_ring, set_crs
 from tessera.functions.names import clean_column_names
 from tessera.operators.relational import explode_polygons, filter_min, union_all
 from tessera.operators.row_ids import assign_row_ids
 from tessera.plans.centroids import centroid_catalog
-from tessera.sources.tables import INSTITUTIONS, read_table
+from tessera.sources.tables import INSTITUTIONS, POLAR_STATIONS, POLAR_ZONES, read_table
 
 BUFFER_RADIUS_M = 2000.0
 BUFFER_SIDES = 20
 MIN_LAND_AREA_KM2 = 10_000.0
 
 
-def buffer_polygons(df: DataFrame, lon: str, lat: str, attrs: list[str],
-                    radius_m: float = BUFFER_RADIUS_M, sides: int = BUFFER_SIDES) -> DataFrame:
-    """One row per buffer polygon (cut at ±180): the attributes and ``geometry``.
+def buffer_rings(df: DataFrame, lon: str, lat: str, attrs: list[str],
+                 radius_m: float = BUFFER_RADIUS_M, sides: int = BUFFER_SIDES) -> DataFrame:
+    """One row per buffer: the attributes and its closed ``ring``, not yet cut at ±180.
 
     Vertices are computed one row each in generated code, then gathered back
     into rings by a per-buffer key (a bounded group of ``sides`` rows).
@@ -46,10 +46,14 @@ def buffer_polygons(df: DataFrame, lon: str, lat: str, attrs: list[str],
         *[F.first(a, ignorenulls=False).alias(a) for a in attrs],
         F.array_sort(F.collect_list(F.struct("_k", "_x", "_y"))).alias("_v"))
     ring = F.transform("_v", lambda p: F.struct(p["_x"].alias("x"), p["_y"].alias("y")))
-    closed = rings.select(*attrs, F.concat(ring, F.array(F.get(ring, 0))).alias("_ring"))
-    parts = explode_polygons(closed.withColumn("_parts", wrap_dateline(F.array("_ring"))).drop("_ring"),
-                             "_parts")
-    return set_crs(parts)
+    return rings.select(*attrs, F.concat(ring, F.array(F.get(ring, 0))).alias("ring"))
+
+
+def buffer_polygons(df: DataFrame, lon: str, lat: str, attrs: list[str],
+                    radius_m: float = BUFFER_RADIUS_M, sides: int = BUFFER_SIDES) -> DataFrame:
+    """One row per buffer polygon (cut at ±180): the attributes and ``geometry``."""
+    rings = buffer_rings(df, lon, lat, attrs, radius_m, sides)
+    return set_crs(explode_polygons(rings.withColumn("_parts", wrap_dateline(F.array("ring"))).drop("ring"), "_parts"))
 
 
 def centroid_buffer_layer_from(catalog: DataFrame, min_area_km2: float = MIN_LAND_AREA_KM2,
@@ -80,6 +84,29 @@ def institution_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     return institution_buffer_layer_from(read_table(spark, tables_dir, INSTITUTIONS))
 
 
+def pole_buffer_layer_from(zones: DataFrame, stations: DataFrame, radius_m: float = BUFFER_RADIUS_M) -> DataFrame:
+    """Polar survey zones and buffers around stations as simple polygons: kind, ID, pole and geometry.
+
+    ``zones`` has a row for each vertex (zone_id, seq, lon, lat), ``stations`` one for each
+    station (station_id, lon, lat). A ring that runs once around the globe encloses the pole
+    named by ``pole`` and reaches up to it. There is a row for each connected part.
+    """
+    vertices = F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", F.col("lon").alias("x"), F.col("lat").alias("y")))))
+    rings = zones.groupBy(F.col("zone_id").cast("long").alias("ID")).agg(vertices.alias("vertices")).select(
+        F.lit("zone").alias("kind"), "ID", close_ring(F.transform(
+            "vertices", lambda p: F.struct(p["x"].alias("x"), p["y"].alias("y")))).alias("ring"))
+    located = stations.where(is_complete("lat", "lon")).select(
+        F.lit("station").alias("kind"), F.col("station_id").cast("long").alias("ID"), "lon", "lat")
+    areas = union_all(rings, buffer_rings(located, "lon", "lat", ["kind", "ID"], radius_m))
+    return set_crs(areas.select("kind", "ID", enclosed_pole(F.col("ring")).alias("pole"),
+                                F.explode(wrap_dateline(F.array("ring"))).alias("geometry")))
+
+
+def pole_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The layer that polar records are geocoded with."""
+    return pole_buffer_layer_from(read_table(spark, tables_dir, POLAR_ZONES), read_table(spark, tables_dir, POLAR_STATIONS))
+
+
 def combined_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroid and institution buffers in one layer, tagged by origin."""
     cols = ["layer", "ID", "iso2", "iso3", "type", "source", "geometry"]

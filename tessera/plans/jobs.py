@@ -25,7 +25,7 @@ from tessera.functions.geometry import point_wkt, polygon_wkt, set_crs
 from tessera.operators.join_back import join_back
 from tessera.operators.spatial_join import spatial_join
 from tessera.operators.staging import checkpoint
-from tessera.plans.buffers import centroid_buffer_layer, institution_buffer_layer
+from tessera.plans.buffers import centroid_buffer_layer, institution_buffer_layer, pole_buffer_layer
 from tessera.plans.geocoding import distinct_coordinates_of, spatial_join_hex
 from tessera.plans.grid import hex_grid_layer
 from tessera.session import build_session, fresh_dir
@@ -116,6 +116,11 @@ def saved_institution_buffer_layer(spark: SparkSession, tables_dir: str) -> Data
     return saved(institution_buffer_layer(spark, tables_dir), "institution_buffer_layer")
 
 
+def saved_pole_buffer_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polar survey zones and buffers around stations, saved for the geocoder."""
+    return saved(pole_buffer_layer(spark, tables_dir), "pole_buffer_layer")
+
+
 def geocode_hex_layer_job(spark: SparkSession, tables_dir: str, res: int = 5) -> DataFrame:
     """The geocoder run on the saved res-5 hexagon layer (attribute ``id``)."""
     layer_path = save_layer(hex_grid_layer(spark, tables_dir, res), f"hex{res}_layer")

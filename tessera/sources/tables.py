@@ -18,6 +18,8 @@ COUNTRY_REFERENCE = "country_reference"
 COUNTRIES = "countries"
 LAND_AREA = "land_area"
 INSTITUTIONS = "institutions"
+POLAR_ZONES = "polar_zones"
+POLAR_STATIONS = "polar_stations"
 
 
 def table_path(tables_dir: str, name: str) -> str:
