@@ -1,6 +1,7 @@
 """Containment rules of the spatial join on hand-built polygons and points."""
 
 import math
+import random
 from fractions import Fraction
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tessera.functions.geometry import POLYGON
-from tessera.operators.spatial_join import spatial_join
+from tessera.operators.spatial_join import index_polygons, spatial_join
 
 SQUARE_WITH_HOLE = [[(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)],
                     [(4, 4), (6, 4), (6, 6), (4, 6), (4, 4)]]
@@ -137,3 +138,27 @@ def test_shuffled_path_equals_broadcast_path(spark, data_dir):
     plan = big._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, big.collect()))
+
+
+def test_detailed_outline_costs_a_point_only_nearby_edges(spark):
+    # A wavy outline of 100,000 vertices around (10, 20), and points of which some lie on it.
+    n = 100_000
+    outline = []
+    for k in range(n):
+        angle, radius = 2 * math.pi * k / n, 8 + math.sin(40 * 2 * math.pi * k / n) + 0.001 * (k % 3)
+        outline.append((10 + radius * math.cos(angle), 20 + radius * math.sin(angle)))
+    outline.append(outline[0])
+    layer = spark.createDataFrame([(1, [outline])], f"id int, geometry {POLYGON.simpleString()}")
+    pick = random.Random(4)
+    points = [(pick.uniform(0, 20), pick.uniform(10, 30)) for _ in range(300)] + outline[::5000]
+    index = index_polygons(layer)
+    sizes = index.cells.selectExpr("max(size(_sj_edges))", "sum(size(_sj_edges))").first()
+    assert sizes[0] < 2_000 and sizes[1] < 6 * n
+    found = spatial_join(spark.createDataFrame(points, "decimallongitude double, decimallatitude double"), index).collect()
+
+    def inside(x, y):
+        return (x, y) in on_outline or sum((b > y) != (d > y) and x < a + (y - b) * (c - a) / (d - b)
+                                           for (a, b), (c, d) in zip(outline, outline[1:])) % 2 == 1
+    on_outline = set(outline)
+    assert sorted((r.decimallongitude, r.decimallatitude) for r in found) == sorted(p for p in points if inside(*p))
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
