@@ -8,6 +8,9 @@ duplicates.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,8 +66,9 @@ def lookup_left(left: DataFrame, right: DataFrame, on: list[str] | None = None)
 
 
 def lookup_complete(left: DataFrame, right: DataFrame, on: list[str] | None = None) -> DataFrame:
-    """Join on the shared (or given) columns, then drop rows with any missing value."""
-    return drop_missing(left.join(right, _shared(left, right, on), "inner"))
+    """Join on the shared (or given) columns, then drop rows with a null in any column; NaN is a value."""
+    joined = left.join(right, _shared(left, right, on), "inner")
+    return joined.where(reduce(and_, [F.col(f"`{c}`").isNotNull() for c in joined.columns]))
 
 
 def attach_attributes(geometries: DataFrame, attributes: DataFrame, key: str = "ID") -> DataFrame:

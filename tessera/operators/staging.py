@@ -47,6 +47,23 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
+    """Write ``df`` to ``path`` unless a table is there already.
+
+    The table gets its name when it is complete. So a job that was stopped while it
+    wrote starts over, and never takes an unfinished table for a whole one.
+    """
+    spark = df.sparkSession
+    jvm, new = spark.sparkContext._jvm, f"{path}.new-{uuid.uuid4().hex[:12]}"
+    target, written = jvm.org.apache.hadoop.fs.Path(path), jvm.org.apache.hadoop.fs.Path(new)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(target):
+        return
+    df.write.partitionBy(*partition_by).parquet(new)
+    if not files.rename(written, target):
+        raise OSError(f"{new} can't be renamed to {path}")
+
+
 def checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
     """Cut the lineage: write ``df`` once to a new table in the shared folder.
 

@@ -41,6 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.coords import LAT, LON, is_complete, positive_zero
 from tessera.operators.spatial_join import PolygonIndex, index_polygons, spatial_join
+from tessera.operators.staging import write_once
 from tessera.plans.delta import SNAPSHOT_ARRIVAL
 
 FEED_SCHEMA = T.StructType([
@@ -86,14 +87,13 @@ def sized_buckets(df: DataFrame, n_buckets: int | None) -> int:
 def stored_buckets(df: DataFrame, n_buckets: int | None, path: str) -> int:
     """The bucket count stored at ``path``; the first start stores the one that suits ``df``."""
     spark = df.sparkSession
-    (spark.createDataFrame([(sized_buckets(df, n_buckets),)], "n_buckets int").coalesce(1)
-     .write.mode("ignore").parquet(path))
+    write_once(spark.createDataFrame([(sized_buckets(df, n_buckets),)], "n_buckets int").coalesce(1), path)
     return spark.read.parquet(path).first()["n_buckets"]
 
 
-def write_bucketed(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_bucketed(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by its bucket column, one file per bucket."""
-    df.repartition(BUCKET).write.mode(mode).partitionBy(BUCKET).parquet(path)
+    df.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
 
 
 class NewCoordinateGeocoder:
@@ -114,7 +114,7 @@ class NewCoordinateGeocoder:
         # Bucket count and snapshot points stay those of the first start, whatever the snapshot is by now.
         self.n_buckets = stored_buckets(known, n_buckets, f"{self.output_path}/_buckets")
         known_path = f"{self.output_path}/_snapshot_points"
-        write_bucketed(known.select(coordinate_bucket(self.n_buckets), LAT, LON), known_path, "ignore")
+        write_once(known.select(coordinate_bucket(self.n_buckets), LAT, LON).repartition(BUCKET), known_path, BUCKET)
         self.known = spark.read.schema(f"{LAT} double, {LON} double, {BUCKET} int").parquet(known_path)
 
     def written_before(self, batch_id: int) -> DataFrame:
@@ -190,16 +190,16 @@ class CellCountState:
         # A restart goes on from the stored snapshot and state, whatever the snapshot is by now.
         self.n_buckets = n_buckets = stored_buckets(snapshot, n_buckets, f"{self.state_dir}/buckets")
         snapshot_path = f"{self.state_dir}/snapshot"
-        write_bucketed(snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON),
-                       snapshot_path, "ignore")
+        write_once(snapshot.select(id_bucket(n_buckets), "gbifid", "lastinterpreted", LAT, LON).repartition(BUCKET),
+                   snapshot_path, BUCKET)
         self.snapshot = spark.read.parquet(snapshot_path)
         base = self._path("counts", -1)
-        initial_counts.select(id_col, F.col("n_occurrences").cast("long")).write.mode("ignore").parquet(base)
+        write_once(initial_counts.select(id_col, F.col("n_occurrences").cast("long")), base)
         self.version_schema = T.StructType([
             T.StructField(BUCKET, T.IntegerType()), T.StructField("gbifid", T.LongType()),
             T.StructField("_li", T.TimestampType()), T.StructField("_arr", T.LongType()), T.StructField("_rank", T.IntegerType()),
             T.StructField(LAT, T.DoubleType()), T.StructField(LON, T.DoubleType())])
-        spark.createDataFrame([], f"{BUCKET} int, batch long").write.mode("ignore").parquet(self._path("written", -1))
+        write_once(spark.createDataFrame([], f"{BUCKET} int, batch long"), self._path("written", -1))
 
     def _path(self, table: str, batch_id: int) -> str:
         return f"{self.state_dir}/{table}/batch={batch_id}"
