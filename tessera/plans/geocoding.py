@@ -48,6 +48,14 @@ def geocode_points(points: DataFrame, layer: DataFrame, id_col: str = "id") -> D
     return spatial_join(points, layer.select(id_col, "geometry")).select(id_col, LAT, LON)
 
 
+def placed_records(records: DataFrame, vertices: DataFrame, res: int = 5) -> DataFrame:
+    """``records`` with the ``id`` of each hexagon cell that covers their coordinate; others are dropped.
+
+    Polygons are tested against distinct coordinates only.
+    """
+    return records.join(geocode_points(distinct_coordinates_of(records), hex_grid_layer_from(vertices, res)), on=[LAT, LON])
+
+
 def spatial_join_hex(spark: SparkSession, tables_dir: str, res: int = 5) -> DataFrame:
     """Distinct coordinates matched to every hexagon polygon covering them."""
     return geocode_points(distinct_coordinates(spark, tables_dir), _hex(spark, tables_dir, res))
