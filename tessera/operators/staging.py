@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import fresh_dir
 
@@ -64,6 +64,37 @@ def write_once(df: DataFrame, path: str, *partition_by: str) -> None:
         raise OSError(f"{new} can't be renamed to {path}")
 
 
+def publish_together(tables: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Write several tables as the next version of the set at ``path`` and return them as stored.
+
+    All are written to a folder that nobody reads yet, which is then given its version
+    number in one step. A run that is stopped before leaves the version before in
+    force, so readers never meet tables of different runs. Earlier versions are kept.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    version, new = latest_version(spark, path) + 1, f"{path}/_new-{uuid.uuid4().hex[:12]}"
+    for name, table in tables.items():
+        table.write.parquet(f"{new}/{name}")
+    jvm = spark.sparkContext._jvm
+    written, target = jvm.org.apache.hadoop.fs.Path(new), jvm.org.apache.hadoop.fs.Path(f"{path}/version={version}")
+    if not written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(written, target):
+        raise OSError(f"{new} can't be renamed to {target}")
+    return {name: published(spark, path, name) for name in tables}
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the version in force at ``path``, 0 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), default=0)
+
+
+def published(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A table of the version in force at ``path``."""
+    return spark.read.parquet(f"{path}/version={latest_version(spark, path)}/{name}")
+
+
 def checkpoint(df: DataFrame, name: str = "checkpoint") -> DataFrame:
     """Cut the lineage: write ``df`` once to a new table in the shared folder.
 

@@ -37,13 +37,12 @@ def quarantine_invalid_coordinates(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(f"{base}/quarantine")
 
 
-def duplicate_occurrence_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def duplicate_clusters(occ: DataFrame) -> DataFrame:
     """Records republished under other ids: same species, coordinates and event date.
 
     Groups are aggregated first (partial aggregation absorbs a huge group),
     then only members of groups of two or more are joined back.
     """
-    occ = read_table(spark, tables_dir, OCCURRENCE)
     keys = ["specieskey", "eventdate", "_lat", "_lon"]
     cand = (occ.where(F.col("specieskey").isNotNull() & F.col("eventdate").isNotNull() & is_complete())
             .select("gbifid", "datasetkey", "specieskey", "eventdate",
@@ -56,6 +55,11 @@ def duplicate_occurrence_clusters(spark: SparkSession, tables_dir: str) -> DataF
     return members.select("gbifid", "cluster_id", "n_records", "n_datasets")
 
 
+def duplicate_occurrence_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Republished records of the occurrence table, with the size of their cluster."""
+    return duplicate_clusters(read_table(spark, tables_dir, OCCURRENCE))
+
+
 # --- reference SQL (DuckDB) ---
 
 COORDINATE_VALIDITY_SUMMARY_SQL = """
