@@ -15,10 +15,16 @@ from tessera.operators.staging import checkpoint
 from tessera.session import fresh_dir
 from tessera.sources.tables import read_table
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-#: Without space set aside in advance, many small state stores stay small.
-ALLOCATE = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+_STORE = "spark.sql.streaming.stateStore"
+#: State lies on disk. All stores of an executor share a fixed amount of memory, and without
+#: space set aside in advance many small ones stay small on disk.
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.allowFAllocate": "false",
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",
+    f"{_STORE}.rocksdb.maxMemoryUsageMB": "128",
+    f"{_STORE}.rocksdb.writeBufferSizeMB": "8",
+}
 FILES_PER_BATCH = 2000
 #: Rows of one digest are spread over so many keys while they look for their group, and compared in parts of this size.
 SALTS, ROWS_AT_ONCE = 16, 10_000
@@ -41,9 +47,9 @@ def _first_seen(spark: SparkSession, arrivals: str, files_per_batch: int) -> Dat
     def save(batch: DataFrame, number: int) -> None:
         batch.write.mode("overwrite").parquet(f"{updates}/batch={number}")
 
-    earlier = {name: spark.conf.get(name, None) for name in (STATE_STORE, ALLOCATE)}
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    spark.conf.set(ALLOCATE, "false")
+    earlier = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         seen = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(arrivals)
                 .select("digest", F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("id"),
