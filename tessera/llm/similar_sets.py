@@ -14,8 +14,8 @@ for:
    together.
 3. Within a group, the product's rows are accumulated from the columns, and
    pairs whose overlap lies below the bound that follows from both sizes are
-   discarded. Large groups are cut into blocks, and each pair of blocks is a
-   task's work of its own.
+   discarded. Large groups are cut into blocks of sets of similar size, and each
+   pair of blocks whose sizes can be linked is multiplied on its own.
 4. The remaining links are joined to components.
 
 No step is approximate, and none lists the pairs of a group.
@@ -230,13 +230,18 @@ def _links(words: int, percent: int, table: pa.Table) -> pa.Table:
             i = parent[i]
         return i
 
-    for i, others in overlapping_pairs(sets, percent):
-        same = (group[others] == group[i]) & (low[others] == low[i]) & (high[others] == high[i])
-        others = others[same & ((part[others] != part[i]) | (low[i] == high[i]))]
-        count[i] += copies[others].sum()
-        count[others] += copies[i]
-        for j in others.tolist():
-            parent[root(j)] = root(i)
+    order = np.lexsort((high, low, group))
+    new = np.any([np.diff(key[order], prepend=key[order][:1] - 1) != 0 for key in (group, low, high)], axis=0)
+    cuts = np.append(np.flatnonzero(new), len(order))
+    for start, end in zip(cuts, cuts[1:]):
+        rows = order[start:end]
+        for i, others in overlapping_pairs([sets[row] for row in rows], percent):
+            i, others = rows[i], rows[others]
+            others = others[(part[others] != part[i]) | (low[i] == high[i])]
+            count[i] += copies[others].sum()
+            count[others] += copies[i]
+            for j in others.tolist():
+                parent[root(j)] = root(i)
     top = np.array([root(i) for i in range(len(sets))], dtype=np.int64)
     some = count > 0
     return pa.table({"a": doc[some], "b": doc[top[some]], "n": count[some]})
@@ -269,11 +274,19 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     distinct = filled.groupBy("node", "proof", "n_shingles").agg(
         F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     grouped = checkpoint(distinct.join(groups.withColumnRenamed("component", "group_id"), "node"), "grouped_sets")
-    parts = grouped.groupBy("group_id").agg(
-        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
-    placed = (grouped.join(parts, "group_id")
-              .withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    # Sizes of linked sets have a quotient of percent / 100 at least, so they lie in one class or in neighbouring ones.
+    size_class = F.floor(F.log("n_shingles") / (np.log(100 / min(percent, 99)) * (1 + 1e-9))).cast("int")
+    large = grouped.groupBy("group_id").agg((F.sum("n_shingles") > block_shingles).alias("large"))
+    classed = grouped.join(large, "group_id").withColumn("class", F.when(F.col("large"), size_class).otherwise(0))
+    parts = (classed.groupBy("group_id", "class").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
+             .groupBy("group_id").agg(F.map_from_entries(F.collect_list(F.struct("class", "parts"))).alias("parts")))
+    block = lambda of_class, number: of_class.cast("long") * (1 << 32) + number
+    partners = F.flatten(F.transform(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1), lambda near: F.transform(
+        F.filter(F.sequence(F.lit(0), F.coalesce(F.col("parts")[near], F.lit(0))), lambda k: k < F.coalesce(F.col("parts")[near], F.lit(0))),
+        lambda k: block(near, k))))
+    placed = (classed.join(parts, "group_id")
+              .withColumn("part", block(F.col("class"), F.pmod(F.xxhash64("rep"), F.col("parts")[F.col("class")])))
+              .withColumn("other", F.explode(partners))
               .select("group_id", "copies", "part", F.least("part", "other").alias("low"),
                       F.greatest("part", "other").alias("high"), F.col("rep").alias("doc_id")))
     texts = (docs.mapInArrow(_compressed, "doc_id long, size long, packed binary")
