@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,10 @@ STRETCH = 4096
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The text that the vocabulary's tokenizer turns into one id of its own, which follows those of the ranks.
+SPECIAL = "<|endoftext|>"
+#: White space as the split pattern has it, in runs too long for its search, which steps back from their ends.
+LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{10000,}")
 _CACHED_CHUNKS = 400_000
 
 
@@ -52,9 +57,22 @@ class ChunkIds(dict):
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.encode = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks,
                                         special_tokens={}).encode_ordinary
+        self.encode_space = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=ranks,
+                                              special_tokens={}).encode_ordinary
+        self.special = len(ranks)
 
     def packed(self, text: str) -> bytes:
-        return np.array(self.encode(text), dtype="<u4").tobytes()
+        ids: list[int] = []
+        for n, part in enumerate(text.split(SPECIAL)):
+            ids += [self.special] if n else []
+            at = 0
+            for run in LONG_SPACE.finditer(part):
+                # The last space before a word belongs to the word.
+                end = run.end() - (run.end() < len(part))
+                ids += self.encode(part[at:run.start()]) + self.encode_space(part[run.start():end])
+                at = end
+            ids += self.encode(part[at:])
+        return np.array(ids, dtype="<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= _CACHED_CHUNKS:
@@ -180,10 +198,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, stretch: int = STRE
     packed = checkpoint(placed.withColumn("_stretch", F.floor((F.col("_place") - 1) / stretch)).groupBy("_stretch")
                         .applyInArrow(pack, T.StructType(fields)), "packed_stretches")
     counts = packed.groupBy("_stretch").agg((F.max("_sequence") + 1).alias("_n"))
-    # One row for each stretch: the running total is a small table.
+    # One row for each stretch of some thousand pieces.
     before = Window.orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_stretch", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    return (packed.join(F.broadcast(starts), "_stretch")
+    return (packed.join(starts, "_stretch")
             .withColumn("sequence_id", F.col("_first") + F.col("_sequence")).drop("_stretch", "_first", "_sequence"))
 
 

@@ -128,6 +128,19 @@ def test_packing_round_trip(docs, rows):
         assert len(r.tokens) == 4 * (n if n & (n - 1) == 0 else packing.CAPACITY)
 
 
+def test_ids_equal_the_tokenizer():
+    """Texts with the special token and with long runs of white space."""
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    ids = packing.ChunkIds(os.path.join(folder, packing.VOCABULARY))
+    end, space = "<|endoftext|>", " " * 12_000
+    texts = [end, f"a {end} b", f"a{end}{end} b  {end}", f"{end}  x", f"a b{end}c d", "<|endoftext |>", " " * 1_000_000 + "a",
+             f"one{space}two", f"one{space}", f"{space}\n1", f"a{space}\x1c{space}b", f"a {space}{end}{space} b", f"\t{space}\u3000!"]
+    for text in texts:
+        assert np.frombuffer(ids.of_text(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_secrets():
     """Keys and tokens here are made up and open nothing."""
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256"}).encode()).decode().rstrip("=")
@@ -180,6 +193,35 @@ def test_mixing_stays_within_a_block(docs, rows):
     assert all(len({r.source for r in placed if r.slot == s}) == 1 for s in {r.slot for r in placed})
 
 
+@pytest.mark.parametrize("seed", range(40))
+def test_sources_keep_their_weights_until_one_runs_out(seed):
+    rng = random.Random(seed)
+    names = "abcdefgh"[:rng.randrange(1, 9)]
+    available = {s: rng.choice([1, 5, 90, 900, 20_000]) for s in names}
+    weights = {s: rng.choice([1, 2, 0.3, 7, rng.random(), 0.00001]) for s in names}
+    period = rng.choice([50, 1000, mixing.PERIOD])
+    first = Counter()
+    for phase in mixing.plan_phases(available, weights, period):
+        assert phase["first_blocks"] == {s: first[s] for s in phase["blocks"]}
+        whole, seen = sum(phase["blocks"].values()), Counter()
+        order = list(mixing.earliest_deadline_first(phase["blocks"]))
+        for slot in range(phase["length"]):
+            seen[order[slot % whole]] += 1
+            assert all(abs(seen[s] * whole - (slot + 1) * n) < whole for s, n in phase["blocks"].items())
+            if slot + 1 < phase["length"]:
+                assert all(first[s] + seen[s] < available[s] for s in phase["blocks"])
+        assert all(seen[s] == n for s, n in phase["served"].items())
+        first += seen
+    assert first == available
+
+
+def test_weights_as_whole_numbers():
+    assert mixing.quotas({"a": 1, "b": 2}) == {"a": 1, "b": 2}
+    assert mixing.quotas({"a": 0.2, "b": 0.3, "c": 0.5}) == {"a": 2, "b": 3, "c": 5}
+    rare = mixing.quotas({"a": 2 ** 0.5, "b": 0.00001})
+    assert rare["b"] / sum(rare.values()) == pytest.approx(0.00001 / 2 ** 0.5, abs=1e-6)
+
+
 def test_sequences_keep_the_mixed_order(spark):
     """The small source has a third of the bytes until it runs out, though only a fifth of all."""
     rng = random.Random(9)
