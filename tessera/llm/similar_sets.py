@@ -14,8 +14,8 @@ for:
    together.
 3. Within a group, the product's rows are accumulated from the columns, and
    pairs whose overlap lies below the bound that follows from both sizes are
-   discarded. Large groups are cut into blocks, and each pair of blocks is a
-   task's work of its own.
+   discarded. Large groups are cut into blocks of sets of similar size, and each
+   pair of blocks whose sizes can be linked is multiplied on its own.
 4. The remaining links are joined to components.
 
 No step is approximate, and none lists the pairs of a group.
@@ -23,6 +23,7 @@ No step is approximate, and none lists the pairs of a group.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -230,18 +231,47 @@ def _links(words: int, percent: int, table: pa.Table) -> pa.Table:
             i = parent[i]
         return i
 
-    for i, others in overlapping_pairs(sets, percent):
-        same = (group[others] == group[i]) & (low[others] == low[i]) & (high[others] == high[i])
-        others = others[same & ((part[others] != part[i]) | (low[i] == high[i]))]
-        count[i] += copies[others].sum()
-        count[others] += copies[i]
-        for j in others.tolist():
-            parent[root(j)] = root(i)
+    order = np.lexsort((high, low, group))
+    new = np.any([np.diff(key[order]) != 0 for key in (group, low, high)], axis=0)
+    for rows in np.split(order, np.flatnonzero(new) + 1):
+        for i, others in overlapping_pairs([sets[row] for row in rows], percent):
+            i, others = rows[i], rows[others]
+            others = others[(part[others] != part[i]) | (low[i] == high[i])]
+            count[i] += copies[others].sum()
+            count[others] += copies[i]
+            for j in others.tolist():
+                parent[root(j)] = root(i)
     top = np.array([root(i) for i in range(len(sets))], dtype=np.int64)
     some = count > 0
     return pa.table({"a": doc[some], "b": doc[top[some]], "n": count[some]})
 
 
+def _block_pairs(grouped: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """Each set once for every pair of blocks of its group that it belongs to.
+
+    Small groups are one block. Large ones are cut by size class and, within a
+    class, by hash. The sizes of linked sets lie in one class or in neighbouring ones.
+    """
+    size_class = F.floor(F.log("n_shingles") / (math.log(100 / min(percent, 99)) * (1 + 1e-9))).cast("int")
+    sized = grouped.withColumn("class", size_class)
+    # Few groups are large, so hot ones aren't moved to meet these rows.
+    large = grouped.groupBy("group_id").agg(F.sum("n_shingles").alias("n")).where(F.col("n") > block_shingles)
+    blocks = (sized.groupBy("group_id", "class").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("n"))
+              .join(large.select("group_id"), "group_id", "left_semi")
+              .groupBy("group_id").agg(F.collect_list(F.struct("class", "n")).alias("blocks")))
+    name = lambda of_class, number: of_class.cast("long") * (1 << 32) + number
+    near = F.filter("blocks", lambda x: F.abs(x["class"] - F.col("class")) <= 1)
+    partners = F.flatten(F.transform(near, lambda x: F.transform(
+        F.sequence(F.lit(0), x["n"] - 1), lambda k: name(x["class"], k))))
+    own = F.filter("blocks", lambda x: x["class"] == F.col("class"))[0]["n"]
+    alone = F.lit(0).cast("long")
+    return (sized.join(blocks, "group_id", "left")
+            .withColumn("part", F.coalesce(name(F.col("class"), F.pmod(F.xxhash64("rep"), own)), alone))
+            .withColumn("other", F.explode(F.coalesce(partners, F.array(alone))))
+            .select("group_id", "copies", "part", F.least("part", "other").alias("low"),
+                    F.greatest("part", "other").alias("high"), F.col("rep").alias("doc_id"), "n_shingles"))
+
+
 def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCENT,
                       block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets have at least ``percent`` / 100 of their union in common.
@@ -253,7 +283,7 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     other rows it is linked to). A null or blank text has an empty set, no
     links and its own id as component. Rows without doc_id link nothing and
     have a null component. Rows that repeat a doc_id are treated as copies of
-    one document where their texts agree. An empty table gives an empty result.
+    one document where their texts agree, else one of the texts is compared. An empty table gives an empty result.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -269,17 +299,12 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     distinct = filled.groupBy("node", "proof", "n_shingles").agg(
         F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     grouped = checkpoint(distinct.join(groups.withColumnRenamed("component", "group_id"), "node"), "grouped_sets")
-    parts = grouped.groupBy("group_id").agg(
-        F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
-    placed = (grouped.join(parts, "group_id")
-              .withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")).cast("int"))
-              .withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
-              .select("group_id", "copies", "part", F.least("part", "other").alias("low"),
-                      F.greatest("part", "other").alias("high"), F.col("rep").alias("doc_id")))
+    placed = _block_pairs(grouped, percent, block_shingles)
     texts = (docs.mapInArrow(_compressed, "doc_id long, size long, packed binary")
              .join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    tasks = placed.join(texts, "doc_id").withColumn(
-        "task", F.pmod(F.xxhash64("group_id", "low", "high"), F.lit(4 * blocks)))
+    shingles = placed.agg(F.sum("n_shingles")).first()[0] or 0
+    tasks = placed.drop("n_shingles").join(texts, "doc_id").withColumn(
+        "task", F.pmod(F.xxhash64("group_id", "low", "high"), F.lit(max(4 * blocks, shingles // block_shingles))))
 
     def links_of(table: pa.Table) -> pa.Table:
         return _links(words, percent, table)
