@@ -101,9 +101,20 @@ def _slots(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"p": phase, "s": order["s"], "k": order["k"], "in_period": range(len(order))})
 
 
-def _scheduled(docs: DataFrame, weights: dict[str, float] | None, block_bytes: int, size_power: float, period: int,
-               size: Column | None) -> DataFrame:
-    """The rows of ``docs`` as one column ``row``, with slot and place."""
+def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES,
+                     size_power: float = SIZE_POWER, period: int = PERIOD, size: Column | None = None) -> DataFrame:
+    """Add to each row of ``docs`` (doc_id, source and text or ``size``) its ``slot`` and its ``place`` in the slot.
+
+    Read by slot and place, any stretch has each source's target share of bytes,
+    within one block, for as long as the source lasts. Every row stays, once.
+    ``weights`` maps sources to target weights; sources it leaves out follow at
+    the end. Without it, weights are a power of the sources' sizes. A null source
+    is a source of its own; null and empty texts count one byte. A text longer
+    than a block takes the time of several. The driver holds a few numbers for
+    each source and phase.
+    """
+    if not {"slot", "place"}.isdisjoint(docs.columns):
+        raise ValueError("docs has a column named slot or place already")
     spark = docs.sparkSession
     size = F.coalesce(F.octet_length(F.col("text").cast("string")) if size is None else size, F.lit(0)).cast("long") + 1
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -128,27 +139,10 @@ def _scheduled(docs: DataFrame, weights: dict[str, float] | None, block_bytes: i
     ahead = F.col("block") - F.col("first_block")
     return (placed.withColumn("turn", ahead % F.col("n"))
             .join(slots, (F.col("phase") == F.col("p")) & (F.col("key") == F.col("s")) & (F.col("turn") == F.col("k")))
-            .select("row", (F.col("first_slot") + F.floor(ahead / F.col("n")) * F.col("period") + F.col("in_period")).alias("slot"),
+            .select("row.*", (F.col("first_slot") + F.floor(ahead / F.col("n")) * F.col("period") + F.col("in_period")).alias("slot"),
                     (F.col("before") % block_bytes).alias("place")))
 
 
-def schedule_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES,
-                     size_power: float = SIZE_POWER, period: int = PERIOD, size: Column | None = None) -> DataFrame:
-    """Add to each row of ``docs`` (doc_id, source and text or ``size``) its ``slot`` and its ``place`` in the slot.
-
-    Read by slot and place, any stretch has each source's target share of bytes,
-    within one block, for as long as the source lasts. Every row stays, once.
-    ``weights`` maps sources to target weights; sources it leaves out follow at
-    the end. Without it, weights are a power of the sources' sizes. A null source
-    is a source of its own; null and empty texts count one byte. A text longer
-    than a block takes the time of several. The driver holds a few numbers for
-    each source and phase.
-    """
-    if not {"slot", "place"}.isdisjoint(docs.columns):
-        raise ValueError("docs has a column named slot or place already")
-    return _scheduled(docs, weights, block_bytes, size_power, period, size).select("row.*", "slot", "place")
-
-
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document comes in a corpus that mixes the sources by the square root of their sizes."""
     docs = read_table(spark, tables_dir, "documents").select(
@@ -157,6 +151,15 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def in_mixed_order(docs: DataFrame) -> DataFrame:
-    """All rows of ``docs`` in the order of the mixed corpus; its columns may have any names."""
-    scheduled = _scheduled(docs, None, BLOCK_BYTES, SIZE_POWER, PERIOD, None)
-    return scheduled.orderBy("slot", "place", "row.doc_id").select("row.*")
+    """All rows of ``docs`` in the order of the mixed corpus; its columns may have any names.
+
+    The schedule is made from ids and sizes, so texts move only to meet it and to be sorted.
+    Rows with the same doc_id, source and text stay together.
+    """
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("doc_id").alias("id"),
+                        F.xxhash64("doc_id", "source", "text").alias("digest"))
+    sizes = keyed.groupBy(F.col("id").alias("doc_id"), F.col("digest").alias("text_digest")).agg(
+        F.first("row.source").alias("source"), F.sum(F.octet_length("row.text")).alias("size"))
+    slots = schedule_sources(sizes, size=F.col("size")).select("doc_id", "text_digest", "slot", "place")
+    return (keyed.join(slots, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_digest")))
+            .orderBy("slot", "place", "id").select("row.*"))

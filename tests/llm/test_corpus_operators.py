@@ -222,6 +222,15 @@ def test_weights_as_whole_numbers():
     assert rare["b"] / sum(rare.values()) == pytest.approx(0.00001 / 2 ** 0.5, abs=1e-6)
 
 
+def test_mixed_order_keeps_all_rows(docs, rows, spark):
+    """Also repeated rows, rows without id and columns named like those of the schedule."""
+    odd = rows + rows[:3] + [(None, "a b", "aa", "s1", "x"), (None, "c", "aa", None, "y"), (None, None, None, None, None)]
+    odd = spark.createDataFrame(odd, docs.schema).withColumnRenamed("lang", "slot").withColumnRenamed("slot_note", "place")
+    mixed = mixing.in_mixed_order(odd)
+    assert mixed.columns == odd.columns
+    assert Counter(map(tuple, mixed.collect())) == Counter(map(tuple, odd.collect()))
+
+
 def test_sequences_keep_the_mixed_order(spark):
     """The small source has a third of the bytes until it runs out, though only a fifth of all."""
     rng = random.Random(9)
