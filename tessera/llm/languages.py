@@ -105,7 +105,8 @@ def best_languages(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.
     order = np.argsort(-sizes, kind="stable")
     begin, sizes = first[:-1][order], sizes[order]
     active = np.searchsorted(-sizes, -np.arange(1, sizes.max(initial=0) + 1), side="right")
-    came, path = np.empty((n_words, n), dtype=np.uint8), np.empty(n_words, dtype=np.uint8)
+    number = np.min_scalar_type(n)
+    came, path = np.empty((n_words, n), dtype=number), np.empty(n_words, dtype=number)
     state = np.zeros((len(sizes), n))
     for t, m in enumerate(active.tolist()):
         top = state[:m].argmax(axis=1)

@@ -28,12 +28,17 @@ ASSIGN = re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Access key ids, hexadecimal values and encoded keys all lie in such runs.
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Values that may be encoded: the shortest secret with its name has 12 bytes, which are 16 letters of base64.
+ENCODED = re.compile(r"[A-Za-z0-9+/_-]{16,}=*")
+BETWEEN_SLASHES = re.compile(r"[A-Za-z0-9+_-]{16,}=*")
+#: How the header of a signed token begins, and its parts.
+HEADER = "eyJ"
+TOKEN_PART = re.compile(r"[A-Za-z0-9_-]+")
+TOKEN_REST = re.compile(r"\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 #: Line breaks of a key may be escaped, as in JSON.
 ARMOURED = re.compile(r"-----BEGIN ([A-Z ]*PRIVATE KEY)-----((?:[A-Za-z0-9+/=\s]|\\+[nrt])+)-----END \1-----")
 BREAK = re.compile(r"\s+|\\+[nrt]")
-SHORTEST_ENCODED = 24
 OPENSSH = b"openssh-key-v1\0"
 
 Span = tuple[int, int, int]
@@ -115,6 +120,29 @@ def _holds_secret(data: bytes) -> bool:
         bool(ACCESS.search(text)) or any(len(m[2]) >= 6 for m in ASSIGN.finditer(text)) or bool(armoured_keys(text)))
 
 
+def encoded_secret(text: str, start: int, end: int) -> list[Span]:
+    """The span from ``start`` to ``end`` if it is an encoded key or an encoded text with a secret."""
+    for data in decoded(text[start:end]):
+        if is_private_key(data):
+            return [(start, 4, end)]
+        if _holds_secret(data):
+            return [(start, 5, end)]
+    return []
+
+
+def signed_tokens(text: str) -> list[tuple[int, int]]:
+    """Start and end of each signed token. Each part is read once, however often a header seems to begin in it."""
+    found, start = [], text.find(HEADER)
+    while start >= 0:
+        end = TOKEN_PART.match(text, start).end()
+        rest = TOKEN_REST.match(text, end)
+        if rest and is_signed_token(text[start:rest.end()]):
+            found.append((start, rest.end()))
+            end = rest.end()
+        start = text.find(HEADER, end)
+    return found
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Spans found by patterns, and those that decoding confirms: (start, index of the kind, end)."""
     base = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -123,16 +151,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
         start, end = run.span()
         base += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text, start, end)]
         base += [(m.start(), 2, m.end()) for m in HEX.finditer(text, start, end)]
-        if end - start >= SHORTEST_ENCODED:
-            value = run[0]
-            skip = re.match(r"[A-Za-z_]+=(?==*[A-Za-z0-9])", value)  # a name before the value
-            start += skip.end() if skip else 0
-            for data in decoded(text[start:end]):
-                kind = 4 if is_private_key(data) else 5 if _holds_secret(data) else None
-                if kind:
-                    more.append((start, kind, end))
-                    break
-    more += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[0])]
+        for value in ENCODED.finditer(text, start, end):
+            found = encoded_secret(text, *value.span())
+            more += found or [span for part in BETWEEN_SLASHES.finditer(text, *value.span()) if part.span() != value.span()
+                              for span in encoded_secret(text, *part.span())]
+    more += [(start, 3, end) for start, end in signed_tokens(text)]
     more += [(start, 4, end) for start, end in armoured_keys(text)]
     return sorted(base), sorted(more)
 

@@ -170,6 +170,23 @@ def test_secrets_with_line_breaks():
         assert [text[s:e][-25:] for s, k, e in secret_scan.find_secrets(text)[1] if k == 4] == ["-----END PRIVATE KEY-----"]
 
 
+@pytest.mark.parametrize("before", ["", "key1=", "cfg-2=", "/", "/etc/conf/", "see "])
+def test_encoded_secrets_after_names(before):
+    """The passwords are made up for this test."""
+    for secret in ("password=abc123", "token=abc123", "my password = correct-horse-battery"):
+        value = base64.b64encode(secret.encode()).decode()
+        assert (len(before), 5, len(before) + len(value)) in secret_scan.find_secrets(before + value + " end")[1]
+
+
+def test_repeated_token_headers_take_linear_time():
+    import time
+    token = base64.urlsafe_b64encode(b'{"alg":"HS256"}').decode().rstrip("=") + ".e30.c2ln"  # made up, signs nothing
+    text = "eyJ" * 1_000_000 + " " + token
+    begin = time.process_time()
+    assert secret_scan.signed_tokens(text) == [(3_000_001, len(text))]
+    assert time.process_time() - begin < 5
+
+
 def test_vector_search(spark):
     rng = np.random.default_rng(2)
     table = [(i, rng.integers(-3, 4, 6).tolist()) for i in range(300)] + [(300, None), (301, [1, None, 2, 0, 0, 0]), (302, [1, 2])]
@@ -344,6 +361,12 @@ def test_best_languages_equal_all_paths():
         assert value(scores[a:b], path[a:b]) == pytest.approx(max(value(scores[a:b], p) for p in product(range(3), repeat=b - a)))
 
 
+def test_more_languages_than_a_byte_counts():
+    scores = np.zeros((3, 1000))
+    scores[:, 280] = 9
+    assert languages.best_languages(scores, np.array([0, 2, 3]), 2.0).tolist() == [280] * 3
+
+
 def test_likelihood_prefers_usual_texts(spark):
     rng = random.Random(8)
     usual = lambda: " ".join(["ban", "kola", "miver"] * 10)
