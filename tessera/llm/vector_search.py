@@ -5,7 +5,8 @@ sorted by that component. For a query the lists are read from their better
 ends, a few entries of each at a time, and every vector met is scored in
 full. What the query would get from the next entry of every list bounds all
 vectors not yet met; once the kth best score so far is higher, the block is
-done. The best of each block are merged.
+done. Vectors that are fewer than the entries to be read next are scored without
+reading on. The best of each block are merged.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from tessera.sources.tables import read_table
 
 BLOCK = 8192
+#: Blocks of large tables hold up to so many times as many vectors, since each block meets every query.
+BLOCK_GROWTH = 8
 QUERY_BLOCK = 1024
 QUERY_EVERY = 50
 TOP = 5
@@ -28,15 +31,25 @@ TOP = 5
 FIRST_DEPTH = 32
 
 
+def _packed(numbers: np.ndarray) -> pa.Array:
+    """A matrix of integers as one value, in the narrowest type that holds them all."""
+    low, high = numbers.min(initial=0), numbers.max(initial=0)
+    kind = next(k for k in (np.int16, np.int32, np.int64) if np.iinfo(k).min <= low and high <= np.iinfo(k).max)
+    return pa.array([numbers.astype(kind).tobytes()], pa.binary())
+
+
+def _unpacked(packed: bytes, rows: int, columns: int) -> np.ndarray:
+    return np.frombuffer(packed, f"i{len(packed) // (rows * columns)}").reshape(rows, columns).astype(np.int64)
+
+
 def _sorted_block(table: pa.Table) -> pa.Table:
     ids = table["vec_id"].to_numpy()
     vectors = np.stack(table["vector"].to_numpy()) if len(ids) else np.empty((0, 0))
     by = np.lexsort((ids,))
     ids, vectors = ids[by], vectors[by].astype(np.int64)
-    lists = np.argsort(vectors, axis=0, kind="stable").astype(np.int32)
+    lists = np.argsort(vectors, axis=0, kind="stable")
     return pa.table({"dim": pa.array([vectors.shape[1]], pa.int32()), "block": table["block"][:1],
-                     "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": pa.array([vectors.tobytes()], pa.binary()),
-                     "lists": pa.array([lists.tobytes()], pa.binary())})
+                     "ids": pa.array([ids.tobytes()], pa.binary()), "vectors": _packed(vectors), "lists": _packed(lists)})
 
 
 def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndarray, lists: np.ndarray,
@@ -51,7 +64,8 @@ def best_of_block(query: np.ndarray, own: int, ids: np.ndarray, vectors: np.ndar
     depth, step = 0, FIRST_DEPTH
     while depth < n:
         until = min(depth + step, n)
-        if len(used):
+        # Where the lists' next entries outnumber the vectors not yet met, these are scored at once.
+        if len(used) and (until - depth) * len(used) < n - np.count_nonzero(met):
             rows = np.arange(depth, until)[:, None]
             entries = lists[np.where(weights > 0, n - 1 - rows, rows), used]
             new = np.zeros(n, dtype=bool)
@@ -80,16 +94,15 @@ def _search(top: int):
                 one = {name: batch[name][row].as_py() for name in ("dim", "block", "query_ids", "queries")}
                 if held != (one["dim"], one["block"]):
                     held = (one["dim"], one["block"])
-                    ids, vectors, lists = (batch[c][row].as_py() for c in ("ids", "vectors", "lists"))
-                    vectors = np.frombuffer(vectors, np.int64).reshape(-1, one["dim"])
+                    ids = np.frombuffer(batch["ids"][row].as_py(), np.int64)
+                    vectors, lists = (_unpacked(batch[c][row].as_py(), len(ids), one["dim"]) for c in ("vectors", "lists"))
                     # Products of doubles are exact below 2**53.
                     small = one["dim"] and np.abs(vectors).max(initial=0) ** 2 * one["dim"] < 2 ** 50
-                    block = (np.frombuffer(ids, np.int64), vectors.astype(np.float64) if small else vectors,
-                             np.frombuffer(lists, np.int32).reshape(-1, one["dim"]))
-                queries = np.frombuffer(one["queries"], np.int64).reshape(-1, one["dim"])
+                    block = (ids, vectors.astype(np.float64) if small else vectors, lists)
+                names = np.frombuffer(one["query_ids"], np.int64)
+                queries = _unpacked(one["queries"], len(names), one["dim"])
                 exact = np.abs(queries).max(initial=0) < 2 ** 20
                 data = block if exact else (block[0], block[1].astype(np.int64), block[2])
-                names = np.frombuffer(one["query_ids"], np.int64)
                 results = [best_of_block(q, i, *data, top) for i, q in zip(names, queries.astype(data[1].dtype))]
                 yield pa.record_batch({
                     "query_id": np.repeat(names, [len(r[0]) for r in results]),
@@ -102,7 +115,7 @@ def _packed_queries(table: pa.Table) -> pa.Table:
     vectors = np.stack(table["vector"].to_numpy()).astype(np.int64)
     return pa.table({"dim": pa.array([vectors.shape[1]], pa.int32()),
                      "query_ids": pa.array([table["vec_id"].to_numpy().tobytes()], pa.binary()),
-                     "queries": pa.array([vectors.tobytes()], pa.binary())})
+                     "queries": _packed(vectors)})
 
 
 def highest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP, block: int = BLOCK) -> DataFrame:
@@ -117,14 +130,16 @@ def highest_products(vectors: DataFrame, queries: DataFrame, top: int = TOP, blo
     usable = lambda df: df.select(F.col("vec_id").cast("long").alias("vec_id"), "vector").where(
         "vec_id is not null and size(vector) > 0 and not exists(vector, x -> x is null)")
     vectors, queries = usable(vectors), usable(queries)
-    n_blocks = vectors.count() // block + 1
+    n_vectors = vectors.count()
+    n_blocks = n_vectors // min(max(block, n_vectors // 64), BLOCK_GROWTH * block) + 1
     n_queries = queries.count() // QUERY_BLOCK + 1
     stored = (vectors.withColumns({"length": F.size("vector"), "block": F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")})
               .groupBy("length", "block").applyInArrow(_sorted_block, "dim int, block int, ids binary, vectors binary, lists binary"))
     asked = (queries.withColumns({"length": F.size("vector"), "part": F.pmod(F.xxhash64("vec_id"), F.lit(n_queries)).cast("int")})
              .groupBy("length", "part").applyInArrow(_packed_queries, "dim int, query_ids binary, queries binary")
              .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))))
-    found = asked.join(stored, ["dim", "block"]).mapInArrow(_search(top), "query_id long, vec_id long, score long")
+    # The queries are repeated for every block, far more than their size before tells, so they are never broadcast.
+    found = asked.hint("merge").join(stored, ["dim", "block"]).mapInArrow(_search(top), "query_id long, vec_id long, score long")
     order = W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("query_id", "rank", "vec_id", "score"))

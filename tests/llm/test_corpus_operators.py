@@ -199,6 +199,14 @@ def test_vector_search(spark):
     assert got == expected
 
 
+def test_vector_search_never_broadcasts_the_repeated_queries(spark):
+    table = [(i, [i % 7, i % 5, -i % 3]) for i in range(600)]
+    vectors = spark.createDataFrame(table, "vec_id long, vector array<long>")
+    found = vector_search.highest_products(vectors, vectors.where("vec_id % 10 = 0"), block=8)
+    assert len(found.collect()) == 300
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mixing_stays_within_a_block(docs, rows):
     blocks = mixing.quotas({"a": 5, "b": 3, "c": 1.5}, 64)
     seen = Counter()
