@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,53 @@ def species_points(occurrences: DataFrame) -> DataFrame:
 
 # --- outliers ----------------------------------------------------------------------
 
-def _on_unit_sphere(points: DataFrame) -> DataFrame:
-    lat, lon = F.radians(LAT), F.radians(LON)
-    return points.withColumns({"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)})
+#: Cubes on each side of the regions in which emptier cubes look for neighbours.
+REGION = 32
+CUBE = ["_cx", "_cy", "_cz"]
+
+
+def _on_unit_sphere(lat: Column, lon: Column) -> list[Column]:
+    lat, lon = F.radians(lat), F.radians(lon)
+    return [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+
+
+def _place(of: str = "") -> Column:
+    return F.struct(F.col(of + LAT).alias(LAT), F.col(of + LON).alias(LON))
+
+
+def _within(reach: float, a: str, b: str) -> Column:
+    """Whether two places, whose columns have these prefixes, lie within ``reach`` through the unit sphere."""
+    ends = zip(*[_on_unit_sphere(F.col(of + LAT), F.col(of + LON)) for of in (a, b)])
+    return reduce(add, [F.pow(x - y, 2) for x, y in ends]) <= reach ** 2
+
+
+def _near_points(cubes: DataFrame, reach: float) -> DataFrame:
+    """The points of emptier cubes with what lies around them.
+
+    n_near counts the points of emptier cubes within reach, itself included, and other is
+    one of them; crowded lists the crowded cubes that may have more. Each cube is copied to the
+    regions it touches, nearly always one, and meets the points that live there.
+    """
+    region = ["_rx", "_ry", "_rz"]
+    asking = cubes.where("n_points < 3").withColumn("_of", F.explode(F.expr(
+        f"filter(array(struct(a_{LAT} as lat, a_{LON} as lon, a_n as n), if(n_points = 2, "
+        f"struct(b_{LAT} as lat, b_{LON} as lon, b_n as n), null)), x -> x is not null)")))
+    asking = asking.select(SPECIES, *[F.floor((F.col(c) + 2) / REGION).cast("int").alias(r) for c, r in zip(CUBE, region)],
+                           *[F.col(c).alias(f"o{c}") for c in CUBE], F.col("_of.lat").alias(f"o_{LAT}"),
+                           F.col("_of.lon").alias(f"o_{LON}"), F.col("_of.n").alias("n_occurrences"))
+    for c, r in zip(CUBE, region):
+        cubes = cubes.withColumn(r, F.explode(F.array_distinct(F.array(
+            F.floor(F.col(c) / REGION).cast("int"), F.floor((F.col(c) + 4) / REGION).cast("int")))))
+    # Two cubes further on, a cube is still within reach.
+    beside = reduce(and_, [F.abs(F.col(c) - F.col(f"o{c}")) <= 2 for c in CUBE])
+    first = (F.col("n_points") < 3) & _within(reach, "a_", "o_")
+    second = (F.col("n_points") == 2) & _within(reach, "b_", "o_")
+    other = F.greatest(*[F.when(near & (_place(of) != _place("o_")), _place(of)) for near, of in ((first, "a_"), (second, "b_"))])
+    return (asking.join(cubes, [SPECIES, *region]).where(beside)
+            .groupBy(SPECIES, *region, f"o_{LAT}", f"o_{LON}", "n_occurrences")
+            .agg(F.sum(first.cast("int") + second.cast("int")).alias("n_near"), F.max(other).alias("other"),
+                 F.collect_list(F.when(F.col("n_points") >= 3, F.struct(*CUBE))).alias("crowded"))
+            .select(SPECIES, F.col(f"o_{LAT}").alias(LAT), F.col(f"o_{LON}").alias(LON), "n_occurrences", "n_near", "other", "crowded"))
 
 
 def coordinate_outliers(occurrences: DataFrame, radius_km: float = OUTLIER_RADIUS_KM) -> DataFrame:
@@ -49,7 +93,7 @@ def coordinate_outliers(occurrences: DataFrame, radius_km: float = OUTLIER_RADIU
     included. Points are put on a sphere and into cubes so small that any two in one
     cube lie within the radius. Three points in a cube are thus core points, however
     many more there are, and are compared with nothing. Only points in emptier cubes,
-    a few for each species, look for neighbours in the cubes around. There is no
+    one or two in each, look for neighbours in the occupied cubes around. There is no
     seam at ±180 and nothing special about the poles.
 
     Returns specieskey, latitude, longitude and n_occurrences. Species without core
@@ -57,28 +101,27 @@ def coordinate_outliers(occurrences: DataFrame, radius_km: float = OUTLIER_RADIU
     """
     reach = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
     side = reach / math.sqrt(3) * (1 - 1e-9)
-    cube = [F.floor((F.col(axis) + 1) / side).cast("int").alias(f"_c{axis}") for axis in ("_x", "_y", "_z")]
-    cubes, place = ["_c_x", "_c_y", "_c_z"], [SPECIES, LAT, LON]
-    points = checkpoint(_on_unit_sphere(species_points(occurrences)).select("*", *cube), "species_points")
-    crowded = points.groupBy(SPECIES, *cubes).agg((F.count("*") >= 3).alias("crowded"))
-    # Two cells further on, a cube is still within reach.
-    steps = F.array(*[F.lit(step) for step in range(-2, 3)])
-    asking = points.join(crowded.where("not crowded"), [SPECIES, *cubes]).select(
-        F.struct(LAT, LON, "n").alias("of"), SPECIES, *[F.col(a).alias(f"o{a}") for a in ("_x", "_y", "_z")], *cubes)
-    for axis in cubes:
-        asking = asking.withColumn("_step", F.explode(steps)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
-    apart = reduce(add, [F.pow(F.col(a) - F.col(f"o{a}"), 2) for a in ("_x", "_y", "_z")])
-    other = (F.col(LAT) != F.col("of")[LAT]) | (F.col(LON) != F.col("of")[LON])
-    near = (asking.join(points, [SPECIES, *cubes]).where(apart <= reach ** 2)
-            .groupBy(SPECIES, "of").agg(F.count("*").alias("n_near"), F.max(F.when(other, F.struct(LAT, LON))).alias("other")))
-    near = checkpoint(near.select(SPECIES, F.col("of")[LAT].alias(LAT), F.col("of")[LON].alias(LON), F.col("of")["n"].alias(
-        "n_occurrences"), "n_near", "other"), "near_points")
-    with_core = crowded.where("crowded").select(SPECIES).union(near.where("n_near >= 3").select(SPECIES)).distinct()
+    place = [SPECIES, LAT, LON]
+    points = checkpoint(species_points(occurrences), "species_points")
+    points = points.select("*", *[F.floor((x + 1) / side).cast("int").alias(c)
+                                  for x, c in zip(_on_unit_sphere(F.col(LAT), F.col(LON)), CUBE)])
+    # The first and the last of one or two points are all of them.
+    ends = [end(c).alias(of + c) for end, of in ((F.first, "a_"), (F.last, "b_")) for c in (LAT, LON, "n")]
+    cubes = points.groupBy(SPECIES, *CUBE).agg(F.count("*").alias("n_points"), *ends)
+    cubes = checkpoint(cubes, "species_cubes")
+    near = checkpoint(_near_points(cubes, reach), "near_points")
+
+    with_core = cubes.where("n_points >= 3").select(SPECIES).union(near.where("n_near >= 3").select(SPECIES)).distinct()
+    few = near.where("n_near < 3")
+    in_crowd = (few.select(SPECIES, F.col(LAT).alias(f"o_{LAT}"), F.col(LON).alias(f"o_{LON}"), F.explode("crowded").alias("_c"))
+                .select("*", "_c.*").drop("_c").join(points, [SPECIES, *CUBE]).where(_within(reach, "", "o_"))
+                .groupBy(SPECIES, F.col(f"o_{LAT}").alias(LAT), F.col(f"o_{LON}").alias(LON)).agg(F.count("*").alias("n_core")))
     # Fewer than three near points: at most one other, which is no core point if it is among these itself.
-    lonely = near.where("n_near < 3")
-    company = lonely.select(SPECIES, F.struct(LAT, LON).alias("other"), F.lit(True).alias("_lonely"))
-    return (lonely.join(company, [SPECIES, "other"], "left").where("other is null or _lonely")
-            .join(with_core, SPECIES, "left_semi").select(*place, "n_occurrences"))
+    lonely = checkpoint(few.drop("crowded").join(with_core, SPECIES, "left_semi").join(in_crowd, place, "left")
+                        .withColumn("n_core", F.coalesce("n_core", F.lit(0))).where("n_near + n_core < 3"), "lonely_points")
+    company = lonely.select(SPECIES, _place().alias("other"), F.lit(True).alias("_lonely"))
+    return (lonely.where("n_core = 0").join(company, [SPECIES, "other"], "left").where("other is null or _lonely")
+            .select(*place, "n_occurrences"))
 
 
 def species_coordinate_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:

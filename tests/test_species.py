@@ -53,6 +53,30 @@ def test_outliers_across_the_dateline_and_poles(spark):
         assert sorted(tuple(r) for r in found) == plain_outliers(rows, radius), radius
 
 
+def generated_rows(plan):
+    """Rows that the explode steps of an executed plan put out."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return generated_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return generated_rows(plan.plan())
+    own = plan.metrics().get("numOutputRows").get().value() if kind == "GenerateExec" else 0
+    return own + sum(generated_rows(plan.children().apply(k)) for k in range(plan.children().size()))
+
+
+def test_scattered_points_are_not_multiplied(spark, monkeypatch):
+    rows = [(key, key % 160 - 80.0 + step, key * 7 % 340 - 170.0) for key in range(500) for step in (0, 3)]
+    save, generated = species.checkpoint, []
+
+    def counted(df, name):
+        df.collect()
+        generated.append(generated_rows(df._jdf.queryExecution().executedPlan()))
+        return save(df, name)
+    monkeypatch.setattr(species, "checkpoint", counted)
+    assert species.coordinate_outliers(spark.createDataFrame(rows, SCHEMA)).collect() == []
+    assert 0 < sum(generated) < 10 * len(rows)
+
+
 def test_outliers_of_the_table(spark, data_dir, records):
     found = species.species_coordinate_outliers(spark, f"{data_dir}/sf0.001").collect()
     assert sorted(tuple(r) for r in found) == plain_outliers([r[1:] for r in records], 1000.0)
