@@ -1,10 +1,12 @@
 """Table-level jobs on small rows built here, including odd rows."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
 from tessera.functions.names import unique_snake_names
+from tessera.operators.staging import RELEASE_SHUFFLES, checkpoint
 from tessera.plans.centroids import country_name_variants_from, gazetteer_features_from
 from tessera.plans.delta import merge_feed, stale_rows
 
@@ -83,3 +85,16 @@ def test_decimal_places(spark):
     df = spark.createDataFrame([(v,) for v, _ in vals], "v double")
     got = [r[0] for r in df.select(decimal_places("v")).collect()]
     assert got == [n for _, n in vals]
+
+
+def test_saved_step_leaves_no_shuffle_files(spark):
+    def shuffled():
+        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in (files.apply(k).getName() for k in range(files.size())) if name.startswith("shuffle_")}
+    before = shuffled()
+    saved = checkpoint(spark.range(10_000).groupBy((F.col("id") % 100).alias("k")).count())
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:  # executors delete them in the background
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert saved.count() == 100 and spark.conf.get(RELEASE_SHUFFLES) == "false"
