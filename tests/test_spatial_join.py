@@ -141,6 +141,7 @@ def test_shuffled_path_equals_broadcast_path(spark, data_dir):
 
 
 def test_detailed_outline_costs_a_point_only_nearby_edges(spark):
+    spark.catalog.clearCache()  # tables that other tests keep in memory
     # A wavy outline of 100,000 vertices around (10, 20), and points of which some lie on it.
     n = 100_000
     outline = []
