@@ -1,71 +1,137 @@
 """How probable texts are, given the whole corpus, from both sides of every word.
 
-A small network predicts each word from its left and right neighbour; the sum
-of the logarithms of these probabilities scores a text. Frequent words are
-classes of their own, others share one with words of the same shape, and a
-word's share of its class comes from corpus counts. The counts of neighbour
-triples over all documents hold everything the network can learn from, so it
-is trained on them, on the corpus as a whole, however large that is.
+Each word is predicted from its left and its right neighbour: by how often it
+stands beside just these words elsewhere in the corpus. What rare neighbours
+leave open is filled in by a small network. It predicts the word's class from
+the classes of both neighbours; frequent words are classes of their own, others
+share one with words of the same shape. The sum of the logarithms of the
+probabilities scores a text.
+
+Counts are kept for every word and every pair of neighbours, so they grow with
+the corpus. Texts are stored in blocks of word keys. A block asks once for the
+count of each key it holds, and the keys of all blocks are dealt out by value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.text_arrays import LOWER, span_hashes, text_blocks, word_spans
+from tessera.llm.text_arrays import LOWER, mix, span_hashes, text_blocks, word_spans
+from tessera.operators.staging import checkpoint
 from tessera.sources.tables import read_table
 
-SHAPES, SHAPE_BITS = 48, 14
-BUCKETS = SHAPES << SHAPE_BITS
+SHAPES, SHAPE_BITS = 48, 6
 OWN_CLASSES = 79
 #: Class 0 stands beyond both ends of a text.
 CLASSES = 1 + OWN_CLASSES + SHAPES
 EMBEDDING, EPOCHS, BATCH, RATE = 32, 40, 512, 0.01
+#: Bytes of text that are split into words at once.
+TEXT_BYTES = 1 << 19
+#: Words in a block, if no text has more, and words of the corpus for each share of its keys.
+BLOCK_WORDS, SHARE_WORDS = 1 << 18, 1 << 19
+#: A word that occurs n times has about n to this power different neighbours.
+VARIETY = 0.8
 
 
-def word_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket and document of each word. A bucket's words share a shape: their length and last letter."""
+def word_keys(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Key and document of each word: a hash, with the word's shape (its length and last letter, from 1) in the low bits."""
     data = LOWER[data]
     starts, ends, docs = word_spans(data, offsets)
     last = data[ends - 1].astype(np.int64) if len(ends) else np.empty(0, np.int64)
-    shape = (np.minimum(ends - starts, 12) // 3 * 13 + last) % SHAPES
-    low = (span_hashes(data, starts, ends) & np.uint64((1 << SHAPE_BITS) - 1)).astype(np.int64)
-    return (shape << SHAPE_BITS) + low, docs
+    shape = 1 + (np.minimum(ends - starts, 12) // 3 * 13 + last) % SHAPES
+    return (span_hashes(data, starts, ends) << np.uint64(SHAPE_BITS)) | shape.astype(np.uint64), docs
 
 
-def _tally(measure, size: int):
-    """Sum up ``measure`` of all blocks of a task in one array, and return its entries that aren't zero."""
+def _packed(numbers: np.ndarray) -> bytes:
+    """All first bytes, then all second ones and so on, so that compression finds the zeros of small numbers."""
+    return numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as sequences of words, with key 0 before, between and after those that have any."""
+    ids, sizes, words, held = [], [], [np.zeros(1, np.uint64)], 0
+
+    def block() -> pa.RecordBatch:
+        vocabulary, places = np.unique(np.concatenate(words), return_inverse=True)
+        return pa.record_batch({"doc_id": pa.array([ids], pa.list_(pa.int64())),
+                                "n_words": [np.concatenate(sizes)], "vocabulary": [_packed(vocabulary)],
+                                "places": [_packed(places.astype(np.int32))], "length": [len(places)]})
+
+    for batch in batches:
+        for row, data, offsets in text_blocks(batch["text"], TEXT_BYTES):
+            keys, docs = word_keys(data, offsets)
+            ids += batch["doc_id"].slice(row, len(offsets) - 1).to_pylist()
+            sizes.append(np.bincount(docs, minlength=len(offsets) - 1))
+            words.append(np.insert(keys, np.cumsum(sizes[-1][sizes[-1] > 0]), 0))
+            held += len(keys)
+            if held >= BLOCK_WORDS:
+                yield block()
+                ids, sizes, words, held = [], [], [np.zeros(1, np.uint64)], 0
+    if ids:
+        yield block()
+
+
+def _sequence(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    return _unpacked(block["vocabulary"], np.uint64), _unpacked(block["places"], np.int32)
+
+
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Blocks are large, so only one is copied at a time."""
+    for batch in batches:
+        for row in range(len(batch)):
+            yield batch.slice(row, 1).to_pylist()[0]
+
+
+def _tally(blocks: DataFrame, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Columns key, n: how often ``measure`` has each value over all blocks."""
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, dtype=np.int64)
-        for batch in batches:
-            for _, data, offsets in text_blocks(batch["text"]):
-                key, n = np.unique(measure(data, offsets), return_counts=True)
-                total[key] += n
-        some = np.flatnonzero(total)
-        yield pa.record_batch({"key": some, "n": total[some]})
-    return tally
+        for block in _one_by_one(batches):
+            key, n = np.unique(measure(*_sequence(block)), return_counts=True)
+            yield pa.record_batch({"key": key.view(np.int64), "n": n})
+    return blocks.select("vocabulary", "places").mapInArrow(tally, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
 
+def _asked_keys(words: np.ndarray) -> np.ndarray:
+    """Keys of all words but the last, then those of each of them with the next."""
+    return np.concatenate([words[:-1], mix(words[:-1] * np.uint64(3) + words[1:])])
 
-def _corpus_counts(texts: DataFrame, measure, size: int) -> np.ndarray:
-    """Counts over all texts; their number is ``size``, whatever the corpus."""
-    rows = (texts.mapInArrow(_tally(measure, size), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow())
-    total = np.zeros(size, dtype=np.int64)
-    total[rows["key"].to_numpy()] = rows["n"].to_numpy()
-    return total
 
+def _corpus_counts(blocks: DataFrame, shares: int) -> DataFrame:
+    """How often the words and pairs of each block occur in the corpus, in the order of their keys.
 
-def neighbour_triples(classes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pair of neighbours of each word as one number, and the word's own class."""
-    apart = docs[1:] != docs[:-1]
-    left, right = np.zeros(len(classes), dtype=np.int64), np.zeros(len(classes), dtype=np.int64)
-    left[1:] = np.where(apart, 0, classes[:-1])
-    right[:-1] = np.where(apart, 0, classes[1:])
-    return left * CLASSES + right, classes
+    Every share of the keys is counted apart. A block sends a key once, however often it has it.
+    """
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _one_by_one(batches):
+            vocabulary, places = _sequence(block)
+            keys, n = np.unique(_asked_keys(vocabulary[places]), return_counts=True)
+            n = n.astype(np.int32)
+            share = ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
+            first = np.flatnonzero(np.diff(share, prepend=-1))
+            cuts = list(zip(first, [*first[1:], len(keys)]))
+            yield pa.record_batch({"block": np.full(len(first), block["block"]), "share": share[first],
+                                   "keys": pa.array([_packed(keys[a:b]) for a, b in cuts], pa.binary()),
+                                   "n": pa.array([_packed(n[a:b]) for a, b in cuts], pa.binary())})
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [_unpacked(x, np.uint64) for x in asked["keys"].to_pylist()]
+        n = np.concatenate([_unpacked(x, np.int32) for x in asked["n"].to_pylist()])
+        _, place = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(place, n).astype(np.int64)[place]
+        parts = np.split(total, np.cumsum([len(x) for x in keys])[:-1])
+        return pa.table({"block": asked["block"], "share": asked["share"], "total": pa.array([_packed(x) for x in parts], pa.binary())})
+
+    return (blocks.select("block", "vocabulary", "places").mapInArrow(ask, "block long, share long, keys binary, n binary")
+            .groupBy("share").applyInArrow(answer, "block long, share long, total binary"))
 
 
 def train_network(triples: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> np.ndarray:
@@ -107,38 +173,64 @@ def train_network(triples: np.ndarray, epochs: int = EPOCHS, seed: int = 7) -> n
 
 
 def score_likelihood(docs: DataFrame) -> DataFrame:
-    """Score each whole text of ``docs`` (doc_id, text) by a network trained on all of them.
+    """Score each whole text of ``docs`` (doc_id, text) by the words that all of them have side by side.
 
-    Returns one row per row: doc_id, n_words, log_likelihood (the sum over its
-    words) and score (their mean; higher is more usual). A null or empty text
-    has no words, sum 0 and a null score.
+    A word's own occurrence is left out of the counts it is predicted from, so a
+    text isn't usual for what only it contains. Returns one row per row: doc_id,
+    n_words, log_likelihood (the sum over its words) and score (their mean; higher
+    is more usual). A null or empty text has no words, sum 0 and a null score.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    words = _corpus_counts(texts, lambda data, offsets: word_buckets(data, offsets)[0], BUCKETS)
-    class_of = 1 + OWN_CLASSES + (np.arange(BUCKETS) >> SHAPE_BITS)
-    own = np.argsort(-words, kind="stable")[:OWN_CLASSES]
-    class_of[own] = 1 + np.arange(len(own))
-
-    def triples(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        buckets, docs_of = word_buckets(data, offsets)
-        pairs, classes = neighbour_triples(class_of[buckets], docs_of)
-        return pairs * CLASSES + classes
-
-    network = train_network(_corpus_counts(texts, triples, CLASSES ** 3))
-    in_class = np.bincount(class_of, words, CLASSES)
-    share = np.log(np.maximum(words, 1) / np.maximum(in_class[class_of], 1)).astype(np.float32)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in text_blocks(batch["text"]):
-                n = len(offsets) - 1
-                buckets, docs_of = word_buckets(data, offsets)
-                pairs, classes = neighbour_triples(class_of[buckets], docs_of)
-                total = np.bincount(docs_of, network[pairs, classes] + share[buckets], n)
-                yield pa.record_batch([batch["doc_id"].slice(row, n), pa.array(np.bincount(docs_of, minlength=n)), pa.array(total)],
-                                      names=["doc_id", "n_words", "log_likelihood"])
-
-    return texts.mapInArrow(score, "doc_id long, n_words long, log_likelihood double").withColumn(
+    blocks = checkpoint(texts.mapInArrow(
+        _word_blocks, "doc_id array<long>, n_words array<long>, vocabulary binary, places binary, length long").withColumn(
+        "block", F.monotonically_increasing_id()), "word_blocks")
+    words = _tally(blocks, lambda vocabulary, places: vocabulary[places]).where("key != 0")
+    frequent = checkpoint(words.orderBy(F.desc("n"), "key").limit(OWN_CLASSES), "frequent_words").orderBy(F.desc("n"), "key")
+    own = np.array([row.key for row in frequent.collect()], np.int64).view(np.uint64)
+
+    def classes_of(vocabulary: np.ndarray) -> np.ndarray:
+        shape = (vocabulary & np.uint64((1 << SHAPE_BITS) - 1)).astype(np.int64)
+        classes = np.where(shape > 0, OWN_CLASSES + shape, 0)
+        _, here, rank = np.intersect1d(vocabulary, own, assume_unique=True, return_indices=True)
+        classes[here] = 1 + rank
+        return classes
+
+    def triples(vocabulary: np.ndarray, places: np.ndarray) -> np.ndarray:
+        classes = classes_of(vocabulary)[places]
+        return ((classes[:-2] * CLASSES + classes[2:]) * CLASSES + classes[1:-1])[classes[1:-1] > 0]
+
+    rows = checkpoint(_tally(blocks, triples), "neighbour_classes").toArrow()
+    counts = np.zeros(CLASSES ** 3, dtype=np.int64)
+    counts[rows["key"].to_numpy()] = rows["n"].to_numpy()
+    network, in_class = train_network(counts), np.maximum(counts.reshape(-1, CLASSES).sum(axis=0), 1)
+    shares = 1 + (blocks.agg(F.sum("length")).first()[0] or 0) // SHARE_WORDS
+    totals = checkpoint(_corpus_counts(blocks, shares), "word_counts")
+
+    def beside(pair: np.ndarray, neighbour: np.ndarray, guess: np.ndarray) -> np.ndarray:
+        """Probability of a word beside a neighbour, from all their other occurrences and, for what these leave open, the guess."""
+        open_part = neighbour ** VARIETY
+        return (pair - 1 + open_part * guess) / (neighbour - 1 + open_part)
+
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        vocabulary, places = _sequence(row)
+        sizes = np.array(row["n_words"])
+        total = np.zeros(len(sizes))
+        if len(places) > 1:
+            _, asked = np.unique(_asked_keys(vocabulary[places]), return_inverse=True)
+            found = np.concatenate([_unpacked(x, np.int64) for x in answers.sort_by("share")["total"].to_pylist()])
+            n, pairs = np.split(found[asked].astype(np.float64), 2)
+            n = np.append(n, n[0])
+            classes = classes_of(vocabulary)[places]
+            at = np.flatnonzero(classes)
+            own_class = classes[at]
+            guess = np.exp(network[classes[at - 1] * CLASSES + classes[at + 1], own_class]) * n[at] / in_class[own_class]
+            chance = (beside(pairs[at - 1], n[at - 1], guess) + beside(pairs[at], n[at + 1], guess)) / 2
+            total = np.bincount(np.repeat(np.arange(len(sizes)), sizes), np.log(chance), len(sizes))
+        return pa.table({"doc_id": pa.array(row["doc_id"], pa.int64()), "n_words": sizes, "log_likelihood": total})
+
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        score, "doc_id long, n_words long, log_likelihood double").withColumn(
         "score", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 

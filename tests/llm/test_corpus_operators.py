@@ -2,6 +2,7 @@
 
 import base64
 import json
+import math
 import os
 import random
 import re
@@ -384,6 +385,36 @@ def test_likelihood_prefers_usual_texts(spark):
     assert got[81].score is None and got[81].log_likelihood == 0
 
 
+def test_likelihood_of_every_word_depends_on_its_neighbours(spark, monkeypatch):
+    # Invented words of one shape, far more than have a class of their own, in pairs that stay together.
+    monkeypatch.setattr(pseudo_likelihood, "BLOCK_WORDS", 1_000)
+    monkeypatch.setattr(pseudo_likelihood, "SHARE_WORDS", 700)
+    rng = random.Random(9)
+    pairs = [(f"k{i:03}a", f"m{i:03}a") for i in range(400)]
+    together = lambda: " ".join(word for pair in rng.sample(pairs, 30) for word in pair)
+    apart = [word for pair in pairs[:60] for word in pair]
+    once, twice = (" ".join(f"{letter}{rng.randrange(10 ** 9):09}" for _ in range(60)) for letter in "xy")
+    rows = [(i, together()) for i in range(300)] + [(300, " ".join(apart[::2])), (301, once), (302, twice), (303, twice), (304, " ")]
+    got = {r.doc_id: r for r in pseudo_likelihood.score_likelihood(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert len(got) == 305 and got[304].n_words == 0
+    assert min(got[i].score for i in range(300)) > got[300].score + 2
+    assert got[302].score == pytest.approx(got[303].score) and got[302].score > got[301].score + 2
+
+    # The same by plain counting: words that stand beside a neighbour, but for the occurrence itself.
+    beside, n = Counter(), Counter()
+    for _, text in rows:
+        words = text.split()
+        beside.update(zip(words, words[1:]))
+        n.update(words)
+    for doc in (0, 302):
+        words = rows[doc][1].split()
+        least = [((beside[a, b] - 1) / (n[a] - 1 + n[a] ** pseudo_likelihood.VARIETY)
+                  + (beside[b, c] - 1) / (n[c] - 1 + n[c] ** pseudo_likelihood.VARIETY)) / 2 for a, b, c in zip(words, words[1:], words[2:])]
+        # The network's guess adds a little; the first and the last word have the text's end beside them.
+        assert sum(map(math.log, least)) + 2 * math.log(1e-6) < got[doc].log_likelihood < sum(math.log(p + 0.05) for p in least)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     vectors = spark.createDataFrame([], "vec_id long, vector array<long>")
