@@ -7,11 +7,11 @@ for:
 
 1. Each document is reduced to the sorted hashes of its distinct shingles.
    Equal sets are one row of the matrix from here on.
-2. Sets of similar size that differ in at most ``d`` shingles agree on at
-   least one of ``d + 1`` ranges of hash values. Each set emits one key for
-   each range; sets with a key in common form a group. A passage that many
-   otherwise different documents share doesn't fill a range, so it brings few
-   together.
+2. All shingles are put in one order, those of few documents first. Two sets
+   of similar size that differ in at most ``d`` shingles share one within the
+   first ``d + 1`` of each. Each set emits these as its keys; sets with a key in
+   common form a group. A passage that many otherwise different documents share
+   comes last in the order, so it brings few together.
 3. Within a group, the product's rows are accumulated from the columns, and
    pairs whose overlap lies below the bound that follows from both sizes are
    discarded. Large groups are cut into blocks of sets of similar size, and each
@@ -29,6 +29,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +42,10 @@ WORDS = 4
 PERCENT = 85
 
 #: Keys that a task gathers before it combines and emits them.
-_KEYS_AT_ONCE = 3_000_000
+_KEYS_AT_ONCE = 1_000_000
+#: Documents are counted for 2 ** 22 cells of shingle hashes, whatever the size of the corpus, in so many segments.
+_CELL_BITS = 22
+_SEGMENTS = 64
 #: Shingles of a group's documents that one task multiplies at once.
 BLOCK_SHINGLES = 2_000_000
 
@@ -59,39 +63,67 @@ class SizeClasses:
             self.lower = np.append(self.lower, following)
         return int(np.searchsorted(self.lower, size, side="right")) - 1
 
-    def ranges(self, number: int) -> tuple[int, int]:
-        """How many ranges the hash values are cut into, and how many may be empty before empty ones count."""
-        self.of(int(self.lower[-1]) + 1) if number + 1 >= len(self.lower) else None
-        largest = int(self.lower[number + 1]) - 1
-        differing = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        if not differing:
-            return 0, 0
-        spare = 1 + differing // 16
-        return differing + 1 + spare, spare
 
+def _cells(own: np.ndarray) -> np.ndarray:
+    return (own >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
-def range_keys(own: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """The keys of a set: one for each range of hash values, in its size class and in the next.
 
-    Of n ranges at most n - 1 - spare can differ between linked sets. Where the
-    ranges they agree on are all empty, both sets have more than ``spare``
-    empty ranges, and only then keys of empty ranges are emitted.
+def _cell_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents have a shingle in each cell, packed by segment."""
+    counts = np.zeros(1 << _CELL_BITS, dtype=np.uint32)
+    for batch in batches:
+        for own in _sets(batch["text"], words):
+            counts[_cells(own)] += np.uint32(1)
+    codec = pa.Codec("zstd")
+    # Low bytes first: the high ones are nearly all zero and take no room.
+    packed = [codec.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
+              for part in np.split(counts, _SEGMENTS)]
+    yield pa.record_batch({"segment": pa.array(range(_SEGMENTS), pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+
+def _levels(table: pa.Table) -> pa.Table:
+    """One byte for each cell of a segment, which grows with the logarithm of its documents."""
+    codec, cells = pa.Codec("zstd"), (1 << _CELL_BITS) // _SEGMENTS
+    total = np.zeros(cells, dtype=np.int64)
+    for packed in table["packed"]:
+        planes = np.frombuffer(codec.decompress(packed.as_py(), 4 * cells, asbytes=True), dtype=np.uint8)
+        total += np.ascontiguousarray(planes.reshape(4, -1).T).view(np.uint32)[:, 0]
+    levels = np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8)
+    return pa.table({"segment": table["segment"][:1], "levels": pa.array([levels.tobytes()], pa.binary())})
+
+
+def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each cell of hash values are: 4 MB for a corpus of any size.
+
+    Shingles that share a cell share its level. That only makes the order of
+    shingles less sharp; every order finds the same links.
     """
-    home = classes.of(len(own))
-    sums = np.zeros(len(own) + 1, dtype=np.uint64)
-    np.cumsum(mix(own), out=sums[1:])
-    keys = []
-    for number in (home, home + 1):
-        n, spare = classes.ranges(number)
-        if not n:
-            continue
-        edges = (np.arange(n, dtype=np.uint64) * np.uint64((1 << 64) // n))
-        at = np.append(np.searchsorted(own, edges), len(own))
-        filled = at[1:] > at[:-1]
-        label = np.uint64(number << 32) + np.arange(n, dtype=np.uint64)
-        key = mix(mix(label) + sums[at[1:]] - sums[at[:-1]])
-        keys.append(key if n - filled.sum() > spare else key[filled])
-    return np.concatenate(keys) if keys else np.empty(0, dtype=np.uint64)
+    counts = docs.mapInArrow(partial(_cell_counts, words=words), "segment int, packed binary")
+    levels = np.zeros((_SEGMENTS, (1 << _CELL_BITS) // _SEGMENTS), dtype=np.uint8)
+
+    def levels_of(table: pa.Table) -> pa.Table:
+        return _levels(table)
+
+    for row in counts.groupBy("segment").applyInArrow(levels_of, "segment int, levels binary").collect():
+        levels[row.segment] = np.frombuffer(row.levels, dtype=np.uint8)
+    return levels.reshape(-1)
+
+
+def range_keys(own: np.ndarray, classes: SizeClasses, levels: np.ndarray | None = None) -> np.ndarray:
+    """The keys of a set: the range of its shingles that come first in the common order, for its size class and the next.
+
+    The order is by level, then by hash. Of the shingles that two linked sets
+    share, the first is followed in both by all others they share. So it lies
+    within the first ``size - shared + 1`` of each. A set meets larger ones of the
+    next class there, with which it must share more.
+    """
+    size, percent, home = len(own), classes.percent, classes.of(len(own))
+    if levels is not None:
+        own = own[np.argsort(levels[_cells(own)], kind="stable")]
+    shared = -(-percent * size // 100)
+    shared_with_larger = -(-percent * (size + int(classes.lower[home + 1])) // (100 + percent))
+    return np.concatenate([mix(own[:size - shared + 1] + np.uint64(home)),
+                           mix(own[:max(size - shared_with_larger + 1, 0)] + np.uint64(home + 1))])
 
 
 def _digest(own: np.ndarray, salt: int) -> int:
@@ -138,7 +170,8 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], least, hubs[apart], nodes[apart]
 
 
-def _key_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, blocks: int) -> Iterator[pa.RecordBatch]:
+def _key_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, blocks: int,
+                levels: Broadcast) -> Iterator[pa.RecordBatch]:
     """Keys and nodes as one row of packed arrays for each block of keys; equal keys are combined first."""
     classes = SizeClasses(percent)
     keys: list[np.ndarray] = []
@@ -162,7 +195,7 @@ def _key_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, blo
     for batch in batches:
         for own in _sets(batch["text"], words):
             if len(own):
-                found = range_keys(own, classes)
+                found = range_keys(own, classes, levels.value)
                 keys.append(found)
                 nodes.append(np.full(len(found), _digest(own, 1), dtype=np.int64))
                 held += len(found)
@@ -242,8 +275,10 @@ def _links(words: int, percent: int, table: pa.Table) -> pa.Table:
             for j in others.tolist():
                 parent[root(j)] = root(i)
     top = np.array([root(i) for i in range(len(sets))], dtype=np.int64)
+    least = doc.copy()
+    np.minimum.at(least, top, doc)
     some = count > 0
-    return pa.table({"a": doc[some], "b": doc[top[some]], "n": count[some]})
+    return pa.table({"a": doc[some], "b": least[top[some]], "n": count[some]})
 
 
 def _block_pairs(grouped: DataFrame, percent: int, block_shingles: int) -> DataFrame:
@@ -290,8 +325,9 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     rows = checkpoint(docs.mapInArrow(partial(_summaries, words=words),
                                       "doc_id long, n_shingles long, node long, proof long"), "set_sizes")
+    levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
     keyed = docs.where("doc_id is not null").mapInArrow(
-        partial(_key_blocks, words=words, percent=percent, blocks=blocks),
+        partial(_key_blocks, words=words, percent=percent, blocks=blocks, levels=levels),
         "block int, keys binary, nodes binary, edges binary")
     groups = connected_components(keyed.groupBy("block").applyInArrow(_block_edges, "a long, b long"))
 

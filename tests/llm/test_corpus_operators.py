@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,6 +88,32 @@ def test_linked_sets_always_share_a_key():
             assert np.isin(similar_sets.range_keys(own, classes), similar_sets.range_keys(other, classes)).any()
 
 
+def test_linked_sets_share_a_key_in_any_order_of_shingles():
+    rng = np.random.default_rng(2)
+    classes = similar_sets.SizeClasses(80)
+    levels = rng.integers(0, 256, 1 << 22, dtype=np.uint8)
+    linked = 0
+    for _ in range(2000):
+        own = np.unique(rng.integers(0, 1 << 63, int(rng.integers(1, 300)), dtype=np.uint64) * np.uint64(2))
+        other = np.unique(np.concatenate([own[rng.random(len(own)) > rng.choice([0, .1, .2])],
+                                          rng.integers(0, 1 << 63, int(rng.integers(0, 1 + len(own) // 5)), dtype=np.uint64)]))
+        both = len(np.intersect1d(own, other))
+        if 100 * both >= 80 * (len(own) + len(other) - both):
+            linked += 1
+            assert np.isin(similar_sets.range_keys(own, classes, levels), similar_sets.range_keys(other, classes, levels)).any()
+    assert linked > 500
+
+
+def test_common_passage_brings_no_documents_together(spark):
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [passage + "".join(f" own{i}x{k}" for k in range(40 + i % 30)) for i in range(300)]
+    levels = similar_sets.shingle_levels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
+    classes = similar_sets.SizeClasses(85)
+    keys = Counter(key for own in similar_sets._sets(pa.array(texts), 4)
+                   for key in similar_sets.range_keys(own, classes, levels).tolist())
+    assert max(keys.values()) == 1
+
+
 @pytest.mark.parametrize("digest", [exact_copies.sha256_of, lambda text: F.length(text).cast("string")])
 def test_exact_copies(docs, rows, digest):
     """Also with a digest on which different texts collide: full texts decide."""
