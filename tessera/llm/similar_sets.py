@@ -11,11 +11,13 @@ for:
    of similar size that differ in at most ``d`` shingles share one within the
    first ``d + 1`` of each. Each set emits these as its keys; sets with a key in
    common form a group. A passage that many otherwise different documents share
-   comes last in the order, so it brings few together.
+   comes last in the order, so it brings few together. So do sequences of common
+   words, which different documents share by chance, the more so the larger the corpus.
 3. Within a group, the product's rows are accumulated from the columns, and
    pairs whose overlap lies below the bound that follows from both sizes are
    discarded. Large groups are cut into blocks of sets of similar size, and each
-   pair of blocks whose sizes can be linked is multiplied on its own.
+   pair of blocks whose sizes can be linked is multiplied on its own. Only the
+   texts of sets in a group are moved.
 4. The remaining links are joined to components.
 
 No step is approximate, and none lists the pairs of a group.
@@ -30,11 +32,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.text_arrays import mix, shingle_sets, text_blocks
+from tessera.llm.text_arrays import hashed_words, least_of_shingles, mix, sets_of_words, shingle_sets, text_blocks
 from tessera.operators.staging import checkpoint
 from tessera.sources.tables import read_table
 
@@ -43,9 +45,14 @@ PERCENT = 85
 
 #: Keys that a task gathers before it combines and emits them.
 _KEYS_AT_ONCE = 1_000_000
-#: Documents are counted for 2 ** 22 cells of shingle hashes, whatever the size of the corpus, in so many segments.
+#: Documents are counted for 2 ** 22 cells of shingle hashes and occurrences for as many of word hashes, whatever the
+#: size of the corpus, in so many segments.
 _CELL_BITS = 22
-_SEGMENTS = 64
+_SEGMENTS = 128
+_CELLS = 2 << _CELL_BITS
+#: Texts to compare are marked by 2 ** 25 bits for hashes of their ids, in rows of as many as Spark's bitmaps hold.
+_MARK_BITS = 25
+_BITMAP = 1 << 15
 #: Shingles of a group's documents that one task multiplies at once.
 BLOCK_SHINGLES = 2_000_000
 
@@ -68,12 +75,19 @@ def _cells(own: np.ndarray) -> np.ndarray:
     return (own >> np.uint64(64 - _CELL_BITS)).astype(np.int64)
 
 
+def _word_cells(hashes: np.ndarray) -> np.ndarray:
+    return _cells(hashes) + (1 << _CELL_BITS)
+
+
 def _cell_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
-    """How many of a task's documents have a shingle in each cell, packed by segment."""
-    counts = np.zeros(1 << _CELL_BITS, dtype=np.uint32)
+    """How many of a task's documents have a shingle in each cell, and how many words lie there, packed by segment."""
+    counts = np.zeros(_CELLS, dtype=np.uint32)
     for batch in batches:
-        for own in _sets(batch["text"], words):
-            counts[_cells(own)] += np.uint32(1)
+        for _, data, offsets in text_blocks(batch["text"]):
+            hashes, first = hashed_words(data, offsets)
+            np.add.at(counts, _word_cells(hashes), np.uint32(1))
+            for own in sets_of_words(hashes, first, words):
+                counts[_cells(own)] += np.uint32(1)
     codec = pa.Codec("zstd")
     # Low bytes first: the high ones are nearly all zero and take no room.
     packed = [codec.compress(part.view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
@@ -82,8 +96,8 @@ def _cell_counts(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.R
 
 
 def _levels(table: pa.Table) -> pa.Table:
-    """One byte for each cell of a segment, which grows with the logarithm of its documents."""
-    codec, cells = pa.Codec("zstd"), (1 << _CELL_BITS) // _SEGMENTS
+    """One byte for each cell of a segment, which grows with the logarithm of its count."""
+    codec, cells = pa.Codec("zstd"), _CELLS // _SEGMENTS
     total = np.zeros(cells, dtype=np.int64)
     for packed in table["packed"]:
         planes = np.frombuffer(codec.decompress(packed.as_py(), 4 * cells, asbytes=True), dtype=np.uint8)
@@ -93,13 +107,13 @@ def _levels(table: pa.Table) -> pa.Table:
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """How common the shingles of each cell of hash values are: 4 MB for a corpus of any size.
+    """How common the shingles, then the words, of each cell of hash values are: 8 MB for a corpus of any size.
 
-    Shingles that share a cell share its level. That only makes the order of
+    Those that share a cell share its level. That only makes the order of
     shingles less sharp; every order finds the same links.
     """
     counts = docs.mapInArrow(partial(_cell_counts, words=words), "segment int, packed binary")
-    levels = np.zeros((_SEGMENTS, (1 << _CELL_BITS) // _SEGMENTS), dtype=np.uint8)
+    levels = np.zeros((_SEGMENTS, _CELLS // _SEGMENTS), dtype=np.uint8)
 
     def levels_of(table: pa.Table) -> pa.Table:
         return _levels(table)
@@ -109,17 +123,29 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
     return levels.reshape(-1)
 
 
-def range_keys(own: np.ndarray, classes: SizeClasses, levels: np.ndarray | None = None) -> np.ndarray:
+def _levelled_sets(column: pa.Array, words: int, levels: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each document's set with the level of the rarest word of each shingle."""
+    for _, data, offsets in text_blocks(column):
+        hashes, first = hashed_words(data, offsets)
+        yield from least_of_shingles(hashes, first, words, levels[_word_cells(hashes)])
+
+
+def range_keys(own: np.ndarray, classes: SizeClasses, levels: np.ndarray | None = None,
+               rarest: np.ndarray | None = None) -> np.ndarray:
     """The keys of a set: the range of its shingles that come first in the common order, for its size class and the next.
 
-    The order is by level, then by hash. Of the shingles that two linked sets
+    The order is by level, then by hash. No shingle is in more documents than its
+    cell counts, nor in more than its ``rarest`` word occurs in; the smaller of both
+    levels counts. Large corpora fill the cells of shingles evenly, while those of
+    words still tell common from rare ones. Of the shingles that two linked sets
     share, the first is followed in both by all others they share. So it lies
     within the first ``size - shared + 1`` of each. A set meets larger ones of the
     next class there, with which it must share more.
     """
     size, percent, home = len(own), classes.percent, classes.of(len(own))
     if levels is not None:
-        own = own[np.argsort(levels[_cells(own)], kind="stable")]
+        level = levels[_cells(own)]
+        own = own[np.argsort(level if rarest is None else np.minimum(level, rarest), kind="stable")]
     shared = -(-percent * size // 100)
     shared_with_larger = -(-percent * (size + int(classes.lower[home + 1])) // (100 + percent))
     return np.concatenate([mix(own[:size - shared + 1] + np.uint64(home)),
@@ -137,10 +163,26 @@ def _sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield from shingle_sets(data, offsets, words)
 
 
-def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as they travel to their groups: most of a shuffle's bytes are theirs."""
+def _mark(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(1 << _MARK_BITS))
+
+
+def marked_ids(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash value of a doc_id in ``ids``: 4 MB for any number of them."""
+    marks = np.zeros(((1 << _MARK_BITS) // _BITMAP, _BITMAP // 8), dtype=np.uint8)
+    rows = (ids.select(_mark("doc_id").alias("mark")).groupBy(F.floor(F.col("mark") / _BITMAP).alias("row"))
+            .agg(F.bitmap_construct_agg(F.col("mark") % _BITMAP).alias("bits")))
+    for row in rows.collect():
+        marks[row.row] = np.frombuffer(row.bits, dtype=np.uint8)
+    return marks.reshape(-1)
+
+
+def _compressed(batches: Iterator[pa.RecordBatch], marks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Marked texts as they travel to their groups: most of a shuffle's bytes are theirs."""
     codec = pa.Codec("zstd")
     for batch in batches:
+        mark = batch["mark"].to_numpy()
+        batch = batch.filter(pa.array(marks.value[mark >> 3] >> (mark & 7) & 1 == 1))
         raw = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
         yield pa.record_batch({"doc_id": batch["doc_id"], "size": pa.array(map(len, raw), pa.int64()),
                                "packed": pa.array([codec.compress(text, asbytes=True) for text in raw], pa.binary())})
@@ -193,9 +235,9 @@ def _key_blocks(batches: Iterator[pa.RecordBatch], words: int, percent: int, blo
             "edges": pa.array([edges[i:j].tobytes() for i, j in zip(cut, cut[1:])], pa.binary())})
 
     for batch in batches:
-        for own in _sets(batch["text"], words):
+        for own, rarest in _levelled_sets(batch["text"], words, levels.value):
             if len(own):
-                found = range_keys(own, classes, levels.value)
+                found = range_keys(own, classes, levels.value, rarest)
                 keys.append(found)
                 nodes.append(np.full(len(found), _digest(own, 1), dtype=np.int64))
                 held += len(found)
@@ -336,8 +378,11 @@ def link_similar_sets(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
         F.min("doc_id").alias("rep"), F.count("*").alias("copies"))
     grouped = checkpoint(distinct.join(groups.withColumnRenamed("component", "group_id"), "node"), "grouped_sets")
     placed = _block_pairs(grouped, percent, block_shingles)
-    texts = (docs.mapInArrow(_compressed, "doc_id long, size long, packed binary")
-             .join(placed.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    # Texts of sets without a group stay where they are. The few that share a mark with another are dropped by the join.
+    marks = spark.sparkContext.broadcast(marked_ids(grouped.select(F.col("rep").alias("doc_id"))))
+    texts = (docs.where("doc_id is not null").withColumn("mark", _mark("doc_id"))
+             .mapInArrow(partial(_compressed, marks=marks), "doc_id long, size long, packed binary")
+             .dropDuplicates(["doc_id"]))
     shingles = placed.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = placed.drop("n_shingles").join(texts, "doc_id").withColumn(
         "task", F.pmod(F.xxhash64("group_id", "low", "high"), F.lit(max(4 * blocks, shingles // block_shingles))))

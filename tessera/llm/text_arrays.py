@@ -101,19 +101,32 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with A-Z in lower case, and where each document's begin."""
+    data = LOWER[data]
+    starts, ends, _ = word_spans(data, offsets)
+    return span_hashes(data, starts, ends), np.searchsorted(starts, offsets)
+
+
+def _rolled(hashes: np.ndarray, words: int) -> np.ndarray:
+    rolled = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
+    for k in range(words):
+        rolled = mix(rolled * np.uint64(3) + hashes[k:k + len(rolled)])
+    return rolled
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
     """For each document the sorted distinct hashes of its shingles of so many lower-cased words.
 
     A document with fewer words has its whole sequence as its one shingle; one
     without words has none.
     """
-    data = LOWER[data]
-    starts, ends, _ = word_spans(data, offsets)
-    hashes = span_hashes(data, starts, ends)
-    first = np.searchsorted(starts, offsets)
-    rolled = np.zeros(max(len(hashes) - words + 1, 0), dtype=np.uint64)
-    for k in range(words):
-        rolled = mix(rolled * np.uint64(3) + hashes[k:k + len(rolled)])
+    yield from sets_of_words(*hashed_words(data, offsets), words)
+
+
+def sets_of_words(hashes: np.ndarray, first: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """``shingle_sets`` of words that are hashed already."""
+    rolled = _rolled(hashes, words)
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         if b - a >= words:
             own = np.sort(rolled[a:b - words + 1])
@@ -127,3 +140,20 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[
             yield short
         else:
             yield np.empty(0, dtype=np.uint64)
+
+
+def least_of_shingles(hashes: np.ndarray, first: np.ndarray, words: int,
+                      values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The sets of ``sets_of_words``, each with the least value of any word of each shingle.
+
+    ``values`` has one value for each word, which depends on the word alone. The one shingle of a
+    document with fewer words has 0.
+    """
+    rolled = _rolled(hashes, words)
+    least = values[:len(rolled)]
+    for k in range(1, words):
+        least = np.minimum(least, values[k:k + len(rolled)])
+    for own, a, b in zip(sets_of_words(hashes, first, words), first[:-1].tolist(), first[1:].tolist()):
+        found, end = np.zeros(len(own), dtype=values.dtype), max(b - words + 1, a)
+        found[np.searchsorted(own, rolled[a:end])] = least[a:end]
+        yield own, found

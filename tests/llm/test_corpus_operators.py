@@ -114,6 +114,34 @@ def test_common_passage_brings_no_documents_together(spark):
     assert max(keys.values()) == 1
 
 
+def test_sequences_of_common_words_bring_no_documents_together(spark):
+    phrase = "of the one and to the other in a way".split()
+    texts = [" ".join(w for k in range(12) for w in [f"own{i}x{k}", *phrase[k % 6:k % 6 + 4]]) for i in range(300)]
+    levels = similar_sets.shingle_levels(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4)
+    levels[:1 << 22] = 100  # as in a corpus so large that all cells of shingles are equally full
+    classes = similar_sets.SizeClasses(85)
+    keys = Counter(key for own, rarest in similar_sets._levelled_sets(pa.array(texts), 4, levels)
+                   for key in similar_sets.range_keys(own, classes, levels, rarest).tolist())
+    assert max(keys.values()) == 1
+
+
+def test_only_texts_with_a_possible_partner_are_moved(spark, monkeypatch):
+    near = " ".join(f"near{k}" for k in range(100))
+    texts = [" ".join(f"own{i}x{k}" for k in range(50)) for i in range(500)] + [near, near + " end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    moved, compressed = spark.sparkContext.accumulator(0), similar_sets._compressed
+
+    def counted(batches, **settings):
+        for batch in compressed(batches, **settings):
+            moved.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(similar_sets, "_compressed", counted)
+    linked = similar_sets.link_similar_sets(docs).where("n_links > 0").collect()
+    assert {(r.doc_id, r.component_id) for r in linked} == {(500, 500), (501, 500)}
+    assert 2 <= moved.value < 10
+
+
 @pytest.mark.parametrize("digest", [exact_copies.sha256_of, lambda text: F.length(text).cast("string")])
 def test_exact_copies(docs, rows, digest):
     """Also with a digest on which different texts collide: full texts decide."""
